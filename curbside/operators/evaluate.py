@@ -20,10 +20,12 @@ from pyspark.sql import types as T
 CONVENTIONS = ("standard", "legacy")
 
 
-def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row (total, correct, wrong, tp, tn, fp, fn), class 1 positive."""
+def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction",
+              by=()) -> DataFrame:
+    """One row (total, correct, wrong, tp, tn, fp, fn), class 1 positive; one
+    row per group when ``by`` names group columns."""
     lab, pred = F.col(label), F.col(prediction)
-    return df.agg(
+    aggs = [
         F.count(F.lit(1)).alias("total"),
         F.count_if(lab == pred).alias("correct"),
         F.count_if(~(lab == pred)).alias("wrong"),
@@ -31,7 +33,8 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
         F.count_if((lab == 0) & (pred == 0)).alias("tn"),
         F.count_if((lab == 0) & (pred == 1)).alias("fp"),
         F.count_if((lab == 1) & (pred == 0)).alias("fn"),
-    )
+    ]
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
 def _ratio(num, den):
@@ -73,21 +76,27 @@ def metrics(df: DataFrame, convention: str = "standard", label: str = "label",
     return c.select(*common, *rest)
 
 
-def hard_label_auc(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def hard_label_auc(df: DataFrame, label: str = "label", prediction: str = "prediction",
+                   by=()) -> DataFrame:
     """One row (auc): ROC area of a 0/1 prediction, (TPR + TNR) / 2; null when
     either class is absent."""
-    c = confusion(df, label, prediction)
+    c = confusion(df, label, prediction, by)
+    return c.select(*by, balanced_accuracy().alias("auc"))
+
+
+def balanced_accuracy():
+    """(TPR + TNR) / 2 from confusion-count columns; the ROC area of 0/1 predictions."""
     tpr = _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
     tnr = _ratio(F.col("tn"), F.col("tn") + F.col("fp"))
-    return c.select(((tpr + tnr) / 2).alias("auc"))
+    return (tpr + tnr) / 2
 
 
 def score_counts(df: DataFrame, score: str = "score", label: str = "label",
-                 positive: float = 1.0) -> DataFrame:
-    """(score, pos, neg): label counts per distinct score (a partial aggregate)."""
+                 positive: float = 1.0, by=()) -> DataFrame:
+    """(*by, score, pos, neg): label counts per distinct score (a partial aggregate)."""
     is_pos = F.col(label) == F.lit(positive)
     return (df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-            .groupBy(F.col(score).cast(T.DoubleType()).alias("score"))
+            .groupBy(*by, F.col(score).cast(T.DoubleType()).alias("score"))
             .agg(F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg")))
 
 
@@ -98,38 +107,42 @@ def _cut_points(counts: DataFrame, ranges: int) -> list[float]:
         return []
     qs = [i / ranges for i in range(1, ranges)]
     row = counts.agg(F.percentile_approx("score", qs, 10 * ranges).alias("q")).first()
-    points = sorted({float(q) for q in (row["q"] or []) if q is not None})
-    return points
+    return sorted({float(q) for q in (row["q"] or []) if q is not None})
 
 
 def roc_table(df: DataFrame, score: str = "score", label: str = "label", positive: float = 1.0,
-              ranges: int = 64) -> DataFrame:
-    """Per distinct score: (score, pos, neg, tp, fp, n_pos, n_neg).
+              ranges: int = 64, by=()) -> DataFrame:
+    """Per distinct score (and group): (*by, score, pos, neg, tp, fp, n_pos, n_neg).
 
     ``tp``/``fp`` count rows of each class scoring at or above the score.
     """
-    counts = score_counts(df, score, label, positive)
-    cuts = _cut_points(counts, ranges)
-    splits = [float("-inf")] + cuts + [float("inf")]
+    by = list(by)
+    counts = score_counts(df, score, label, positive, by)
+    # Bucketizer needs at least one inner cut point.
+    splits = [float("-inf")] + (_cut_points(counts, ranges) or [0.0]) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="range",
                           handleInvalid="keep").transform(counts)
-    within = Window.partitionBy("range").orderBy(F.col("score").desc()).rowsBetween(
+    within = Window.partitionBy(*by, "range").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = bucketed.withColumns({"cum_pos": F.sum("pos").over(within),
                                     "cum_neg": F.sum("neg").over(within)})
     # One row per range: its totals and the totals of all ranges above it.
-    totals = bucketed.groupBy("range").agg(F.sum("pos").alias("r_pos"), F.sum("neg").alias("r_neg"))
-    above = Window.orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
+    totals = bucketed.groupBy(*by, "range").agg(F.sum("pos").alias("r_pos"), F.sum("neg").alias("r_neg"))
+    group = [F.col(c) for c in by] or [F.lit(0)]
+    above = Window.partitionBy(*group).orderBy(F.col("range").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*group)
     offsets = totals.select(
-        "range",
+        *by, "range",
         F.coalesce(F.sum("r_pos").over(above), F.lit(0)).alias("off_pos"),
         F.coalesce(F.sum("r_neg").over(above), F.lit(0)).alias("off_neg"),
         F.sum("r_pos").over(everything).alias("n_pos"),
         F.sum("r_neg").over(everything).alias("n_neg"))
-    # ``offsets`` has at most len(splits) rows, so broadcasting it is bounded.
-    return (running.join(F.broadcast(offsets), "range")
-            .select("score", "pos", "neg",
+    if not by:
+        # Without groups ``offsets`` has at most len(splits) rows: a bounded broadcast.
+        offsets = F.broadcast(offsets)
+    return (running.join(offsets, by + ["range"])
+            .select(*by, "score", "pos", "neg",
                     (F.col("off_pos") + F.col("cum_pos")).cast(T.LongType()).alias("tp"),
                     (F.col("off_neg") + F.col("cum_neg")).cast(T.LongType()).alias("fp"),
                     F.col("n_pos").cast(T.LongType()).alias("n_pos"),
@@ -160,14 +173,16 @@ def _area_terms(table: DataFrame):
 
 
 def probability_auc(df: DataFrame, score: str = "score", label: str = "label",
-                    ranges: int = 64) -> DataFrame:
+                    ranges: int = 64, by=()) -> DataFrame:
     """One row (auc): chance a random class-1 row outscores a random class-0 row,
-    ties counting one half; null when either class is absent."""
-    table = roc_table(df, score, label, 1.0, ranges)
-    agg = table.agg(F.sum(_area_terms(table)).alias("twice"),
-                    F.max("n_pos").alias("p"), F.max("n_neg").alias("n"))
+    ties counting one half; null when either class is absent.  One row per
+    group when ``by`` names group columns."""
+    table = roc_table(df, score, label, 1.0, ranges, by)
+    aggs = [F.sum(_area_terms(table)).alias("twice"),
+            F.max("n_pos").alias("p"), F.max("n_neg").alias("n")]
+    agg = table.groupBy(*by).agg(*aggs) if by else table.agg(*aggs)
     den = (2 * F.col("p") * F.col("n")).cast(T.DoubleType())
-    return agg.select(F.when(den > 0, F.col("twice").cast(T.DoubleType()) / den)
+    return agg.select(*by, F.when(den > 0, F.col("twice").cast(T.DoubleType()) / den)
                       .cast(T.DoubleType()).alias("auc"))
 
 
