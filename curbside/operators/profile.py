@@ -17,32 +17,48 @@ from curbside.functions.columns import (
 )
 
 
+# Most aggregate outputs per pass: Spark stops generating code for operators
+# with more than 100 fields (spark.sql.codegen.maxFields), which makes a wide
+# aggregate several times slower per row.
+MAX_AGGREGATES_PER_PASS = 60
+
+
 def _per_column(df: DataFrame, measures: dict[str, callable], extra: dict[str, Column] | None = None,
                 columns=None) -> DataFrame:
-    """One aggregate pass, then one output row per column.
+    """Per-column counts, then one output row per column.
 
     ``measures`` maps an output name to ``fn(name, type) -> Column`` giving a
     per-row boolean; each is counted with ``count_if``.  ``extra`` holds
-    table-wide aggregates repeated on every row.
+    table-wide aggregates repeated on every row.  Columns are taken in groups
+    small enough to keep each aggregate code-generated; each group's scan reads
+    only that group's columns, so the table's bytes are still read once.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    aggs, slots = [], []
-    for i, field in enumerate(fields):
-        names = {}
-        for out, fn in measures.items():
-            alias = f"m{i}_{out}"
-            aggs.append(F.count_if(fn(field.name, field.dataType)).alias(alias))
-            names[out] = alias
-        slots.append((field.name, names))
     extra = extra or {}
-    aggs += [expr.alias(f"x_{name}") for name, expr in extra.items()]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(name).alias("column_name"),
-                 *[F.col(alias).cast(T.LongType()).alias(out) for out, alias in names.items()])
-        for name, names in slots
-    ])
-    return wide.select(F.inline(rows), *[F.col(f"x_{name}").alias(name) for name in extra])
+    per_pass = max(1, (MAX_AGGREGATES_PER_PASS - len(extra)) // max(1, len(measures)))
+    parts = []
+    for start in range(0, len(fields), per_pass):
+        group = fields[start:start + per_pass]
+        aggs, slots = [], []
+        for i, field in enumerate(group):
+            names = {}
+            for out, fn in measures.items():
+                alias = f"m{i}_{out}"
+                aggs.append(F.count_if(fn(field.name, field.dataType)).alias(alias))
+                names[out] = alias
+            slots.append((field.name, names))
+        aggs += [expr.alias(f"x_{name}") for name, expr in extra.items()]
+        wide = df.agg(*aggs)
+        rows = F.array(*[
+            F.struct(F.lit(name).alias("column_name"),
+                     *[F.col(alias).cast(T.LongType()).alias(out) for out, alias in names.items()])
+            for name, names in slots
+        ])
+        parts.append(wide.select(F.inline(rows), *[F.col(f"x_{name}").alias(name) for name in extra]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def null_profile(df: DataFrame, columns=None) -> DataFrame:
