@@ -35,16 +35,20 @@ class BatchTable:
         self.schema = schema if isinstance(schema, T.StructType) \
             else spark.createDataFrame([], schema).schema
         self.log_path = f"{self.path}/_batches"
+        self._known: dict[int, str] | None = None
 
     def _log(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException:
-            return []
-        first = {}
-        for r in sorted(rows, key=lambda r: (r["batch_id"], r["folder"])):
-            first.setdefault(r["batch_id"], r["folder"])
-        return sorted(first.items())
+        """Committed (batch id, folder) pairs, read once per instance and kept
+        current by ``write``; one small row per batch."""
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._known = {}
+            for r in sorted(rows, key=lambda r: (r["batch_id"], r["folder"])):
+                self._known.setdefault(r["batch_id"], r["folder"])
+        return sorted(self._known.items())
 
     def committed(self) -> set[int]:
         return {b for b, _ in self._log()}
@@ -60,6 +64,7 @@ class BatchTable:
         df.select([f.name for f in self.schema.fields]).write.parquet(folder)
         self.spark.createDataFrame([(int(batch_id), folder)], _LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.log_path)
+        self._known[int(batch_id)] = folder
         return True
 
     def empty(self) -> DataFrame:
