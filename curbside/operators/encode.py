@@ -14,7 +14,7 @@ categorical column.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,22 +51,39 @@ def index_table(train: DataFrame, columns) -> DataFrame:
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast(T.IntegerType()))
 
 
+def level_column(column: str) -> str:
+    return f"{column}__level"
+
+
 def featurizer(numeric, categorical, invalid: str = "skip") -> Pipeline:
     """Index, one-hot encode and assemble: numeric columns, then one block
-    ``<column>_v`` per categorical column."""
-    indexer = StringIndexer(inputCols=list(categorical),
+    ``<column>_v`` per categorical column.
+
+    ``OneHotEncoder`` names each slot after its value and rejects an empty
+    name, so a first stage maps the empty string to U+0000, which sorts
+    exactly where the empty string does and so keeps the index order.
+    """
+    levels = ", ".join(
+        f"CASE WHEN `{c}` = '' THEN char(0) ELSE `{c}` END AS `{level_column(c)}`" for c in categorical)
+    to_levels = SQLTransformer(statement=f"SELECT *, {levels} FROM __THIS__")
+    indexer = StringIndexer(inputCols=[level_column(c) for c in categorical],
                             outputCols=[f"{c}_index" for c in categorical],
                             handleInvalid=invalid, stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in categorical],
                             outputCols=[f"{c}_v" for c in categorical], dropLast=True)
     assembler = VectorAssembler(inputCols=list(numeric) + [f"{c}_v" for c in categorical],
                                 outputCol="features")
-    return Pipeline(stages=[indexer, encoder, assembler])
+    return Pipeline(stages=[to_levels, indexer, encoder, assembler])
+
+
+def indexing_stages(model: PipelineModel) -> PipelineModel:
+    """The stages of a fitted featurizer that add the ``<column>_index`` columns."""
+    return PipelineModel(stages=model.stages[:2])
 
 
 def vocabulary_sizes(model: PipelineModel, categorical) -> dict[str, int]:
     """Number of indexed values per categorical column of a fitted featurizer."""
-    indexer = model.stages[0]
+    indexer = model.stages[1]
     return {c: len(labels) for c, labels in zip(categorical, indexer.labelsArray)}
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.operators.encode import (
-    featurizer, flatten_features, fold_of, index_table, keyed_split, slot_names, vocabulary_sizes,
+    featurizer, flatten_features, fold_of, index_table, indexing_stages, keyed_split, slot_names,
+    vocabulary_sizes,
 )
 from curbside.operators.evaluate import balanced_accuracy, confusion, probability_auc
 from curbside.operators.models import (
@@ -101,7 +102,7 @@ class DeliveryStudy:
 
     def encoded_vectors(self) -> DataFrame:
         """(business_id, slot, value) for every scorable business, train and test."""
-        indexed = self.encoder.stages[0].transform(self.rows)
+        indexed = indexing_stages(self.encoder).transform(self.rows)
         return flatten_features(indexed, KEY, NUMERIC_FEATURES, CATEGORICAL_FEATURES, self.sizes)
 
     @cached_property

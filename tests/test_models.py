@@ -6,7 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from curbside.operators.encode import (
-    featurizer, flatten_features, index_table, keyed_split, slot_names, vocabulary_sizes,
+    featurizer, flatten_features, index_table, indexing_stages, keyed_split, slot_names,
+    vocabulary_sizes,
 )
 from curbside.operators.models import class1_probability, logistic, tree
 
@@ -34,17 +35,18 @@ def test_single_binary_feature_reproduces_group_means(spark):
 def test_flattened_vectors_and_slot_names_match_assembled_vectors(spark):
     rows = [("k%d" % i, float(i % 3), "c%d" % (i % 4), "s%d" % (i % 2), float(i % 2)) for i in range(40)]
     rows.append(("odd", 1.0, "unseen", "s0", 1.0))
+    rows += [("e%d" % i, 0.0, "", "s1", 0.0) for i in range(3)]
     df = spark.createDataFrame(rows, "key string, n double, c string, s string, target double")
     train = df.where(F.col("key") != "odd")
     model = featurizer(["n"], ["c", "s"]).fit(train)
     sizes = vocabulary_sizes(model, ["c", "s"])
-    assert sizes == {"c": 4, "s": 2}
+    assert sizes == {"c": 5, "s": 2}
     dense = (model.transform(df).select("key", F.posexplode(vector_to_array("features")).alias("slot", "value"))
              .where("value != 0"))
-    flat = flatten_features(model.stages[0].transform(df), "key", ["n"], ["c", "s"], sizes)
+    flat = flatten_features(indexing_stages(model).transform(df), "key", ["n"], ["c", "s"], sizes)
     assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, flat.collect()))
     assert flat.where("key = 'odd'").count() == 0
     names = {r.slot: r.name for r in slot_names(index_table(train, ["c", "s"]), ["n"], ["c", "s"], sizes).collect()}
     attrs = model.transform(train).schema["features"].metadata["ml_attr"]["attrs"]
-    meta = {a["idx"]: a["name"] for group in attrs.values() for a in group}
+    meta = {a["idx"]: a["name"].replace("\x00", "") for group in attrs.values() for a in group}
     assert names == meta
