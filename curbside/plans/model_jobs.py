@@ -132,3 +132,61 @@ def delivery_model_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     table = compare(study, {"tree_tuned": (study.scores(tuned), study.width)})
     out = table.select("model", "n_features", "n_test_rows", "probability_auc", "hard_label_auc")
     return write_table(select_model(out), f"{study.folder}/comparison")
+
+
+def _bucket_sql(salt: str, modulus: int) -> str:
+    return f"(('0x' || substr(md5('{salt}' || business_id), 1, 8))::UBIGINT % {modulus})"
+
+
+def _model_sql():
+    from curbside.plans.delivery_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+    from curbside.plans.summary_jobs import BASE_TABLE_BUILD_SQL
+
+    split = f"""WITH bt AS ({BASE_TABLE_BUILD_SQL})
+SELECT business_id, {_bucket_sql('42:', 100)}::INTEGER AS bucket,
+       CASE WHEN {_bucket_sql('42:', 100)} < 20 THEN 'test' ELSE 'train' END AS split FROM bt"""
+    train = f"""bt AS ({BASE_TABLE_BUILD_SQL}),
+train AS (SELECT * FROM bt WHERE {_bucket_sql('42:', 100)} >= 20)"""
+    folds = f"""WITH {train}
+SELECT business_id, k::INTEGER AS k, {_bucket_sql('fold:42:', 'k')}::INTEGER AS fold
+FROM train, (VALUES (5), (20)) ks(k)"""
+    long_train = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value FROM train WHERE {c} IS NOT NULL"
+        for c in CATEGORICAL_FEATURES)
+    index = f"""{train},
+counts AS (SELECT column_name, value, count(*) AS n FROM ({long_train}) GROUP BY column_name, value),
+idx AS (SELECT column_name, value, n,
+               (row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC) - 1)::INTEGER AS idx
+        FROM counts)"""
+    positions = ", ".join(f"('{c}', {i})" for i, c in enumerate(CATEGORICAL_FEATURES))
+    offsets = f"""{index},
+sizes AS (SELECT column_name, count(*) AS m FROM idx GROUP BY column_name),
+off AS (SELECT p.column_name, s.m,
+          {len(NUMERIC_FEATURES)} + coalesce(sum(greatest(s.m - 1, 0)) OVER (ORDER BY p.pos
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS slot_offset
+        FROM (VALUES {positions}) p(column_name, pos) JOIN sizes s USING (column_name))"""
+    numeric_names = ", ".join(f"({i}, '{c}')" for i, c in enumerate(NUMERIC_FEATURES))
+    slots = f"""WITH {offsets}
+SELECT slot::INTEGER AS slot, name AS source_column, name FROM (VALUES {numeric_names}) v(slot, name)
+UNION ALL
+SELECT (off.slot_offset + idx.idx)::INTEGER AS slot, idx.column_name AS source_column,
+       idx.column_name || '_v_' || idx.value AS name
+FROM idx JOIN off USING (column_name) WHERE idx.idx < off.m - 1"""
+    long_all = " UNION ALL ".join(
+        f"SELECT business_id, '{c}' AS column_name, {c} AS value FROM bt" for c in CATEGORICAL_FEATURES)
+    numeric_long = " UNION ALL ".join(
+        f"SELECT business_id, {i} AS slot, {c}::DOUBLE AS value FROM bt" for i, c in enumerate(NUMERIC_FEATURES))
+    vectors = f"""WITH {offsets},
+coded AS (SELECT l.business_id, l.column_name, idx.idx, off.slot_offset, off.m
+          FROM ({long_all}) l JOIN idx USING (column_name, value) JOIN off USING (column_name)),
+scorable AS (SELECT business_id FROM coded GROUP BY business_id HAVING count(*) = {len(CATEGORICAL_FEATURES)})
+SELECT business_id, slot::INTEGER AS slot, value FROM ({numeric_long}) n
+WHERE value <> 0 AND business_id IN (SELECT business_id FROM scorable)
+UNION ALL
+SELECT business_id, (slot_offset + idx)::INTEGER AS slot, 1.0::DOUBLE AS value FROM coded
+WHERE idx < m - 1 AND business_id IN (SELECT business_id FROM scorable)"""
+    return split, folds, f"WITH {index} SELECT column_name, value, n, idx FROM idx", slots, vectors
+
+
+(KEYED_TRAIN_TEST_SPLIT_SQL, KEYED_FOLD_ASSIGNMENT_SQL, STRING_INDEX_CATEGORICALS_SQL,
+ FEATURE_SLOT_NAMES_SQL, ENCODED_FEATURE_VECTORS_SQL) = _model_sql()

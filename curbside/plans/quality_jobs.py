@@ -193,3 +193,55 @@ def base_table_null_profile(spark: SparkSession, root: str) -> DataFrame:
     unfilled = base_table_unfilled(t["business"], t["tip"], t["checkin"], t["covid_flags"], t["review"])
     return null_profile(unfilled)
 
+
+
+def _missing_sql(name: str, kind) -> str:
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return f"({name} IS NULL OR isnan({name}))"
+    return f"({name} IS NULL)"
+
+
+def _sentinel_sql(name: str, kind, match: str = "contains") -> str:
+    test = _missing_sql(name, kind)
+    if isinstance(kind, T.StringType):
+        hits = (f"contains({name}, 'None') OR contains({name}, 'NULL')" if match == "contains"
+                else f"{name} = 'None' OR {name} = 'NULL'")
+        test = f"({test} OR {name} = '' OR {hits})"
+    return test
+
+
+DATA_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows,
+        count(*) FILTER (WHERE {_missing_sql(f.name, f.dataType)}) AS n_missing,
+        count(*) FILTER (WHERE {_sentinel_sql(f.name, f.dataType)}) AS n_sentinel,
+        CASE WHEN count(*) = 0 THEN NULL ELSE
+          (count(*) FILTER (WHERE {_missing_sql(f.name, f.dataType)}))::DOUBLE / count(*) END AS missing_ratio
+    FROM {t}"""
+    for t, schema in SCHEMAS.items() for f in schema.fields)
+
+SENTINEL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{f.name}' AS column_name,
+        count(*) FILTER (WHERE {_sentinel_sql(f.name, f.dataType, 'contains')}) AS n_contains,
+        count(*) FILTER (WHERE {_sentinel_sql(f.name, f.dataType, 'exact')}) AS n_exact
+    FROM {t}"""
+    for t in ("covid_flags", "review") for f in SCHEMAS[t].fields)
+
+DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct_rows,
+        (SELECT count(*) FROM (SELECT {schema.fields[0].name} FROM {t}
+           WHERE {schema.fields[0].name} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS n_repeated_keys"""
+    for t, schema in SCHEMAS.items())
+
+
+def _base_null_profile_sql() -> str:
+    from curbside.plans.base_table import BASE_COLUMNS
+    from curbside.plans.summary_jobs import BASE_TABLE_UNFILLED_SQL
+    doubles = {"stars", "avg_stars"}
+    parts = [f"""SELECT '{c}' AS column_name, count(*) AS n_rows,
+        count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if c in doubles else ''}) AS n_missing FROM bt"""
+             for c in BASE_COLUMNS]
+    return f"WITH bt AS ({BASE_TABLE_UNFILLED_SQL}) " + " UNION ALL ".join(parts)
+
+
+BASE_TABLE_NULL_PROFILE_SQL = _base_null_profile_sql()

@@ -37,13 +37,16 @@ def base_table_build(spark: SparkSession, root: str) -> DataFrame:
     return write_table(base_table(spark, root), run_folder(spark, "base_table"))
 
 
+HOURS_OPEN_AND_FLAGS = set(BASE_COLUMNS[BASE_COLUMNS.index("hours_open_monday"):])
+
+
 def _zero(c: str, kind: str = "BIGINT") -> str:
     if kind == "DOUBLE":
         return f"(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END)"
     return f"coalesce({c}, 0)"
 
 
-def _base_table_sql() -> str:
+def _base_table_sql(fill: bool = True) -> str:
     kept = BUSINESS_CLEAN_SQL.replace("FROM business", "FROM __src_business")
     hours = HOURS_OPEN_FEATURES_SQL.replace("FROM business", "FROM kept")
     flags = CATEGORY_KEYWORD_FLAGS_SQL.replace("FROM business", "FROM kept")
@@ -51,7 +54,9 @@ def _base_table_sql() -> str:
     strings = {"business_id", "city", "categories", "state"} | set(HOURS_COLUMNS)
     select = []
     for c in BASE_COLUMNS:
-        if c in strings:
+        if not fill:
+            select.append(c if c in HOURS_OPEN_AND_FLAGS else f"j.{c}")
+        elif c in strings:
             select.append(f"j.{c}")
         elif c in doubles:
             select.append(f"{_zero('j.' + c, 'DOUBLE')} AS {c}")
@@ -257,6 +262,7 @@ def approx_distinct_tip_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 BASE_TABLE_BUILD_SQL = _base_table_sql()
+BASE_TABLE_UNFILLED_SQL = _base_table_sql(fill=False)
 
 LABEL_DISTRIBUTION_SQL = f"""
 WITH bt AS ({BASE_TABLE_BUILD_SQL})
