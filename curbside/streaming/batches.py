@@ -85,25 +85,65 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(log[-1][1])
 
 
-def upsert_snapshot(table: BatchTable, updates: DataFrame, key: list[str], batch_id: int) -> bool:
-    """Write a new snapshot: the previous one with the rows of ``updates``
-    replacing those with the same ``key`` (and new keys added)."""
-    current = table.read_snapshot()
-    kept = current.join(updates.select(*key).distinct(), key, "left_anti")
-    return table.write(kept.unionByName(updates.select(*current.columns)), batch_id)
+class KeyedTable:
+    """A keyed table maintained by micro-batches as a base plus deltas.
+
+    Each batch appends its update rows as a delta, so a batch costs in
+    proportion to its own rows, not to the table.  Reading merges the latest
+    base with the deltas written after it, per key: with ``combine`` (column ->
+    aggregate, which must be associative) the rows of a key are aggregated;
+    without it the row of the latest batch wins.  Every ``compact_every``
+    batches the merged table is written as a new base, which bounds the work of
+    a read.  Replayed batches are skipped; nothing is overwritten or deleted.
+    """
 
+    BATCH = "_batch"
 
-def merge_snapshot(table: BatchTable, updates: DataFrame, key: list[str], combine, batch_id: int) -> bool:
-    """Write a new snapshot where each key's row is ``combine`` applied to the
-    union of its previous row and its update rows.
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, key: list[str],
+                 combine: dict | None = None, order: list[str] | None = None, compact_every: int = 8):
+        self.spark = spark
+        self.key = list(key)
+        self.combine = combine
+        self.order = list(order) if order else []
+        self.compact_every = compact_every
+        base_schema = schema if isinstance(schema, T.StructType) \
+            else spark.createDataFrame([], schema).schema
+        self.columns = [f.name for f in base_schema.fields]
+        stored = T.StructType(base_schema.fields + [T.StructField(self.BATCH, T.LongType(), True)])
+        self.deltas = BatchTable(spark, f"{path.rstrip('/')}/deltas", stored)
+        self.bases = BatchTable(spark, f"{path.rstrip('/')}/bases", stored)
 
-    ``combine`` maps column name to an aggregate over the union (for example
-    ``F.sum``); it must be associative so the result does not depend on how the
-    input was cut into batches.
-    """
-    current = table.read_snapshot()
-    both = current.unionByName(updates.select(*current.columns))
-    merged = both.groupBy(*key).agg(*[
-        fn(F.col(c)).cast(table.schema[c].dataType).alias(c)
-        for c, fn in combine.items()])
-    return table.write(merged, batch_id)
+    def committed(self) -> set[int]:
+        return self.deltas.committed()
+
+    def merge(self, updates: DataFrame, batch_id: int) -> bool:
+        """Add ``updates`` as batch ``batch_id``; False when it was merged before."""
+        if batch_id in self.committed():
+            return False
+        self.deltas.write(updates.select(*self.columns).withColumn(self.BATCH, F.lit(batch_id).cast("long")),
+                          batch_id)
+        base_id = max(self.bases.committed(), default=-1)
+        if sum(1 for b in self.deltas.committed() if b > base_id) >= self.compact_every:
+            self.bases.write(self._merged(), batch_id)
+        return True
+
+    def _merged(self) -> DataFrame:
+        base_id = max(self.bases.committed(), default=-1)
+        folders = [f for b, f in self.deltas._log() if b > base_id]
+        parts = self.bases.read_snapshot()
+        if folders:
+            parts = parts.unionByName(self.spark.read.schema(self.deltas.schema).parquet(*folders))
+        rest = [c for c in self.columns if c not in self.key]
+        if self.combine is None:
+            # The greatest row by ``order`` (by default the latest batch) wins;
+            # a grouped max of a struct aggregates partially in each task.
+            first = self.order or [self.BATCH]
+            ranked = first + [c for c in rest + [self.BATCH] if c not in first]
+            best = parts.groupBy(*self.key).agg(F.max(F.struct(*ranked)).alias("_m"))
+            return best.select(*self.key, *[F.col(f"_m.{c}").alias(c) for c in rest + [self.BATCH]])
+        aggs = [self.combine[c](F.col(c)).cast(self.deltas.schema[c].dataType).alias(c) for c in rest]
+        return parts.groupBy(*self.key).agg(*aggs, F.max(self.BATCH).alias(self.BATCH))
+
+    def read(self) -> DataFrame:
+        """The table as of the last merged batch."""
+        return self._merged().select(*self.columns)

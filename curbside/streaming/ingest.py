@@ -7,8 +7,10 @@ files each batch read and the batch log of ``BatchTable`` records which batches
 were merged, so a stopped job restarts where it left off: no row is lost and no
 row is merged twice.
 
-The merges are order-independent (latest version per key, or insert when
-absent), so the final table is the same however the input is cut into batches.
+Tables are ``KeyedTable``s: each batch appends its rows as a delta and reads
+merge the deltas per key (latest version of a review, or each distinct row
+once), so a batch costs in proportion to its own rows, and the final table is
+the same however the input is cut into batches.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from curbside.functions.columns import parse_time
 from curbside.sources.tables import SCHEMAS
-from curbside.streaming.batches import BatchTable
+from curbside.streaming.batches import BatchTable, KeyedTable
 
 REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date")
 REVIEW_SCHEMA = ("review_id string, user_id string, business_id string, stars double, useful bigint, "
@@ -83,10 +85,10 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return best.select(key, *[F.col(f"_m.{c}").alias(c) for c in order + rest])
 
 
-def insert_missing(table: BatchTable, rows: DataFrame, batch_id: int) -> bool:
-    """Append the distinct rows of ``rows`` that the table does not hold yet."""
-    new = rows.distinct().join(table.read_appended(), rows.columns, "left_anti")
-    return table.write(new, batch_id)
+def distinct_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """A table of distinct rows: every column is part of the key."""
+    columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    return KeyedTable(spark, path, schema, key=columns, combine={})
 
 
 class StreamJob:
@@ -123,19 +125,19 @@ def ingest_reviews(spark: SparkSession, source_dir: str, target: str, file_glob:
     """Merge a review stream into a table keyed by review_id, keeping each
     review's latest version (latest date, then greatest text); returns the table."""
     job = StreamJob(spark, target)
-    table = BatchTable(spark, f"{job.target}/review", REVIEW_SCHEMA)
+    table = KeyedTable(spark, f"{job.target}/review", REVIEW_SCHEMA, key=["review_id"],
+                       order=["date", "text", "user_id", "business_id", "stars", "useful", "funny", "cool"])
     quarantine = BatchTable(spark, f"{job.target}/quarantine", _quarantine_schema("review"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = review_checks(batch)
         quarantine.write(checked.where(F.col("reason").isNotNull()), batch_id)
         valid = checked.where(F.col("reason").isNull()).withColumn("date", F.col("ts"))
-        merged = latest_per_key(table.read_snapshot().unionByName(valid.select(*REVIEW_COLUMNS)),
-                                "review_id", ["date", "text"])
-        table.write(merged.select(*REVIEW_COLUMNS), batch_id)
+        latest = latest_per_key(valid.select(*REVIEW_COLUMNS), "review_id", ["date", "text"])
+        table.merge(latest, batch_id)
 
     job.run(job.source(source_dir, "review", file_glob, max_files_per_trigger), handle)
-    return table.read_snapshot()
+    return table.read()
 
 
 def ingest_checkins(spark: SparkSession, source_dir: str, target: str, file_glob: str | None = None,
@@ -143,7 +145,7 @@ def ingest_checkins(spark: SparkSession, source_dir: str, target: str, file_glob
     """Append valid check-ins with parsed times, each distinct (business, time)
     once; returns the table."""
     job = StreamJob(spark, target)
-    table = BatchTable(spark, f"{job.target}/checkin", CHECKIN_SCHEMA)
+    table = distinct_table(spark, f"{job.target}/checkin", CHECKIN_SCHEMA)
     quarantine = BatchTable(spark, f"{job.target}/quarantine", _quarantine_schema("checkin"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -151,17 +153,17 @@ def ingest_checkins(spark: SparkSession, source_dir: str, target: str, file_glob
         quarantine.write(checked.where(F.col("reason").isNotNull()), batch_id)
         valid = checked.where(F.col("reason").isNull()).select(
             "business_id", F.col("ts").alias("checkin_time"))
-        insert_missing(table, valid, batch_id)
+        table.merge(valid.distinct(), batch_id)
 
     job.run(job.source(source_dir, "checkin", file_glob, max_files_per_trigger), handle)
-    return table.read_appended()
+    return table.read()
 
 
 def ingest_tips(spark: SparkSession, source_dir: str, target: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Append valid tips with parsed times, each distinct row once; returns the table."""
     job = StreamJob(spark, target)
-    table = BatchTable(spark, f"{job.target}/tip", TIP_SCHEMA)
+    table = distinct_table(spark, f"{job.target}/tip", TIP_SCHEMA)
     quarantine = BatchTable(spark, f"{job.target}/quarantine", _quarantine_schema("tip"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -169,7 +171,7 @@ def ingest_tips(spark: SparkSession, source_dir: str, target: str, file_glob: st
         quarantine.write(checked.where(F.col("reason").isNotNull()), batch_id)
         valid = checked.where(F.col("reason").isNull()).select(
             "user_id", "business_id", "text", F.col("ts").alias("tip_time"), "compliment_count")
-        insert_missing(table, valid, batch_id)
+        table.merge(valid.distinct(), batch_id)
 
     job.run(job.source(source_dir, "tip", file_glob, max_files_per_trigger), handle)
-    return table.read_appended()
+    return table.read()

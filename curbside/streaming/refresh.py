@@ -22,7 +22,7 @@ from curbside.operators.clean import fit_modes
 from curbside.operators.summarize import flag_summary
 from curbside.plans.base_table import build_base_table
 from curbside.sources.tables import FLAG_COLUMNS, HOURS_COLUMNS, SCHEMAS
-from curbside.streaming.batches import BatchTable, merge_snapshot, upsert_snapshot
+from curbside.streaming.batches import BatchTable, KeyedTable
 
 KEY = "business_id"
 ACTIVITY_TABLES = ("tip", "checkin", "covid_flags", "review")
@@ -32,10 +32,11 @@ FLAGS_SCHEMA = "business_id string, " + ", ".join(f"{c} bigint" for c in FLAG_CO
 def upsert_flags(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], target: str) -> DataFrame:
     """Merge service-flag batches (raw text rows) into a one-row-per-business
     table of summed 0/1 flags; returns the table after the last batch."""
-    table = BatchTable(spark, f"{target.rstrip('/')}/flags", FLAGS_SCHEMA)
+    table = KeyedTable(spark, f"{target.rstrip('/')}/flags", FLAGS_SCHEMA, key=[KEY],
+                       combine={c: F.sum for c in FLAG_COLUMNS})
     for batch_id, rows in batches:
-        merge_snapshot(table, flag_summary(rows), [KEY], {c: F.sum for c in FLAG_COLUMNS}, batch_id)
-    return table.read_snapshot()
+        table.merge(flag_summary(rows), batch_id)
+    return table.read()
 
 
 class BaseTableRefresh:
@@ -48,7 +49,7 @@ class BaseTableRefresh:
         self.logs = {t: BatchTable(spark, f"{self.target}/activity/{t}", SCHEMAS[t]) for t in ACTIVITY_TABLES}
         self.modes_table = BatchTable(spark, f"{self.target}/hours_modes",
                                       "column_name string, value string")
-        self.table = BatchTable(spark, f"{self.target}/base_table", self._schema())
+        self.table = KeyedTable(spark, f"{self.target}/base_table", self._schema(), key=[KEY])
 
     def _schema(self):
         empty = {t: self.spark.createDataFrame([], SCHEMAS[t]) for t in ACTIVITY_TABLES}
@@ -71,7 +72,7 @@ class BaseTableRefresh:
         empty = {t: self.spark.createDataFrame([], SCHEMAS[t]) for t in ACTIVITY_TABLES}
         initial = build_base_table(self.business, empty["tip"], empty["checkin"],
                                    empty["covid_flags"], empty["review"], self.modes())
-        self.table.write(initial, 0)
+        self.table.merge(initial, 0)
 
     def merge(self, batch_id: int, batch: dict[str, DataFrame]) -> bool:
         """Merge one batch (activity table name -> rows); ids start at 1.
@@ -94,10 +95,10 @@ class BaseTableRefresh:
         fresh = build_base_table(self.business.join(touched, KEY, "left_semi"), scoped["tip"],
                                  scoped["checkin"], scoped["covid_flags"], scoped["review"],
                                  self.modes())
-        return upsert_snapshot(self.table, fresh, [KEY], batch_id)
+        return self.table.merge(fresh, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read_snapshot()
+        return self.table.read()
 
 
 def refresh_base_table(spark: SparkSession, business: DataFrame,

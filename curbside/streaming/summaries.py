@@ -10,7 +10,8 @@
 * Daily check-in counts close each day once the event-time watermark passes
   it; rows later than the allowance are dropped by Spark.
 
-Every table is a ``BatchTable``, so a restarted job neither loses nor repeats
+Every table is a ``KeyedTable`` (a base plus per-batch deltas merged on read),
+so a batch writes only its own rows, a restarted job neither loses nor repeats
 a batch, and all merges are associative, so the result does not depend on how
 the stream was cut into batches.
 """
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.columns import parse_time
-from curbside.streaming.batches import BatchTable, merge_snapshot, upsert_snapshot
-from curbside.streaming.ingest import StreamJob, insert_missing
+from curbside.streaming.batches import KeyedTable
+from curbside.streaming.ingest import StreamJob, distinct_table
 
 KEY = "business_id"
 
@@ -32,18 +33,19 @@ def checkin_counts(spark: SparkSession, source_dir: str, target: str, file_glob:
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running check-ins with a date per business; returns the counts table."""
     job = StreamJob(spark, target)
-    table = BatchTable(spark, f"{job.target}/checkin_counts", "business_id string, checkin_count bigint")
+    table = KeyedTable(spark, f"{job.target}/checkin_counts", "business_id string, checkin_count bigint",
+                       key=[KEY])
     stream = job.source(source_dir, "checkin", file_glob, max_files_per_trigger)
     running = (stream.where(F.col(KEY).isNotNull()).groupBy(KEY)
                .agg(F.count("date").alias("checkin_count")))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(table, updated, [KEY], batch_id)
+        table.merge(updated, batch_id)
 
     query = (running.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read_snapshot()
+    return table.read()
 
 
 class _PairCounts:
@@ -51,15 +53,15 @@ class _PairCounts:
 
     def __init__(self, spark: SparkSession, path: str, value: str):
         self.value = value
-        self.table = BatchTable(spark, path, f"business_id string, {value} string")
+        self.table = distinct_table(spark, path, f"business_id string, {value} string")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         pairs = batch.select(KEY, self.value).where(
             F.col(KEY).isNotNull() & F.col(self.value).isNotNull())
-        insert_missing(self.table, pairs, batch_id)
+        self.table.merge(pairs.distinct(), batch_id)
 
     def counts(self, keys: DataFrame, name: str) -> DataFrame:
-        return (self.table.read_appended().join(keys, KEY, "left_semi")
+        return (self.table.read().join(keys, KEY, "left_semi")
                 .groupBy(KEY).agg(F.count(F.lit(1)).alias(name)))
 
 
@@ -70,13 +72,14 @@ def review_summaries(spark: SparkSession, source_dir: str, target: str, file_glo
     job = StreamJob(spark, target)
     users = _PairCounts(spark, f"{job.target}/user_pairs", "user_id")
     reviews = _PairCounts(spark, f"{job.target}/review_pairs", "review_id")
-    totals = BatchTable(spark, f"{job.target}/totals",
+    totals = KeyedTable(spark, f"{job.target}/totals",
                         "business_id string, cool bigint, funny bigint, useful bigint, "
-                        "star_sum double, star_n bigint")
-    summary = BatchTable(spark, f"{job.target}/summary",
+                        "star_sum double, star_n bigint", key=[KEY],
+                        combine={c: F.sum for c in ("cool", "funny", "useful", "star_sum", "star_n")})
+    summary = KeyedTable(spark, f"{job.target}/summary",
                          "business_id string, number_of_cool_votes bigint, number_of_funny_votes bigint, "
                          "number_of_useful_votes bigint, avg_stars double, number_user_id bigint, "
-                         "number_reviews bigint")
+                         "number_reviews bigint", key=[KEY])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(KEY).isNotNull())
@@ -85,11 +88,9 @@ def review_summaries(spark: SparkSession, source_dir: str, target: str, file_glo
         partial = rows.groupBy(KEY).agg(
             F.sum("cool").alias("cool"), F.sum("funny").alias("funny"), F.sum("useful").alias("useful"),
             F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"))
-        merge_snapshot(totals, partial, [KEY], {c: F.sum for c in
-                                                ("cool", "funny", "useful", "star_sum", "star_n")},
-                       batch_id)
+        totals.merge(partial, batch_id)
         touched = rows.select(KEY).distinct()
-        current = totals.read_snapshot().join(touched, KEY, "left_semi")
+        current = totals.read().join(touched, KEY, "left_semi")
         fresh = (current
                  .join(users.counts(touched, "number_user_id"), KEY, "left")
                  .join(reviews.counts(touched, "number_reviews"), KEY, "left")
@@ -99,10 +100,10 @@ def review_summaries(spark: SparkSession, source_dir: str, target: str, file_glo
                          F.try_divide(F.col("star_sum"), F.col("star_n").cast(T.DoubleType())).alias("avg_stars"),
                          F.coalesce("number_user_id", F.lit(0)).cast(T.LongType()).alias("number_user_id"),
                          F.coalesce("number_reviews", F.lit(0)).cast(T.LongType()).alias("number_reviews")))
-        upsert_snapshot(summary, fresh, [KEY], batch_id)
+        summary.merge(fresh, batch_id)
 
     job.run(job.source(source_dir, "review", file_glob, max_files_per_trigger), handle)
-    return summary.read_snapshot()
+    return summary.read()
 
 
 def tip_summaries(spark: SparkSession, source_dir: str, target: str, file_glob: str | None = None,
@@ -111,24 +112,25 @@ def tip_summaries(spark: SparkSession, source_dir: str, target: str, file_glob:
     stream; returns the summary table."""
     job = StreamJob(spark, target)
     dates = _PairCounts(spark, f"{job.target}/date_pairs", "date")
-    totals = BatchTable(spark, f"{job.target}/totals", "business_id string, compliment_count bigint")
-    summary = BatchTable(spark, f"{job.target}/summary",
-                         "business_id string, compliment_count bigint, tips_count bigint")
+    totals = KeyedTable(spark, f"{job.target}/totals", "business_id string, compliment_count bigint",
+                        key=[KEY], combine={"compliment_count": F.sum})
+    summary = KeyedTable(spark, f"{job.target}/summary",
+                         "business_id string, compliment_count bigint, tips_count bigint", key=[KEY])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(KEY).isNotNull())
         dates.add(rows, batch_id)
         partial = rows.groupBy(KEY).agg(F.sum("compliment_count").alias("compliment_count"))
-        merge_snapshot(totals, partial, [KEY], {"compliment_count": F.sum}, batch_id)
+        totals.merge(partial, batch_id)
         touched = rows.select(KEY).distinct()
-        fresh = (totals.read_snapshot().join(touched, KEY, "left_semi")
+        fresh = (totals.read().join(touched, KEY, "left_semi")
                  .join(dates.counts(touched, "tips_count"), KEY, "left")
                  .select(KEY, "compliment_count",
                          F.coalesce("tips_count", F.lit(0)).cast(T.LongType()).alias("tips_count")))
-        upsert_snapshot(summary, fresh, [KEY], batch_id)
+        summary.merge(fresh, batch_id)
 
     job.run(job.source(source_dir, "tip", file_glob, max_files_per_trigger), handle)
-    return summary.read_snapshot()
+    return summary.read()
 
 
 def daily_checkin_counts(spark: SparkSession, source_dir: str, target: str, lateness: str = "30 days",
@@ -138,8 +140,8 @@ def daily_checkin_counts(spark: SparkSession, source_dir: str, target: str, late
     watermark (latest check-in time seen minus ``lateness``) passes its end;
     rows for closed days are dropped.  Returns (business_id, day, checkin_count)."""
     job = StreamJob(spark, target)
-    table = BatchTable(spark, f"{job.target}/daily",
-                       "business_id string, day date, checkin_count bigint")
+    table = KeyedTable(spark, f"{job.target}/daily",
+                       "business_id string, day date, checkin_count bigint", key=[KEY, "day"])
     stream = job.source(source_dir, "checkin", file_glob, max_files_per_trigger)
     timed = (stream.withColumn("checkin_time", parse_time(F.col("date")))
              .where(F.col(KEY).isNotNull() & F.col("checkin_time").isNotNull()))
@@ -149,9 +151,9 @@ def daily_checkin_counts(spark: SparkSession, source_dir: str, target: str, late
               .select(KEY, F.to_date(F.col("window.start")).alias("day"), "checkin_count"))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(table, updated, [KEY, "day"], batch_id)
+        table.merge(updated, batch_id)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read_snapshot()
+    return table.read()

@@ -92,3 +92,21 @@ def test_flag_upsert_rerun_is_a_no_op(spark):
     got = {r.business_id: r.delivery_or_takeout for r in again.collect()}
     assert got == {"b1": 1, "b2": 1}
     assert again.where(F.col("business_id") == "b1").first().grubhub_enabled == 1
+
+
+def test_keyed_table_compaction_and_replays(spark):
+    from curbside.streaming.batches import KeyedTable
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sums = KeyedTable(spark, f"{folder}/sums", "k string, n bigint", key=["k"],
+                      combine={"n": F.sum}, compact_every=2)
+    latest = KeyedTable(spark, f"{folder}/latest", "k string, v string", key=["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 5), ("a", 1)], [("b", 1)], [("a", 2)]]
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # every batch is delivered twice, as after a failure
+            sums.merge(spark.createDataFrame(rows, "k string, n bigint"), i)
+            latest.merge(spark.createDataFrame([(k, f"{k}{i}") for k, _ in rows], "k string, v string"), i)
+    assert {r.k: r.n for r in sums.read().collect()} == {"a": 7, "b": 3, "c": 5}
+    assert {r.k: r.v for r in latest.read().collect()} == {"a": "a4", "b": "b3", "c": "c2"}
+    assert len(sums.bases.committed()) == 2
+    reopened = KeyedTable(spark, f"{folder}/sums", "k string, n bigint", key=["k"], combine={"n": F.sum})
+    assert {r.k: r.n for r in reopened.read().collect()} == {"a": 7, "b": 3, "c": 5}
