@@ -1,0 +1,36 @@
+"""Joins of large row sets against key sets.
+
+Filtering rows by a set of keys (semi join) or by its absence (anti join)
+would shuffle the rows by key, and a key holding a third of the rows would land
+in one task.  When the key set is small, broadcasting it avoids moving the rows
+at all.  The key set is counted first; it is broadcast only under a row bound,
+and beyond the bound the join is a shuffle join, where adaptive execution
+splits a hot key across tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most keys broadcast to every executor: a few tens of MB of short text keys.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "left_semi",
+                   max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``rows`` semi- or anti-joined with the distinct ``keys`` on ``on``.
+
+    ``keys`` must hold exactly the ``on`` columns.  Null keys never match.
+    """
+    distinct = keys.select(*on).where(_all_not_null(on)).distinct()
+    if distinct.count() <= max_broadcast_keys:
+        distinct = F.broadcast(distinct)
+    return rows.join(distinct, on, how)
+
+
+def _all_not_null(columns: list[str]):
+    test = F.col(columns[0]).isNotNull()
+    for c in columns[1:]:
+        test = test & F.col(c).isNotNull()
+    return test

@@ -1,9 +1,10 @@
 """Data-quality profiles: missing values, sentinels, repeats, orphans and modes.
 
-Each profile reads its table once: every per-column count is one expression of
-a single global aggregate, which Spark computes as partial counts per task and a
-tiny final merge.  The wide one-row result is then turned into one row per
-column without another scan.
+Per-column profiles are global aggregates of ``count_if`` expressions, which
+Spark computes as partial counts per task and a tiny final merge; columns are
+taken in groups small enough to keep each aggregate code-generated, and each
+group's Parquet scan reads only its own columns.  Grouped profiles (repeats,
+orphans, modes) aggregate per key before any shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from curbside.functions.columns import (
     hours_well_formed, is_missing, is_sentinel, quoted,
 )
+from curbside.operators.joins import filter_by_keys
 
 
 # Most aggregate outputs per pass: Spark stops generating code for operators
@@ -152,11 +154,14 @@ def orphan_keys(rows: DataFrame, reference: DataFrame, key: str, reference_key:
 def orphan_rows(rows: DataFrame, reference: DataFrame, key: str, reference_key: str) -> DataFrame:
     """The rows whose non-null ``key`` matches no ``reference_key``.
 
-    A left anti join; adaptive execution splits a hot key on the row side.
+    The orphan keys are found first from per-key counts (one row per key), and
+    the rows are then filtered by that key set, broadcast when it is small, so
+    the rows themselves are only shuffled when orphans are many.
     """
-    known = reference.select(quoted(reference_key).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    return (rows.where(quoted(key).isNotNull())
-            .join(known, quoted(key) == F.col("__ref"), "left_anti"))
+    per_key = rows.where(quoted(key).isNotNull()).groupBy(quoted(key).alias(key)).agg(F.count(F.lit(1)))
+    known = reference.select(quoted(reference_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    orphan_set = per_key.join(known, key, "left_anti").select(key)
+    return filter_by_keys(rows, orphan_set, [key], "left_semi")
 
 
 def value_counts(df: DataFrame, columns) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators.clean import fit_modes
+from curbside.operators.joins import filter_by_keys
 from curbside.operators.summarize import flag_summary
 from curbside.plans.base_table import build_base_table
 from curbside.sources.tables import FLAG_COLUMNS, HOURS_COLUMNS, SCHEMAS
@@ -90,9 +91,9 @@ class BaseTableRefresh:
             keys = rows.select(KEY).where(F.col(KEY).isNotNull())
             touched = keys if touched is None else touched.unionByName(keys)
         touched = touched.distinct()
-        scoped = {name: log.read_appended().join(touched, KEY, "left_semi")
+        scoped = {name: filter_by_keys(log.read_appended(), touched, [KEY])
                   for name, log in self.logs.items()}
-        fresh = build_base_table(self.business.join(touched, KEY, "left_semi"), scoped["tip"],
+        fresh = build_base_table(filter_by_keys(self.business, touched, [KEY]), scoped["tip"],
                                  scoped["checkin"], scoped["covid_flags"], scoped["review"],
                                  self.modes())
         return self.table.merge(fresh, batch_id)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.columns import parse_time
+from curbside.operators.joins import filter_by_keys
 from curbside.streaming.batches import KeyedTable
 from curbside.streaming.ingest import StreamJob, distinct_table
 
@@ -61,7 +62,7 @@ class _PairCounts:
         self.table.merge(pairs.distinct(), batch_id)
 
     def counts(self, keys: DataFrame, name: str) -> DataFrame:
-        return (self.table.read().join(keys, KEY, "left_semi")
+        return (filter_by_keys(self.table.read(), keys, [KEY])
                 .groupBy(KEY).agg(F.count(F.lit(1)).alias(name)))
 
 
@@ -90,7 +91,7 @@ def review_summaries(spark: SparkSession, source_dir: str, target: str, file_glo
             F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"))
         totals.merge(partial, batch_id)
         touched = rows.select(KEY).distinct()
-        current = totals.read().join(touched, KEY, "left_semi")
+        current = filter_by_keys(totals.read(), touched, [KEY])
         fresh = (current
                  .join(users.counts(touched, "number_user_id"), KEY, "left")
                  .join(reviews.counts(touched, "number_reviews"), KEY, "left")
@@ -123,7 +124,7 @@ def tip_summaries(spark: SparkSession, source_dir: str, target: str, file_glob:
         partial = rows.groupBy(KEY).agg(F.sum("compliment_count").alias("compliment_count"))
         totals.merge(partial, batch_id)
         touched = rows.select(KEY).distinct()
-        fresh = (totals.read().join(touched, KEY, "left_semi")
+        fresh = (filter_by_keys(totals.read(), touched, [KEY])
                  .join(dates.counts(touched, "tips_count"), KEY, "left")
                  .select(KEY, "compliment_count",
                          F.coalesce("tips_count", F.lit(0)).cast(T.LongType()).alias("tips_count")))
