@@ -50,11 +50,19 @@ class DeliveryStudy:
     """One run of the delivery-model flow over the tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, folder: str | None = None,
-                 parallelism: int = 4):
+                 parallelism: int | None = None):
         self.spark = spark
         self.root = root
         self.folder = folder or run_folder(spark, "delivery_model")
-        self.parallelism = parallelism
+        # Concurrent model fits; each fit is itself a distributed job.
+        self.parallelism = parallelism or max(1, min(8, spark.sparkContext.defaultParallelism))
+
+    def release(self) -> None:
+        """Drop the cached frames of this run; results stay readable, since any
+        later use recomputes them from written tables."""
+        for name in ("train_encoded", "ranking"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
     # ----- data -------------------------------------------------------------
     @cached_property
@@ -171,35 +179,47 @@ class DeliveryStudy:
     def grid_search(self, k: int, grid=GRID) -> DataFrame:
         """(max_depth, max_bins, mean_auc, is_best) by ``k``-fold cross-validation.
 
-        For each fold the encoders are fitted on the other folds, the six trees
-        are fitted on the same encoded rows, and every held-out fold is scored.
-        All held-out scores are evaluated together in one grouped AUC job.
+        For each fold the encoders are fitted on the other folds; every grid
+        point's tree is then fitted on those encoded rows and scores the
+        held-out fold.  Fits run concurrently (each is a distributed job), and
+        all held-out scores are evaluated together in one grouped AUC job.
         """
         folded = self.folds(k).cache()
 
-        def run_fold(f: int) -> DataFrame:
+        def encode_fold(f: int):
             fit_rows = folded.where(F.col("fold") != f)
             held = folded.where(F.col("fold") == f)
             enc = self.featurizer().fit(fit_rows)
             fit_enc = enc.transform(fit_rows).select("target", "features").cache()
-            held_enc = enc.transform(held).select("target", "features")
-            parts = []
-            for depth, bins in grid:
-                model = tree(depth, bins).fit(fit_enc)
-                parts.append(class1_probability(model.transform(held_enc)).select(
-                    F.lit(f).alias("fold"), F.lit(depth).alias("max_depth"),
-                    F.lit(bins).alias("max_bins"), F.col("target").alias("label"),
-                    F.col("p1").alias("score")))
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
+            return fit_enc, enc.transform(held).select("target", "features")
+
+        def fit_point(task) -> DataFrame:
+            f, depth, bins = task
+            fit_enc, held_enc = encoded[f]
+            model = tree(depth, bins).fit(fit_enc)
+            return class1_probability(model.transform(held_enc)).select(
+                F.lit(f).alias("fold"), F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"),
+                F.col("target").alias("label"), F.col("p1").alias("score"))
+
+        def write_fold(f: int) -> str:
+            # Held-out scores are written once per fold: the grouped AUC job
+            # then reads small files instead of re-planning every fitted model.
+            scored = parts[f][0]
+            for part in parts[f][1:]:
+                scored = scored.unionByName(part)
             path = f"{self.folder}/cv{k}/fold_{f}"
-            out.write.mode("overwrite").parquet(path)
-            fit_enc.unpersist()
+            scored.write.parquet(path)
             return path
 
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            paths = list(pool.map(run_fold, range(k)))
+            encoded = dict(zip(range(k), pool.map(encode_fold, range(k))))
+            tasks = [(f, d, b) for f in range(k) for d, b in grid]
+            parts = {f: [] for f in range(k)}
+            for (f, _, _), part in zip(tasks, pool.map(fit_point, tasks)):
+                parts[f].append(part)
+            paths = list(pool.map(write_fold, range(k)))
+        for fit_enc, _ in encoded.values():
+            fit_enc.unpersist()
         folded.unpersist()
         scored = self.spark.read.parquet(*paths)
         per_fold = probability_auc(scored, "score", "label", by=("fold", "max_depth", "max_bins"))

@@ -61,27 +61,35 @@ def delivery_logistic_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tree_feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Importance and rank of every slot of the full delivery tree."""
-    return DeliveryStudy(spark, root).ranking
+    """Importance and rank of every slot of the full delivery tree; written as a table."""
+    study = DeliveryStudy(spark, root)
+    return write_table(study.ranking, f"{study.folder}/importance")
+
+
+def _reduced_scores(spark: SparkSession, root: str, k: int) -> DataFrame:
+    study = DeliveryStudy(spark, root)
+    scores = study.scores(study.reduced_tree(k))
+    study.release()
+    return scores
 
 
 def reduced_tree_top10(spark: SparkSession, root: str) -> DataFrame:
     """Tree refitted on the 10 most important slots, scored on test businesses."""
-    study = DeliveryStudy(spark, root)
-    return study.scores(study.reduced_tree(10))
+    return _reduced_scores(spark, root, 10)
 
 
 def reduced_tree_top20(spark: SparkSession, root: str) -> DataFrame:
     """Tree refitted on the 20 most important slots, scored on test businesses."""
-    study = DeliveryStudy(spark, root)
-    return study.scores(study.reduced_tree(20))
+    return _reduced_scores(spark, root, 20)
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Full, top-20 and top-10 trees and the logistic model compared on test
     businesses, one selected; written as a table."""
     study = DeliveryStudy(spark, root)
-    return write_table(compare(study), f"{study.folder}/comparison")
+    out = write_table(compare(study), f"{study.folder}/comparison")
+    study.release()
+    return out
 
 
 def tree_grid_search_5fold(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +139,9 @@ def delivery_model_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     depth, bins, tuned = study.tuned(5)
     table = compare(study, {"tree_tuned": (study.scores(tuned), study.width)})
     out = table.select("model", "n_features", "n_test_rows", "probability_auc", "hard_label_auc")
-    return write_table(select_model(out), f"{study.folder}/comparison")
+    written = write_table(select_model(out), f"{study.folder}/comparison")
+    study.release()
+    return written
 
 
 def _bucket_sql(salt: str, modulus: int) -> str:
