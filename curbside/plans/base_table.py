@@ -54,11 +54,16 @@ def clean_business(business: DataFrame, drop=ATTRIBUTE_COLUMNS, category_fill: s
     A filled 'Restaurant' does not match 'Restaurants', so those rows drop out.
     """
     df = business.drop(*[c for c in drop if c in business.columns])
-    df = fill_constant(df, {"categories": category_fill})
     if modes is None:
         modes = fit_modes(business, HOURS_COLUMNS)
-    df = fill_modes(df, modes)
-    return filter_keywords(df, "categories", keywords)
+    if not any(w in category_fill for w in keywords):
+        # The fill value matches no keyword, so filled rows would be dropped
+        # anyway: filtering the stored column first is the same and lets the
+        # predicate reach the Parquet scan.
+        df = filter_keywords(df, "categories", keywords)
+        return fill_modes(fill_constant(df, {"categories": category_fill}), modes)
+    df = fill_constant(df, {"categories": category_fill})
+    return filter_keywords(fill_modes(df, modes), "categories", keywords)
 
 
 def hours_features(df: DataFrame) -> DataFrame:
