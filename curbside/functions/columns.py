@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Keywords that mark a food, drink or shopping business.  'Coffe' is a deliberate
-# prefix and 'Seafood' appears twice in the original list; duplicates change nothing.
+# Keywords that mark a food, drink or shopping business (case-sensitive
+# substrings); 'Coffe' is a deliberate prefix, matching Coffee and Coffeeshops.
 FOOD_DRINK_SHOPPING_KEYWORDS = (
     "Restaurants", "Food", "Grocery", "Bars", "Coffe", "Tea", "Bakeries", "Steakhouse",
     "Noodles", "Cafes", "Vegetarian", "Seafood", "Breakfast", "Shopping", "Brunch",
