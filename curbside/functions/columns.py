@@ -67,6 +67,16 @@ def keyword_flag(c: Column, words) -> Column:
     return F.when(contains_any(c, words), F.lit(1)).otherwise(F.lit(0))
 
 
+def positive_flag(c: Column) -> Column:
+    """1 when ``c`` is above 0, else 0 (null gives 0)."""
+    return F.when(c > 0, F.lit(1)).otherwise(F.lit(0))
+
+
+def row_sum(columns) -> Column:
+    """Sum of several columns within one row."""
+    return reduce(lambda a, b: a + b, list(columns))
+
+
 def binary_flag(c: Column, false_value: str = "FALSE", null_as: int = 1) -> Column:
     """0 when the text equals ``false_value`` exactly, else 1; null gives ``null_as``."""
     return (F.when(c.isNull(), F.lit(null_as))

@@ -1,0 +1,16 @@
+"""Run Spark SQL over DataFrames registered under names.
+
+Some steps read more naturally as SQL; registering each input as a temporary
+view lets Catalyst plan the SQL exactly as it would the DataFrame calls.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Register each keyword argument as a temporary view of that name and run ``sql``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 
 from curbside.functions.columns import (
     DRINK_KEYWORDS, FOOD_DRINK_SHOPPING_KEYWORDS, FOOD_KEYWORDS, elapsed_hours, hours_open,
-    keyword_flag, quoted,
+    keyword_flag, positive_flag, quoted, row_sum,
+)
+from curbside.operators.clean import (
+    fill_constant, fill_modes, fill_numeric, filter_keywords, fit_modes, rename,
 )
-from curbside.operators.clean import fill_constant, fill_modes, fill_numeric, filter_keywords, fit_modes
 from curbside.operators.summarize import (
     attach, checkin_summary, flag_summary, review_summary, tip_summary,
 )
@@ -70,9 +72,8 @@ def hours_features(df: DataFrame) -> DataFrame:
     """hours_open_<day> = |close hour - open hour|, is_open_<day> = hours above 0,
     and open_days_week, the number of open days."""
     opened = {f"hours_open_{d}": hours_open(quoted(f"hours_{d}")) for d in WEEKDAYS}
-    flags = {f"is_open_{d}": F.when(opened[f"hours_open_{d}"] > 0, F.lit(1)).otherwise(F.lit(0))
-             for d in WEEKDAYS}
-    total = sum(flags.values(), F.lit(0)).cast(T.IntegerType())
+    flags = {f"is_open_{d}": positive_flag(opened[f"hours_open_{d}"]) for d in WEEKDAYS}
+    total = row_sum(flags.values()).cast(T.IntegerType())
     return df.withColumns({**opened, **flags, "open_days_week": total})
 
 
@@ -92,7 +93,7 @@ def category_flags(df: DataFrame, column: str = "categories") -> DataFrame:
 def activity_summaries(tip: DataFrame, checkin: DataFrame, covid: DataFrame,
                        review: DataFrame) -> list[DataFrame]:
     """The four per-business summaries, in join order."""
-    flags = flag_summary(covid).withColumnRenamed("delivery_or_takeout", "label")
+    flags = rename(flag_summary(covid), {"delivery_or_takeout": "label"})
     return [tip_summary(tip), checkin_summary(checkin), flags, review_summary(review)]
 
 
