@@ -43,10 +43,12 @@ def ingest_table(spark: SparkSession, name: str, path: str, target: str,
     table_path, rejected_path = f"{target}/{name}", f"{target}/_rejected/{name}"
     good.write.parquet(table_path)
     bad.write.parquet(rejected_path)
-    written = spark.read.parquet(table_path).agg(F.count(F.lit(1)).alias("rows_written"))
-    rejected = spark.read.parquet(rejected_path).agg(F.count(F.lit(1)).alias("rows_rejected"))
-    return written.crossJoin(rejected).select(F.lit(name).alias("table_name"), "rows_written",
-                                              "rows_rejected")
+    tagged = (spark.read.parquet(table_path).select(F.lit(1).alias("good"), F.lit(0).alias("bad"))
+              .unionByName(spark.read.parquet(rejected_path).select(F.lit(0).alias("good"),
+                                                                   F.lit(1).alias("bad"))))
+    return tagged.agg(F.lit(name).alias("table_name"),
+                      F.coalesce(F.sum("good"), F.lit(0)).cast(T.LongType()).alias("rows_written"),
+                      F.coalesce(F.sum("bad"), F.lit(0)).cast(T.LongType()).alias("rows_rejected"))
 
 
 def ingest_json(spark: SparkSession, sources: dict[str, str], target: str) -> DataFrame:
