@@ -37,6 +37,23 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
+def threshold_sweep(df: DataFrame, thresholds, score: str = "score", label: str = "label") -> DataFrame:
+    """Confusion counts and metrics when class 1 is predicted for scores above
+    each threshold: (threshold, tp, fp, tn, fn, precision, recall, specificity,
+    accuracy).  Every row meets each of the few thresholds once, so the cost is
+    one aggregate over len(thresholds) times the rows."""
+    cuts = F.array(*[F.lit(float(t)) for t in thresholds])
+    long = df.select(F.explode(cuts).alias("threshold"), F.col(label).alias("label"),
+                     F.col(score).alias("score"))
+    long = long.withColumn("prediction", F.when(F.col("score") > F.col("threshold"), 1.0).otherwise(0.0))
+    c = confusion(long, "label", "prediction", by=("threshold",))
+    n00, n01, n10, n11 = F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp")
+    return c.select("threshold", "tp", "fp", "tn", "fn",
+                    _ratio(n11, n11 + n01).alias("precision"), _ratio(n11, n11 + n10).alias("recall"),
+                    _ratio(n00, n00 + n01).alias("specificity"),
+                    _ratio(n00 + n11, F.col("total")).alias("accuracy"))
+
+
 def _ratio(num, den):
     return F.try_divide(num.cast(T.DoubleType()), den.cast(T.DoubleType()))
 

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.operators.evaluate import hard_label_auc, probability_auc
+from curbside.operators.evaluate import hard_label_auc, probability_auc, threshold_sweep
 from curbside.operators.models import class1_probability
 from curbside.plans.delivery_model import DeliveryStudy, compare, select_model
 from curbside.session import write_table
@@ -92,6 +92,17 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+SWEEP_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def tree_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and metrics of the full tree's test scores at cut-offs
+    0.1 to 0.9, so the 0.5 cut can be chosen rather than assumed."""
+    study = DeliveryStudy(spark, root)
+    scores = write_table(study.scores(study.full_tree), f"{study.folder}/tree_scores")
+    return threshold_sweep(scores, SWEEP_THRESHOLDS, "probability", "label")
+
+
 def tree_grid_search_5fold(spark: SparkSession, root: str) -> DataFrame:
     """Mean held-out AUC of six depth and bin settings over 5 folds."""
     return DeliveryStudy(spark, root).grid_search(5)

@@ -251,6 +251,12 @@ def delivery_rate_by_keyword(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("n_delivery", F.lit(0)).cast(T.LongType()).alias("n_delivery"), "rate"))
 
 
+def delivery_rate_by_open_days(spark: SparkSession, root: str) -> DataFrame:
+    """Share of base-table businesses offering delivery or takeout per number of
+    open days a week, to see whether opening patterns carry the label."""
+    return _rate(base_table(spark, root).groupBy("open_days_week"))
+
+
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
     """Sketch estimates of distinct reviewers and reviews per business."""
     return approx_review_reach(read_table(spark, root, "review"))
@@ -287,3 +293,10 @@ SELECT kw.keyword, count(bt.business_id) AS n_businesses,
 FROM kw LEFT JOIN bt ON contains(bt.categories, kw.keyword)
 GROUP BY kw.keyword
 """
+
+DELIVERY_RATE_BY_OPEN_DAYS_SQL = f"""
+WITH bt AS ({BASE_TABLE_BUILD_SQL})
+SELECT open_days_week, count(*) AS n_businesses, count(*) FILTER (WHERE label > 0) AS n_delivery,
+       (count(*) FILTER (WHERE label > 0))::DOUBLE / count(*) AS rate
+FROM bt GROUP BY open_days_week
+"""

@@ -74,3 +74,15 @@ def test_grouped_auc_matches_per_group(spark):
     got = {r.g: r.auc for r in ev.probability_auc(df, by=("g",), ranges=3).collect()}
     for g in ("a", "b"):
         assert got[g] == pytest.approx(brute_auc([(s, lab) for gg, s, lab in rows if gg == g]))
+
+
+def test_threshold_sweep_matches_counting(spark):
+    rnd = random.Random(11)
+    rows = [(round(rnd.random(), 2), float(rnd.random() < 0.5)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    got = {r.threshold: r for r in ev.threshold_sweep(df, [0.25, 0.5]).collect()}
+    for t in (0.25, 0.5):
+        tp = sum(1 for s, lab in rows if s > t and lab == 1)
+        fp = sum(1 for s, lab in rows if s > t and lab == 0)
+        assert (got[t].tp, got[t].fp) == (tp, fp)
+        assert got[t].tp + got[t].fp + got[t].tn + got[t].fn == len(rows)
