@@ -133,35 +133,46 @@ def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     ).select(F.lit(table_name).alias("table_name"), "n_rows", "n_distinct_rows", "n_repeated_keys")
 
 
-def orphan_keys(rows: DataFrame, reference: DataFrame, key: str, reference_key: str,
-                table_name: str) -> DataFrame:
-    """One row (table_name, key_column, n_orphan_rows, n_orphan_keys).
+def orphan_key_counts(rows: DataFrame, reference: DataFrame, key: str, reference_key: str) -> DataFrame:
+    """(key, n): each non-null ``key`` of ``rows`` that matches no
+    ``reference_key``, with its row count.
 
     Rows are first counted per key, so a key holding a third of the table
     becomes one row before the shuffle of the anti join.
     """
     per_key = (rows.where(quoted(key).isNotNull())
-               .groupBy(quoted(key).alias("k")).agg(F.count(F.lit(1)).alias("n")))
-    known = reference.select(quoted(reference_key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    orphans = per_key.join(known, "k", "left_anti")
-    return orphans.agg(
+               .groupBy(quoted(key).alias(key)).agg(F.count(F.lit(1)).alias("n")))
+    known = reference.select(quoted(reference_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return per_key.join(known, key, "left_anti")
+
+
+def orphan_stats(key_counts: DataFrame, key: str, table_name: str) -> DataFrame:
+    """One row (table_name, key_column, n_orphan_rows, n_orphan_keys) from
+    ``orphan_key_counts``."""
+    return key_counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast(T.LongType()).alias("n_orphan_rows"),
         F.count(F.lit(1)).alias("n_orphan_keys"),
     ).select(F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"),
              "n_orphan_rows", "n_orphan_keys")
 
 
-def orphan_rows(rows: DataFrame, reference: DataFrame, key: str, reference_key: str) -> DataFrame:
+def orphan_keys(rows: DataFrame, reference: DataFrame, key: str, reference_key: str,
+                table_name: str) -> DataFrame:
+    """One row (table_name, key_column, n_orphan_rows, n_orphan_keys)."""
+    return orphan_stats(orphan_key_counts(rows, reference, key, reference_key), key, table_name)
+
+
+def orphan_rows(rows: DataFrame, reference: DataFrame, key: str, reference_key: str,
+                key_counts: DataFrame | None = None) -> DataFrame:
     """The rows whose non-null ``key`` matches no ``reference_key``.
 
-    The orphan keys are found first from per-key counts (one row per key), and
-    the rows are then filtered by that key set, broadcast when it is small, so
-    the rows themselves are only shuffled when orphans are many.
+    The orphan keys are found from per-key counts (one row per key), and the
+    rows are then filtered by that key set, broadcast when it is small, so the
+    rows themselves are only shuffled when orphans are many.
     """
-    per_key = rows.where(quoted(key).isNotNull()).groupBy(quoted(key).alias(key)).agg(F.count(F.lit(1)))
-    known = reference.select(quoted(reference_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    orphan_set = per_key.join(known, key, "left_anti").select(key)
-    return filter_by_keys(rows, orphan_set, [key], "left_semi")
+    if key_counts is None:
+        key_counts = orphan_key_counts(rows, reference, key, reference_key)
+    return filter_by_keys(rows, key_counts.select(key), [key], "left_semi")
 
 
 def value_counts(df: DataFrame, columns) -> DataFrame:

@@ -19,7 +19,8 @@ from curbside.functions.columns import hours_well_formed, quoted
 from curbside.operators.clean import rename_all, sparse_columns
 from curbside.operators.profile import (
     distinct_keys, duplicate_rows, flag_conflicts, malformed_hours, missing_report,
-    missing_row_ratio, most_frequent, null_profile, orphan_keys, orphan_rows, sentinel_profile,
+    missing_row_ratio, most_frequent, null_profile, orphan_key_counts, orphan_rows, orphan_stats,
+    sentinel_profile,
 )
 from curbside.plans.base_table import base_table_unfilled
 from curbside.session import run_folder, write_table
@@ -122,8 +123,11 @@ def orphan_activity_keys(spark: SparkSession, root: str) -> DataFrame:
         ref, ref_key = (tables["business"], "business_id") if key == "business_id" \
             else (tables["reviewer"], "user_id")
         rows = tables[table]
-        orphan_rows(rows, ref, key, ref_key).write.parquet(f"{quarantine}/{table}__{key}")
-        stats.append(orphan_keys(rows, ref, key, ref_key, table))
+        # The orphan keys of a pair are found once and written; both the counts
+        # and the quarantine of rows read that small table.
+        keys = write_table(orphan_key_counts(rows, ref, key, ref_key), f"{quarantine}/_keys/{table}__{key}")
+        orphan_rows(rows, ref, key, ref_key, keys).write.parquet(f"{quarantine}/{table}__{key}")
+        stats.append(orphan_stats(keys, key, table))
     return _union(stats)
 
 

@@ -3,10 +3,11 @@
 * Check-in counts use Structured Streaming's own state: a streaming
   ``groupBy(business_id)`` whose updated totals are upserted each batch.
 * Review and tip summaries need exact distinct counts, which streaming
-  aggregation does not offer.  They keep mergeable tables instead: the distinct
-  (business, value) pairs seen so far (insert when absent) and per-business
-  sums (added batch by batch).  Each batch recomputes the summary of the
-  businesses it touched only and upserts those rows.
+  aggregation does not offer.  They keep mergeable tables instead: the
+  (business, value) pairs seen so far (each batch adds its distinct pairs;
+  reads count each pair once) and per-business sums (added batch by batch).
+  Each batch recomputes the summary of the businesses it touched only and
+  upserts those rows.
 * Daily check-in counts close each day once the event-time watermark passes
   it; rows later than the allowance are dropped by Spark.
 
