@@ -25,7 +25,7 @@ from curbside.operators.encode import (
 )
 from curbside.operators.evaluate import balanced_accuracy, confusion, probability_auc
 from curbside.operators.models import (
-    binary_target, class1_probability, fit, fit_reduced, importances, logistic, top_slots, tree,
+    binary_target, class1_probability, fit_reduced, importances, logistic, top_slots, tree,
 )
 from curbside.plans.base_table import IS_OPEN_DAY, REVIEW_MEASURES, SERVICE_FLAGS, build_base_table
 from curbside.session import run_folder, write_table
@@ -129,13 +129,18 @@ class DeliveryStudy:
     def model_path(self, name: str) -> str:
         return f"{self.folder}/models/{name}"
 
+    def _fit_on_encoded(self, estimator, name: str) -> PipelineModel:
+        """Fit ``estimator`` on the cached encoded training rows and save it
+        together with the encoders as one model."""
+        return self._save(PipelineModel(stages=[self.encoder, estimator.fit(self.train_encoded)]), name)
+
     @cached_property
     def full_tree(self) -> PipelineModel:
-        return self._save(fit(self.train, self.featurizer(), tree()), "tree_full")
+        return self._fit_on_encoded(tree(), "tree_full")
 
     @cached_property
     def logistic(self) -> PipelineModel:
-        return self._save(fit(self.train, self.featurizer(), logistic()), "logistic")
+        return self._fit_on_encoded(logistic(), "logistic")
 
     @cached_property
     def ranking(self) -> DataFrame:
@@ -149,7 +154,7 @@ class DeliveryStudy:
         if name not in self.__dict__:
             slots = top_slots(self.ranking, k)
             head = fit_reduced(self.train_encoded, slots)
-            model = PipelineModel(stages=[self.full_tree.stages[0], *head.stages])
+            model = PipelineModel(stages=[self.encoder, *head.stages])
             self.__dict__[name] = self._save(model, name)
         return self.__dict__[name]
 
@@ -230,8 +235,7 @@ class DeliveryStudy:
         """Refit the best grid point of the ``k``-fold search on all training rows."""
         best = self.grid_search(k).where("is_best").first()
         depth, bins = int(best["max_depth"]), int(best["max_bins"])
-        model = self._save(fit(self.train, self.featurizer(), tree(depth, bins)), "tree_tuned")
-        return depth, bins, model
+        return depth, bins, self._fit_on_encoded(tree(depth, bins), "tree_tuned")
 
 
 def mark_best(grid: DataFrame) -> DataFrame:
