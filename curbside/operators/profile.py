@@ -168,11 +168,16 @@ def orphan_rows(rows: DataFrame, reference: DataFrame, key: str, reference_key:
 
     The orphan keys are found from per-key counts (one row per key), and the
     rows are then filtered by that key set, broadcast when it is small, so the
-    rows themselves are only shuffled when orphans are many.
+    rows themselves are only shuffled when orphans are many.  ``key_counts``
+    may be a written ``orphan_key_counts`` table, whose file size the planner
+    uses for that decision.
     """
     if key_counts is None:
-        key_counts = orphan_key_counts(rows, reference, key, reference_key)
-    return filter_by_keys(rows, key_counts.select(key), [key], "left_semi")
+        return filter_by_keys(rows, orphan_key_counts(rows, reference, key, reference_key).select(key),
+                              [key], "left_semi")
+    # A key table read from files carries its size, so the planner broadcasts it
+    # only under spark.sql.autoBroadcastJoinThreshold and otherwise shuffles.
+    return rows.join(key_counts.select(key), key, "left_semi")
 
 
 def value_counts(df: DataFrame, columns) -> DataFrame:
