@@ -117,13 +117,9 @@ class DeliveryStudy:
     def train_encoded(self) -> DataFrame:
         return self.encoder.transform(self.train).select(KEY, "target", "features").cache()
 
-    @cached_property
-    def test_encoded(self) -> DataFrame:
-        return self.encoder.transform(self.test).select(KEY, "target", "features")
-
     # ----- models -----------------------------------------------------------
     def _save(self, model: PipelineModel, name: str) -> PipelineModel:
-        model.write().overwrite().save(f"{self.folder}/models/{name}")
+        model.write().save(self.model_path(name))
         return model
 
     def model_path(self, name: str) -> str:

@@ -55,8 +55,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/curbside/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return the written table.
+
+    The path must not exist yet: jobs write into fresh run folders and never
+    replace data they did not make.
 
     Reading the written files back gives later steps a short lineage: a lost
     executor re-reads files instead of recomputing the whole plan.
