@@ -13,15 +13,16 @@ changes nothing; merges never delete files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators.clean import fit_modes
-from curbside.operators.joins import filter_by_keys
 from curbside.operators.summarize import flag_summary
 from curbside.plans.base_table import build_base_table
+from curbside.session import write_table
 from curbside.sources.tables import FLAG_COLUMNS, HOURS_COLUMNS, SCHEMAS
 from curbside.streaming.batches import BatchTable, KeyedTable
 
@@ -90,10 +91,13 @@ class BaseTableRefresh:
         for rows in batch.values():
             keys = rows.select(KEY).where(F.col(KEY).isNotNull())
             touched = keys if touched is None else touched.unionByName(keys)
-        touched = touched.distinct()
-        scoped = {name: filter_by_keys(log.read_appended(), touched, [KEY])
+        # The touched keys are written once: read back from files they carry
+        # their size, so each semi join below broadcasts them only under
+        # spark.sql.autoBroadcastJoinThreshold and otherwise shuffles.
+        touched = write_table(touched.distinct(), f"{self.target}/touched/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        scoped = {name: log.read_appended().join(touched, KEY, "left_semi")
                   for name, log in self.logs.items()}
-        fresh = build_base_table(filter_by_keys(self.business, touched, [KEY]), scoped["tip"],
+        fresh = build_base_table(self.business.join(touched, KEY, "left_semi"), scoped["tip"],
                                  scoped["checkin"], scoped["covid_flags"], scoped["review"],
                                  self.modes())
         return self.table.merge(fresh, batch_id)
