@@ -3,11 +3,10 @@
 * Check-in counts use Structured Streaming's own state: a streaming
   ``groupBy(business_id)`` whose updated totals are upserted each batch.
 * Review and tip summaries need exact distinct counts, which streaming
-  aggregation does not offer.  They keep mergeable tables instead: the
-  (business, value) pairs seen so far (each batch adds its distinct pairs;
-  reads count each pair once) and per-business sums (added batch by batch).
-  Each batch recomputes the summary of the businesses it touched only and
-  upserts those rows.
+  aggregation does not offer.  The stream's own deduplication state marks the
+  first time each (business, value) pair appears; each batch then adds, per
+  business, its sums and its count of first-seen pairs to a summed keyed
+  table, so a batch costs in proportion to its own rows.
 * Daily check-in counts close each day once the event-time watermark passes
   it; rows later than the allowance are dropped by Spark.
 
@@ -24,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.columns import parse_time
-from curbside.operators.joins import filter_by_keys
 from curbside.streaming.batches import KeyedTable
-from curbside.streaming.ingest import StreamJob, distinct_table
+from curbside.streaming.ingest import StreamJob
 
 KEY = "business_id"
 
@@ -50,62 +48,64 @@ def checkin_counts(spark: SparkSession, source_dir: str, target: str, file_glob:
     return table.read()
 
 
-class _PairCounts:
-    """Distinct (business_id, value) pairs seen so far, with counts per business."""
+def _first_seen(rows: DataFrame, value: str, flag: str, columns: dict) -> DataFrame:
+    """Rows marking the first time each (business, value) pair is seen.
 
-    def __init__(self, spark: SparkSession, path: str, value: str):
-        self.value = value
-        self.table = distinct_table(spark, path, f"business_id string, {value} string")
+    ``dropDuplicates`` keeps the pairs seen so far in the stream's state store,
+    so a pair counts once however many batches repeat it.
+    """
+    pairs = rows.where(F.col(value).isNotNull()).dropDuplicates([KEY, value])
+    return pairs.select(KEY, *[F.lit(1 if c == flag else None).cast(t).alias(c) for c, t in columns.items()])
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select(KEY, self.value).where(
-            F.col(KEY).isNotNull() & F.col(self.value).isNotNull())
-        self.table.merge(pairs.distinct(), batch_id)
 
-    def counts(self, keys: DataFrame, name: str) -> DataFrame:
-        return (filter_by_keys(self.table.read(), keys, [KEY])
-                .groupBy(KEY).agg(F.count(F.lit(1)).alias(name)))
+def _run_increments(job: StreamJob, increments: DataFrame, totals: KeyedTable) -> None:
+    """Sum each batch's increments per business and add them to ``totals``."""
+    sums = [c for c in increments.columns if c != KEY]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        totals.merge(batch.groupBy(KEY).agg(*[F.sum(c).alias(c) for c in sums]), batch_id)
+
+    query = (increments.writeStream.outputMode("append").foreachBatch(handle)
+             .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+REVIEW_INCREMENTS = {"cool": "bigint", "funny": "bigint", "useful": "bigint", "star_sum": "double",
+                     "star_n": "bigint", "new_users": "bigint", "new_reviews": "bigint"}
 
 
 def review_summaries(spark: SparkSession, source_dir: str, target: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-business vote totals, mean stars and exact distinct reviewer and
-    review counts from a review stream; returns the summary table."""
+    review counts from a review stream; returns the summary table.
+
+    Every row adds its votes and stars; the first row of each (business,
+    reviewer) and (business, review) pair adds one to the distinct counts.
+    """
     job = StreamJob(spark, target)
-    users = _PairCounts(spark, f"{job.target}/user_pairs", "user_id")
-    reviews = _PairCounts(spark, f"{job.target}/review_pairs", "review_id")
     totals = KeyedTable(spark, f"{job.target}/totals",
-                        "business_id string, cool bigint, funny bigint, useful bigint, "
-                        "star_sum double, star_n bigint", key=[KEY],
-                        combine={c: F.sum for c in ("cool", "funny", "useful", "star_sum", "star_n")})
-    summary = KeyedTable(spark, f"{job.target}/summary",
-                         "business_id string, number_of_cool_votes bigint, number_of_funny_votes bigint, "
-                         "number_of_useful_votes bigint, avg_stars double, number_user_id bigint, "
-                         "number_reviews bigint", key=[KEY])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(KEY).isNotNull())
-        users.add(rows, batch_id)
-        reviews.add(rows, batch_id)
-        partial = rows.groupBy(KEY).agg(
-            F.sum("cool").alias("cool"), F.sum("funny").alias("funny"), F.sum("useful").alias("useful"),
-            F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"))
-        totals.merge(partial, batch_id)
-        touched = rows.select(KEY).distinct()
-        current = filter_by_keys(totals.read(), touched, [KEY])
-        fresh = (current
-                 .join(users.counts(touched, "number_user_id"), KEY, "left")
-                 .join(reviews.counts(touched, "number_reviews"), KEY, "left")
-                 .select(KEY, F.col("cool").alias("number_of_cool_votes"),
-                         F.col("funny").alias("number_of_funny_votes"),
-                         F.col("useful").alias("number_of_useful_votes"),
-                         F.try_divide(F.col("star_sum"), F.col("star_n").cast(T.DoubleType())).alias("avg_stars"),
-                         F.coalesce("number_user_id", F.lit(0)).cast(T.LongType()).alias("number_user_id"),
-                         F.coalesce("number_reviews", F.lit(0)).cast(T.LongType()).alias("number_reviews")))
-        summary.merge(fresh, batch_id)
-
-    job.run(job.source(source_dir, "review", file_glob, max_files_per_trigger), handle)
-    return summary.read()
+                        "business_id string, " + ", ".join(f"{c} {t}" for c, t in REVIEW_INCREMENTS.items()),
+                        key=[KEY], combine={c: F.sum for c in REVIEW_INCREMENTS})
+    rows = job.source(source_dir, "review", file_glob, max_files_per_trigger).where(F.col(KEY).isNotNull())
+    votes = rows.select(KEY, F.col("cool").cast("bigint").alias("cool"),
+                        F.col("funny").cast("bigint").alias("funny"),
+                        F.col("useful").cast("bigint").alias("useful"),
+                        F.col("stars").alias("star_sum"),
+                        F.when(F.col("stars").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("star_n"),
+                        F.lit(0).cast("bigint").alias("new_users"), F.lit(0).cast("bigint").alias("new_reviews"))
+    increments = (votes
+                  .unionByName(_first_seen(rows, "user_id", "new_users", REVIEW_INCREMENTS))
+                  .unionByName(_first_seen(rows, "review_id", "new_reviews", REVIEW_INCREMENTS)))
+    _run_increments(job, increments, totals)
+    return totals.read().select(
+        KEY, F.col("cool").alias("number_of_cool_votes"), F.col("funny").alias("number_of_funny_votes"),
+        F.col("useful").alias("number_of_useful_votes"),
+        F.try_divide(F.col("star_sum"), F.col("star_n").cast(T.DoubleType())).alias("avg_stars"),
+        F.coalesce("new_users", F.lit(0)).cast(T.LongType()).alias("number_user_id"),
+        F.coalesce("new_reviews", F.lit(0)).cast(T.LongType()).alias("number_reviews"))
+
+
+TIP_INCREMENTS = {"compliment_count": "bigint", "new_dates": "bigint"}
 
 
 def tip_summaries(spark: SparkSession, source_dir: str, target: str, file_glob: str | None = None,
@@ -113,26 +113,16 @@ def tip_summaries(spark: SparkSession, source_dir: str, target: str, file_glob:
     """Per-business compliment totals and distinct tip dates from a tip
     stream; returns the summary table."""
     job = StreamJob(spark, target)
-    dates = _PairCounts(spark, f"{job.target}/date_pairs", "date")
-    totals = KeyedTable(spark, f"{job.target}/totals", "business_id string, compliment_count bigint",
-                        key=[KEY], combine={"compliment_count": F.sum})
-    summary = KeyedTable(spark, f"{job.target}/summary",
-                         "business_id string, compliment_count bigint, tips_count bigint", key=[KEY])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(KEY).isNotNull())
-        dates.add(rows, batch_id)
-        partial = rows.groupBy(KEY).agg(F.sum("compliment_count").alias("compliment_count"))
-        totals.merge(partial, batch_id)
-        touched = rows.select(KEY).distinct()
-        fresh = (filter_by_keys(totals.read(), touched, [KEY])
-                 .join(dates.counts(touched, "tips_count"), KEY, "left")
-                 .select(KEY, "compliment_count",
-                         F.coalesce("tips_count", F.lit(0)).cast(T.LongType()).alias("tips_count")))
-        summary.merge(fresh, batch_id)
-
-    job.run(job.source(source_dir, "tip", file_glob, max_files_per_trigger), handle)
-    return summary.read()
+    totals = KeyedTable(spark, f"{job.target}/totals",
+                        "business_id string, compliment_count bigint, new_dates bigint",
+                        key=[KEY], combine={c: F.sum for c in TIP_INCREMENTS})
+    rows = job.source(source_dir, "tip", file_glob, max_files_per_trigger).where(F.col(KEY).isNotNull())
+    compliments = rows.select(KEY, F.col("compliment_count").cast("bigint").alias("compliment_count"),
+                              F.lit(0).cast("bigint").alias("new_dates"))
+    increments = compliments.unionByName(_first_seen(rows, "date", "new_dates", TIP_INCREMENTS))
+    _run_increments(job, increments, totals)
+    return totals.read().select(KEY, "compliment_count",
+                                F.coalesce("new_dates", F.lit(0)).cast(T.LongType()).alias("tips_count"))
 
 
 def daily_checkin_counts(spark: SparkSession, source_dir: str, target: str, lateness: str = "30 days",

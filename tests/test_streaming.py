@@ -110,3 +110,15 @@ def test_keyed_table_compaction_and_replays(spark):
     assert len(sums.bases.committed()) == 2
     reopened = KeyedTable(spark, f"{folder}/sums", "k string, n bigint", key=["k"], combine={"n": F.sum})
     assert {r.k: r.n for r in reopened.read().collect()} == {"a": 7, "b": 3, "c": 5}
+
+
+def test_review_summary_stream_survives_restart(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    glob = write_parts(spark, REVIEWS[:4], SCHEMAS["review"], source, [2])
+    review_summaries(spark, glob, target, max_files_per_trigger=1)
+    # Repeats of rows already counted arrive after the restart.
+    write_parts(spark, REVIEWS[4:] + REVIEWS[:2], SCHEMAS["review"], source, [3], first=2)
+    streamed = review_summaries(spark, glob, target, max_files_per_trigger=1)
+    batch = review_summary(spark.createDataFrame(REVIEWS + REVIEWS[:2], SCHEMAS["review"]))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
