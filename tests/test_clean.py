@@ -62,3 +62,17 @@ def test_small_helpers(spark):
     assert [r.a for r in preview(df, 2, ["a"]).collect()] == ["1", "3"]
     counts = query(spark, "SELECT b, count(*) AS n FROM t GROUP BY 1 ORDER BY 2 DESC, 1", t=df)
     assert [tuple(r) for r in counts.collect()] == [("y", 2), ("x", 1)]
+
+
+def test_clean_business_fill_value_that_matches_a_keyword(spark):
+    from curbside.plans.base_table import clean_business
+    from curbside.sources.tables import HOURS_COLUMNS
+    hours = {c: "9:0-17:0" for c in HOURS_COLUMNS}
+    rows = [("b1", None), ("b2", "Barbers"), ("b3", "Food, Thai"), ("b4", "restaurants")]
+    df = spark.createDataFrame([(b, c, *hours.values()) for b, c in rows],
+                               "business_id string, categories string, " +
+                               ", ".join(f"{c} string" for c in HOURS_COLUMNS))
+    default = {r.business_id: r.categories for r in clean_business(df, drop=()).collect()}
+    assert default == {"b3": "Food, Thai"}
+    food = {r.business_id: r.categories for r in clean_business(df, drop=(), category_fill="Food").collect()}
+    assert food == {"b1": "Food", "b3": "Food, Thai"}
