@@ -97,15 +97,23 @@ def activity_summaries(tip: DataFrame, checkin: DataFrame, covid: DataFrame,
     return [tip_summary(tip), checkin_summary(checkin), flags, review_summary(review)]
 
 
+KEPT_COLUMNS = ("business_id", "city", "state", "categories") + HOURS_COLUMNS + (
+    "stars", "review_count", "is_open")
+
+
+def rows_from_summaries(kept: DataFrame, summaries) -> DataFrame:
+    """Base-table rows (before the zero fill) of cleaned businesses with their
+    per-business summaries attached."""
+    joined = attach(kept.select(*KEPT_COLUMNS), summaries)
+    return category_flags(hours_features(joined)).select(*BASE_COLUMNS)
+
+
 def base_table_unfilled(business: DataFrame, tip: DataFrame, checkin: DataFrame, covid: DataFrame,
                         review: DataFrame, modes: dict | None = None) -> DataFrame:
     """The base table before its final zero fill: nulls mark businesses
     without activity or flags."""
-    kept = clean_business(business, modes=modes).select(
-        "business_id", "city", "state", "categories", *HOURS_COLUMNS,
-        "stars", "review_count", "is_open")
-    joined = attach(kept, activity_summaries(tip, checkin, covid, review))
-    return category_flags(hours_features(joined)).select(*BASE_COLUMNS)
+    kept = clean_business(business, modes=modes)
+    return rows_from_summaries(kept, activity_summaries(tip, checkin, covid, review))
 
 
 def build_base_table(business: DataFrame, tip: DataFrame, checkin: DataFrame, covid: DataFrame,

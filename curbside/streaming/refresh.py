@@ -19,12 +19,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.operators.clean import fit_modes
+from curbside.operators.clean import fill_numeric, fit_modes
 from curbside.operators.summarize import flag_summary
-from curbside.plans.base_table import build_base_table
+from curbside.plans.base_table import build_base_table, clean_business, rows_from_summaries
 from curbside.session import write_table
 from curbside.sources.tables import FLAG_COLUMNS, HOURS_COLUMNS, SCHEMAS
 from curbside.streaming.batches import BatchTable, KeyedTable
+from curbside.streaming.ingest import StreamJob
 
 KEY = "business_id"
 ACTIVITY_TABLES = ("tip", "checkin", "covid_flags", "review")
@@ -114,3 +115,101 @@ def refresh_base_table(spark: SparkSession, business: DataFrame,
     for batch_id, batch in batches:
         refresh.merge(batch_id, batch)
     return refresh.read()
+
+
+# Per-business increments carried by the refresh stream, all summed.
+PARTIALS = {
+    "compliment_count": "bigint", "new_tip_dates": "bigint", "checkin_count": "bigint",
+    **{c: "bigint" for c in FLAG_COLUMNS},
+    "cool": "bigint", "funny": "bigint", "useful": "bigint", "star_sum": "double", "star_n": "bigint",
+    "new_users": "bigint", "new_reviews": "bigint",
+}
+
+
+def _increments(rows: DataFrame, values: dict) -> DataFrame:
+    """``rows`` as increment rows: the given columns set, every other partial null."""
+    return rows.select(KEY, *[(values[c] if c in values else F.lit(None)).cast(t).alias(c)
+                              for c, t in PARTIALS.items()])
+
+
+def _first_seen(rows: DataFrame, value: str, flag: str) -> DataFrame:
+    """One increment of ``flag`` the first time each (business, value) pair
+    appears; the stream's deduplication state remembers pairs across batches."""
+    pairs = rows.where(F.col(value).isNotNull()).dropDuplicates([KEY, value])
+    return _increments(pairs, {flag: F.lit(1)})
+
+
+def summaries_from_partials(partials: DataFrame) -> list[DataFrame]:
+    """The four per-business summaries of the base table, from summed partials."""
+    tip = partials.select(KEY, "compliment_count", F.col("new_tip_dates").alias("tips_count"))
+    checkin = partials.select(KEY, "checkin_count")
+    flags = partials.select(KEY, *[F.col(c).alias("label" if c == "delivery_or_takeout" else c)
+                                   for c in FLAG_COLUMNS])
+    review = partials.select(
+        KEY, F.col("cool").alias("number_of_cool_votes"), F.col("funny").alias("number_of_funny_votes"),
+        F.col("useful").alias("number_of_useful_votes"),
+        F.try_divide(F.col("star_sum"), F.col("star_n").cast("double")).alias("avg_stars"),
+        F.col("new_users").alias("number_user_id"), F.col("new_reviews").alias("number_reviews"))
+    return [tip, checkin, flags, review]
+
+
+def refresh_base_table_stream(spark: SparkSession, business: DataFrame, sources: dict[str, str],
+                              target: str) -> DataFrame:
+    """Keep the base table current from arriving activity files.
+
+    ``sources`` maps each activity table (tip, checkin, covid_flags, review) to
+    a folder or glob of Parquet files; each run merges the files that arrived
+    since the last run and stops.  Every activity row becomes a per-business
+    increment (sums, counts, flags, and one for each first-seen tip date,
+    reviewer and review), increments are added to a summed table of partials,
+    and only the businesses a batch touches are rebuilt, from their partials.
+    A batch therefore costs in proportion to its rows and the businesses it
+    touches, never to the activity merged before it.  Returns the base table.
+    """
+    job = StreamJob(spark, target)
+    refresh = BaseTableRefresh(spark, business, job.target)
+    refresh.start()
+    partials = KeyedTable(spark, f"{job.target}/partials",
+                          "business_id string, " + ", ".join(f"{c} {t}" for c, t in PARTIALS.items()),
+                          key=[KEY], combine={c: F.sum for c in PARTIALS})
+    streams = {t: job.source(path, t).where(F.col(KEY).isNotNull()) for t, path in sources.items()}
+    parts = []
+    if "tip" in streams:
+        tip = streams["tip"]
+        parts += [_increments(tip, {"compliment_count": F.col("compliment_count")}),
+                  _first_seen(tip, "date", "new_tip_dates")]
+    if "checkin" in streams:
+        parts.append(_increments(streams["checkin"], {
+            "checkin_count": F.when(F.col("date").isNotNull(), F.lit(1)).otherwise(F.lit(0))}))
+    if "covid_flags" in streams:
+        parts.append(_increments(streams["covid_flags"], {
+            c: F.when(F.col(c).isNull(), F.lit(1)).when(F.col(c) == F.lit("FALSE"), F.lit(0)).otherwise(F.lit(1))
+            for c in FLAG_COLUMNS}))
+    if "review" in streams:
+        review = streams["review"]
+        parts += [_increments(review, {
+                      "cool": F.col("cool"), "funny": F.col("funny"), "useful": F.col("useful"),
+                      "star_sum": F.col("stars"),
+                      "star_n": F.when(F.col("stars").isNotNull(), F.lit(1)).otherwise(F.lit(0))}),
+                  _first_seen(review, "user_id", "new_users"),
+                  _first_seen(review, "review_id", "new_reviews")]
+    increments = parts[0]
+    for part in parts[1:]:
+        increments = increments.unionByName(part)
+    kept = clean_business(business, modes=refresh.modes())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        step = batch_id + 1  # batch 0 of the base table is the table before any activity
+        if step in refresh.table.committed():
+            return
+        partials.merge(batch.groupBy(KEY).agg(*[F.sum(c).alias(c) for c in PARTIALS]), step)
+        touched = write_table(batch.select(KEY).distinct(),
+                              f"{job.target}/touched/b{step:012d}-{uuid.uuid4().hex[:8]}")
+        scoped = partials.read().join(touched, KEY, "left_semi")
+        fresh = rows_from_summaries(kept.join(touched, KEY, "left_semi"), summaries_from_partials(scoped))
+        refresh.table.merge(fill_numeric(fresh, 0), step)
+
+    query = (increments.writeStream.outputMode("append").foreachBatch(handle)
+             .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return refresh.read()
