@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from curbside.functions.columns import hash_bucket, quoted
 from curbside.operators.profile import value_counts
+from curbside.session import run_folder, write_table
 
 SEED = 42
 
@@ -43,12 +44,30 @@ def index_table(train: DataFrame, columns) -> DataFrame:
     """(column_name, value, n, idx): the string index of each column, learned
     from ``train``; idx counts from 0 by n descending, ties by value.
 
-    Counting is a partial aggregate; the ranking window is partitioned by
-    column, over distinct values only.
+    Counting is a partial aggregate.  A vocabulary that grows with the data
+    (whole category lists) is never ranked in one task: the distinct values
+    are sorted with range partitioning over all tasks, and a value's index is
+    its place in its task plus the values of its column in earlier tasks.
     """
     counts = value_counts(train, columns)
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast(T.IntegerType()))
+    order = [F.col("column_name"), F.col("n").desc(), F.col("value").asc()]
+    positioned = (counts.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("pos", F.monotonically_increasing_id()))
+    # Written once, so the positions stay fixed when a task is retried.
+    positioned = write_table(positioned, run_folder(train.sparkSession, "string_index"))
+    # monotonically_increasing_id keeps the task number above bit 33.
+    positioned = positioned.withColumn("task", F.shiftright(F.col("pos"), 33))
+    runs = positioned.groupBy("column_name", "task").agg(
+        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("values"))
+    earlier = Window.partitionBy("column_name").orderBy("task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = runs.select("column_name", "task", "first_pos",
+                          F.coalesce(F.sum("values").over(earlier), F.lit(0)).alias("before"))
+    # A column's values are contiguous in the sort, so there are at most
+    # (tasks + columns) runs: a bounded broadcast.
+    return (positioned.join(F.broadcast(offsets), ["column_name", "task"])
+            .select("column_name", "value", "n",
+                    (F.col("before") + F.col("pos") - F.col("first_pos")).cast(T.IntegerType()).alias("idx")))
 
 
 def level_column(column: str) -> str:

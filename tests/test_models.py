@@ -50,3 +50,28 @@ def test_flattened_vectors_and_slot_names_match_assembled_vectors(spark):
     attrs = model.transform(train).schema["features"].metadata["ml_attr"]["attrs"]
     meta = {a["idx"]: a["name"].replace("\x00", "") for group in attrs.values() for a in group}
     assert names == meta
+
+
+def test_index_table_ranks_across_many_tasks_like_a_full_sort(spark):
+    # Many tied counts and an empty string, spread over several range partitions.
+    rows = [("v%03d" % (i % 97), "w%d" % (i % 5) if i % 11 else "", None if i % 13 == 0 else "x")
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                            "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.column_name, r.value): (r.n, r.idx) for r in index_table(df, ["a", "b", "c"]).collect()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    want = {}
+    for col in range(3):
+        counts = {}
+        for r in rows:
+            if r[col] is not None:
+                counts[r[col]] = counts.get(r[col], 0) + 1
+        for idx, (value, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))):
+            want[("abc"[col], value)] = (n, idx)
+    assert got == want
