@@ -77,6 +77,11 @@ class BatchTable:
             return self.empty()
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows written as batch ``batch_id``, which must be committed."""
+        folder = dict(self._log())[batch_id]
+        return self.spark.read.schema(self.schema).parquet(folder)
+
     def read_snapshot(self) -> DataFrame:
         """The table as written by the highest committed batch."""
         log = self._log()
@@ -127,6 +132,10 @@ class KeyedTable:
             self.bases.write(self._merged(), batch_id)
         return True
 
+    def delta(self, batch_id: int) -> DataFrame:
+        """The update rows merged as batch ``batch_id``."""
+        return self.deltas.read_batch(batch_id).select(*self.columns)
+
     def _merged(self) -> DataFrame:
         base_id = max(self.bases.committed(), default=-1)
         folders = [f for b, f in self.deltas._log() if b > base_id]

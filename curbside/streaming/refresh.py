@@ -4,8 +4,11 @@ Arriving activity is merged into keyed tables instead of rebuilding them:
 
 * the flags table keeps one row per business whose 0/1 flags are summed over
   every row merged so far;
-* the base table recomputes only the businesses a batch touches, from the
-  activity rows merged so far for those businesses, and upserts their rows.
+* the base table keeps a summed table of per-business partials (sums, counts,
+  flags, and one increment per first-seen tip date, reviewer and review); a
+  batch adds its own increments and rebuilds only the businesses it touches
+  from their partials, so its cost follows its own rows, not the activity
+  merged before it.
 
 Batches carry ids.  A batch already merged is skipped, so rerunning a merge
 changes nothing; merges never delete files.
@@ -19,6 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.columns import binary_flag
 from curbside.operators.clean import fill_numeric, fit_modes
 from curbside.operators.summarize import flag_summary
 from curbside.plans.base_table import build_base_table, clean_business, rows_from_summaries
@@ -42,6 +46,69 @@ def upsert_flags(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]],
     return table.read()
 
 
+# Per-business increments carried by the refreshes, all summed.
+PARTIALS = {
+    "compliment_count": "bigint", "new_tip_dates": "bigint", "checkin_count": "bigint",
+    **{c: "bigint" for c in FLAG_COLUMNS},
+    "cool": "bigint", "funny": "bigint", "useful": "bigint", "star_sum": "double", "star_n": "bigint",
+    "new_users": "bigint", "new_reviews": "bigint",
+}
+
+
+def _increments(rows: DataFrame, values: dict) -> DataFrame:
+    """``rows`` as increment rows: the given columns set, every other partial null."""
+    return rows.select(KEY, *[(values[c] if c in values else F.lit(None)).cast(t).alias(c)
+                              for c, t in PARTIALS.items()])
+
+
+PARTIALS_SCHEMA = "business_id string, " + ", ".join(f"{c} {t}" for c, t in PARTIALS.items())
+
+# First-seen increments: partial -> (activity table, column whose distinct
+# values per business it counts).
+FIRST_SEEN = {"new_tip_dates": ("tip", "date"), "new_users": ("review", "user_id"),
+              "new_reviews": ("review", "review_id")}
+PAIR_KEY = [KEY, "kind", "value"]
+PAIRS_SCHEMA = "business_id string, kind string, value string, batch bigint"
+
+
+def row_increments(table: str, rows: DataFrame) -> DataFrame:
+    """One summed increment row per activity row of ``table``, without the
+    first-seen counts."""
+    if table == "tip":
+        return _increments(rows, {"compliment_count": F.col("compliment_count")})
+    if table == "checkin":
+        return _increments(rows, {
+            "checkin_count": F.when(F.col("date").isNotNull(), F.lit(1)).otherwise(F.lit(0))})
+    if table == "covid_flags":
+        return _increments(rows, {c: binary_flag(F.col(c)) for c in FLAG_COLUMNS})
+    return _increments(rows, {
+        "cool": F.col("cool"), "funny": F.col("funny"), "useful": F.col("useful"),
+        "star_sum": F.col("stars"),
+        "star_n": F.when(F.col("stars").isNotNull(), F.lit(1)).otherwise(F.lit(0))})
+
+
+def distinct_pairs(spark: SparkSession, rows: dict[str, DataFrame]) -> DataFrame:
+    """(business_id, kind, value): the distinct values behind each first-seen count."""
+    out = spark.createDataFrame([], "business_id string, kind string, value string")
+    for kind, (table, column) in FIRST_SEEN.items():
+        if table in rows:
+            out = out.unionByName(rows[table].where(F.col(column).isNotNull()).select(
+                KEY, F.lit(kind).alias("kind"), F.col(column).cast("string").alias("value")))
+    return out.distinct()
+
+
+def summed_increments(rows: dict[str, DataFrame], new_pairs: DataFrame) -> DataFrame:
+    """One row of summed partials per business touched by ``rows``; first-seen
+    counts come from ``new_pairs``."""
+    parts = [row_increments(table, df) for table, df in rows.items()]
+    parts.append(_increments(new_pairs, {kind: F.when(F.col("kind") == kind, F.lit(1)).otherwise(F.lit(0))
+                                         for kind in FIRST_SEEN}))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.groupBy(KEY).agg(*[F.sum(c).alias(c) for c in PARTIALS])
+
+
 class BaseTableRefresh:
     """The base table kept current as activity arrives in batches."""
 
@@ -49,10 +116,12 @@ class BaseTableRefresh:
         self.spark = spark
         self.business = business
         self.target = target.rstrip("/")
-        self.logs = {t: BatchTable(spark, f"{self.target}/activity/{t}", SCHEMAS[t]) for t in ACTIVITY_TABLES}
         self.modes_table = BatchTable(spark, f"{self.target}/hours_modes",
                                       "column_name string, value string")
         self.table = KeyedTable(spark, f"{self.target}/base_table", self._schema(), key=[KEY])
+        self.partials = KeyedTable(spark, f"{self.target}/partials", PARTIALS_SCHEMA,
+                                   key=[KEY], combine={c: F.sum for c in PARTIALS})
+        self.seen = BatchTable(spark, f"{self.target}/seen_pairs", PAIRS_SCHEMA)
 
     def _schema(self):
         empty = {t: self.spark.createDataFrame([], SCHEMAS[t]) for t in ACTIVITY_TABLES}
@@ -77,6 +146,20 @@ class BaseTableRefresh:
                                    empty["covid_flags"], empty["review"], self.modes())
         self.table.merge(initial, 0)
 
+    def _new_pairs(self, batch_id: int, rows: dict[str, DataFrame]) -> DataFrame:
+        """The batch's (business, kind, value) pairs not seen in earlier batches.
+
+        The batch's pairs are written first, so the semi join below knows their
+        size: a small batch is broadcast against the pair history, which is
+        then scanned but never shuffled.  Earlier batches are those with a
+        smaller id, so a replayed batch finds the same new pairs.
+        """
+        pairs = distinct_pairs(self.spark, rows)
+        pairs = write_table(pairs, f"{self.target}/batch_pairs/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        history = self.seen.read_appended().where(F.col("batch") < batch_id)
+        known = history.join(pairs, PAIR_KEY, "left_semi")
+        return pairs.join(known, PAIR_KEY, "left_anti")
+
     def merge(self, batch_id: int, batch: dict[str, DataFrame]) -> bool:
         """Merge one batch (activity table name -> rows); ids start at 1.
         Returns False when the batch was merged before."""
@@ -85,23 +168,25 @@ class BaseTableRefresh:
         self.start()
         if batch_id in self.table.committed():
             return False
-        for name, log in self.logs.items():
-            rows = batch.get(name)
-            log.write(rows if rows is not None else log.empty(), batch_id)
-        touched = None
-        for rows in batch.values():
-            keys = rows.select(KEY).where(F.col(KEY).isNotNull())
-            touched = keys if touched is None else touched.unionByName(keys)
+        rows = {name: df.where(F.col(KEY).isNotNull()) for name, df in batch.items()
+                if name in ACTIVITY_TABLES and df is not None}
+        # Each step is skipped when a replay finds it committed, and recomputes
+        # the same rows otherwise.
+        if batch_id not in self.seen.committed():
+            self.seen.write(self._new_pairs(batch_id, rows).withColumn("batch", F.lit(batch_id).cast("long")),
+                            batch_id)
+        if batch_id not in self.partials.committed():
+            fresh_pairs = self.seen.read_batch(batch_id)
+            self.partials.merge(summed_increments(rows, fresh_pairs), batch_id)
         # The touched keys are written once: read back from files they carry
         # their size, so each semi join below broadcasts them only under
         # spark.sql.autoBroadcastJoinThreshold and otherwise shuffles.
-        touched = write_table(touched.distinct(), f"{self.target}/touched/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        scoped = {name: log.read_appended().join(touched, KEY, "left_semi")
-                  for name, log in self.logs.items()}
-        fresh = build_base_table(self.business.join(touched, KEY, "left_semi"), scoped["tip"],
-                                 scoped["checkin"], scoped["covid_flags"], scoped["review"],
-                                 self.modes())
-        return self.table.merge(fresh, batch_id)
+        delta = self.partials.delta(batch_id)
+        touched = write_table(delta.select(KEY), f"{self.target}/touched/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        scoped = self.partials.read().join(touched, KEY, "left_semi")
+        kept = clean_business(self.business, modes=self.modes()).join(touched, KEY, "left_semi")
+        fresh = rows_from_summaries(kept, summaries_from_partials(scoped))
+        return self.table.merge(fill_numeric(fresh, 0), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -117,21 +202,6 @@ def refresh_base_table(spark: SparkSession, business: DataFrame,
     return refresh.read()
 
 
-# Per-business increments carried by the refresh stream, all summed.
-PARTIALS = {
-    "compliment_count": "bigint", "new_tip_dates": "bigint", "checkin_count": "bigint",
-    **{c: "bigint" for c in FLAG_COLUMNS},
-    "cool": "bigint", "funny": "bigint", "useful": "bigint", "star_sum": "double", "star_n": "bigint",
-    "new_users": "bigint", "new_reviews": "bigint",
-}
-
-
-def _increments(rows: DataFrame, values: dict) -> DataFrame:
-    """``rows`` as increment rows: the given columns set, every other partial null."""
-    return rows.select(KEY, *[(values[c] if c in values else F.lit(None)).cast(t).alias(c)
-                              for c, t in PARTIALS.items()])
-
-
 def _first_seen(rows: DataFrame, value: str, flag: str) -> DataFrame:
     """One increment of ``flag`` the first time each (business, value) pair
     appears; the stream's deduplication state remembers pairs across batches."""
@@ -169,30 +239,11 @@ def refresh_base_table_stream(spark: SparkSession, business: DataFrame, sources:
     job = StreamJob(spark, target)
     refresh = BaseTableRefresh(spark, business, job.target)
     refresh.start()
-    partials = KeyedTable(spark, f"{job.target}/partials",
-                          "business_id string, " + ", ".join(f"{c} {t}" for c, t in PARTIALS.items()),
-                          key=[KEY], combine={c: F.sum for c in PARTIALS})
+    partials = refresh.partials
     streams = {t: job.source(path, t).where(F.col(KEY).isNotNull()) for t, path in sources.items()}
-    parts = []
-    if "tip" in streams:
-        tip = streams["tip"]
-        parts += [_increments(tip, {"compliment_count": F.col("compliment_count")}),
-                  _first_seen(tip, "date", "new_tip_dates")]
-    if "checkin" in streams:
-        parts.append(_increments(streams["checkin"], {
-            "checkin_count": F.when(F.col("date").isNotNull(), F.lit(1)).otherwise(F.lit(0))}))
-    if "covid_flags" in streams:
-        parts.append(_increments(streams["covid_flags"], {
-            c: F.when(F.col(c).isNull(), F.lit(1)).when(F.col(c) == F.lit("FALSE"), F.lit(0)).otherwise(F.lit(1))
-            for c in FLAG_COLUMNS}))
-    if "review" in streams:
-        review = streams["review"]
-        parts += [_increments(review, {
-                      "cool": F.col("cool"), "funny": F.col("funny"), "useful": F.col("useful"),
-                      "star_sum": F.col("stars"),
-                      "star_n": F.when(F.col("stars").isNotNull(), F.lit(1)).otherwise(F.lit(0))}),
-                  _first_seen(review, "user_id", "new_users"),
-                  _first_seen(review, "review_id", "new_reviews")]
+    parts = [row_increments(t, rows) for t, rows in streams.items()]
+    parts += [_first_seen(streams[table], column, kind)
+              for kind, (table, column) in FIRST_SEEN.items() if table in streams]
     increments = parts[0]
     for part in parts[1:]:
         increments = increments.unionByName(part)
