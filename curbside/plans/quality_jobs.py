@@ -10,6 +10,7 @@ the tests compare the two.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,8 +119,9 @@ def orphan_activity_keys(spark: SparkSession, root: str) -> DataFrame:
     key; the orphan rows themselves are written to a quarantine table."""
     tables = read_tables(spark, root)
     quarantine = run_folder(spark, "orphan_quarantine")
-    stats = []
-    for table, key in ORPHAN_PAIRS:
+
+    def check(pair) -> DataFrame:
+        table, key = pair
         ref, ref_key = (tables["business"], "business_id") if key == "business_id" \
             else (tables["reviewer"], "user_id")
         rows = tables[table]
@@ -127,7 +129,12 @@ def orphan_activity_keys(spark: SparkSession, root: str) -> DataFrame:
         # and the quarantine of rows read that small table.
         keys = write_table(orphan_key_counts(rows, ref, key, ref_key), f"{quarantine}/_keys/{table}__{key}")
         orphan_rows(rows, ref, key, ref_key, keys).write.parquet(f"{quarantine}/{table}__{key}")
-        stats.append(orphan_stats(keys, key, table))
+        return orphan_stats(keys, key, table)
+
+    # The pairs are independent distributed jobs; submitted together, they
+    # share the executors instead of waiting on each other's last tasks.
+    with ThreadPoolExecutor(max_workers=len(ORPHAN_PAIRS)) as pool:
+        stats = list(pool.map(check, ORPHAN_PAIRS))
     return _union(stats)
 
 
