@@ -122,6 +122,7 @@ class BaseTableRefresh:
         self.partials = KeyedTable(spark, f"{self.target}/partials", PARTIALS_SCHEMA,
                                    key=[KEY], combine={c: F.sum for c in PARTIALS})
         self.seen = BatchTable(spark, f"{self.target}/seen_pairs", PAIRS_SCHEMA)
+        self._modes: dict | None = None
 
     def _schema(self):
         empty = {t: self.spark.createDataFrame([], SCHEMAS[t]) for t in ACTIVITY_TABLES}
@@ -131,11 +132,13 @@ class BaseTableRefresh:
 
     def modes(self) -> dict:
         """Weekday modes of all businesses, fitted once and stored with the table."""
-        if not self.modes_table.committed():
-            fitted = fit_modes(self.business, HOURS_COLUMNS)
-            self.modes_table.write(self.spark.createDataFrame(
-                list(fitted.items()), "column_name string, value string"), 0)
-        return {r["column_name"]: r["value"] for r in self.modes_table.read_snapshot().collect()}
+        if self._modes is None:
+            if not self.modes_table.committed():
+                fitted = fit_modes(self.business, HOURS_COLUMNS)
+                self.modes_table.write(self.spark.createDataFrame(
+                    list(fitted.items()), "column_name string, value string"), 0)
+            self._modes = {r["column_name"]: r["value"] for r in self.modes_table.read_snapshot().collect()}
+        return self._modes
 
     def start(self) -> None:
         """The table before any activity: every kept business with zero counts."""
@@ -178,11 +181,11 @@ class BaseTableRefresh:
         if batch_id not in self.partials.committed():
             fresh_pairs = self.seen.read_batch(batch_id)
             self.partials.merge(summed_increments(rows, fresh_pairs), batch_id)
-        # The touched keys are written once: read back from files they carry
-        # their size, so each semi join below broadcasts them only under
+        # The touched keys are the keys of the batch's written partials delta,
+        # one row per business: read from files they carry their size, so each
+        # semi join below broadcasts them only under
         # spark.sql.autoBroadcastJoinThreshold and otherwise shuffles.
-        delta = self.partials.delta(batch_id)
-        touched = write_table(delta.select(KEY), f"{self.target}/touched/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        touched = self.partials.delta(batch_id).select(KEY)
         scoped = self.partials.read().join(touched, KEY, "left_semi")
         kept = clean_business(self.business, modes=self.modes()).join(touched, KEY, "left_semi")
         fresh = rows_from_summaries(kept, summaries_from_partials(scoped))
