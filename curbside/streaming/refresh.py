@@ -257,8 +257,8 @@ def refresh_base_table_stream(spark: SparkSession, business: DataFrame, sources:
         if step in refresh.table.committed():
             return
         partials.merge(batch.groupBy(KEY).agg(*[F.sum(c).alias(c) for c in PARTIALS]), step)
-        touched = write_table(batch.select(KEY).distinct(),
-                              f"{job.target}/touched/b{step:012d}-{uuid.uuid4().hex[:8]}")
+        # The written delta holds one row per touched business.
+        touched = partials.delta(step).select(KEY)
         scoped = partials.read().join(touched, KEY, "left_semi")
         fresh = rows_from_summaries(kept.join(touched, KEY, "left_semi"), summaries_from_partials(scoped))
         refresh.table.merge(fill_numeric(fresh, 0), step)
