@@ -38,6 +38,8 @@ PERCENT = 85
 BLOCK_SHINGLES = 1_000_000
 #: Copies of so many frequent sets are skipped where they are read.
 FREQUENT = 1024
+#: Size of the bitmap that keeps texts outside of clusters from being shuffled: 1 MB.
+FILTER_BITS = 1 << 23
 _SHORT, _SKETCH_BITS, _LONG_SKETCH_BITS = 1000, 512, 4096
 
 
@@ -256,6 +258,24 @@ def _shingles(texts: pd.Series) -> pd.Series:
     return pd.Series([s.tobytes() for _, encoded in slices(texts.tolist()) for s in shingle_sets(encoded)], dtype=object)
 
 
+def _likely(rows: DataFrame, id_col: str, wanted: DataFrame, wanted_col: str) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``wanted``, ahead of a join.
+
+    A bitmap of hashed ids, held as a table of at most ``FILTER_BITS`` / 64 rows, is
+    broadcast whatever the size of ``wanted``.
+    """
+    def bit(column: str) -> str:
+        return f"pmod(xxhash64({column}), {FILTER_BITS})"
+
+    def flag(column: str) -> str:
+        return f"shiftleft(1L, CAST({bit(column)} % 64 AS INT))"
+
+    bitmap = wanted.groupBy(F.expr(f"{bit(wanted_col)} DIV 64").alias("_word")).agg(
+        F.expr(f"bit_or({flag(wanted_col)})").alias("_bits"))
+    return (rows.join(F.broadcast(bitmap), F.expr(f"{bit(id_col)} DIV 64") == F.col("_word"))
+            .where(F.expr(f"_bits & {flag(id_col)} != 0")).drop("_word", "_bits"))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the size of its shingle set and its component: (doc_id, n_shingles,
     component_id).
@@ -285,7 +305,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                           run_folder(spark, "clusters"))
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    held = (texts.join(members.join(blocks, "cluster"), F.col("doc_id") == F.col("first_id"))
+    held = (_likely(texts, "doc_id", members, "first_id").join(members.join(blocks, "cluster"), F.col("doc_id") == F.col("first_id"))
             .select("cluster", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
                     _shingles("text").alias("shingles"))
             .select("cluster", "set_id", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
