@@ -13,16 +13,47 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 HOURS_COLUMNS = tuple(f"hours_{day}" for day in WEEKDAYS)
 
 # The 39 attribute columns of the business table, lower case as stored.
-ATTRIBUTE_NAMES = (
-    "acceptsinsurance agesallowed alcohol ambience byob byobcorkage bestnights bikeparking "
-    "businessacceptsbitcoin businessacceptscreditcards businessparking byappointmentonly caters "
-    "coatcheck corkage dietaryrestrictions dogsallowed drivethru goodfordancing goodforkids "
-    "goodformeal hairspecializesin happyhour hastv music noiselevel open24hours outdoorseating "
-    "restaurantsattire restaurantscounterservice restaurantsdelivery restaurantsgoodforgroups "
-    "restaurantspricerange2 restaurantsreservations restaurantstableservice restaurantstakeout "
-    "smoking wheelchairaccessible wifi"
-).split()
-ATTRIBUTE_COLUMNS = tuple(f"attributes_{name}" for name in ATTRIBUTE_NAMES)
+ATTRIBUTE_COLUMNS = (
+    "attributes_acceptsinsurance",
+    "attributes_agesallowed",
+    "attributes_alcohol",
+    "attributes_ambience",
+    "attributes_byob",
+    "attributes_byobcorkage",
+    "attributes_bestnights",
+    "attributes_bikeparking",
+    "attributes_businessacceptsbitcoin",
+    "attributes_businessacceptscreditcards",
+    "attributes_businessparking",
+    "attributes_byappointmentonly",
+    "attributes_caters",
+    "attributes_coatcheck",
+    "attributes_corkage",
+    "attributes_dietaryrestrictions",
+    "attributes_dogsallowed",
+    "attributes_drivethru",
+    "attributes_goodfordancing",
+    "attributes_goodforkids",
+    "attributes_goodformeal",
+    "attributes_hairspecializesin",
+    "attributes_happyhour",
+    "attributes_hastv",
+    "attributes_music",
+    "attributes_noiselevel",
+    "attributes_open24hours",
+    "attributes_outdoorseating",
+    "attributes_restaurantsattire",
+    "attributes_restaurantscounterservice",
+    "attributes_restaurantsdelivery",
+    "attributes_restaurantsgoodforgroups",
+    "attributes_restaurantspricerange2",
+    "attributes_restaurantsreservations",
+    "attributes_restaurantstableservice",
+    "attributes_restaurantstakeout",
+    "attributes_smoking",
+    "attributes_wheelchairaccessible",
+    "attributes_wifi",
+)
 
 # The eight text service flags of covid_flags, in stored order.
 FLAG_COLUMNS = (
@@ -65,6 +96,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The path of table ``name`` as a pattern that only it matches.
+
+    Streams take folders and patterns but no plain file; so a table is read alike whether
+    it is one file or a folder of files that may still gain some.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load table ``name`` from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))

@@ -97,9 +97,11 @@ class KeyedTable:
     proportion to its own rows, not to the table.  Reading merges the latest
     base with the deltas written after it, per key: with ``combine`` (column ->
     aggregate, which must be associative) the rows of a key are aggregated;
-    without it the row of the latest batch wins.  Every ``compact_every``
-    batches the merged table is written as a new base, which bounds the work of
-    a read.  Replayed batches are skipped; nothing is overwritten or deleted.
+    without it the row of the latest batch wins.  Once the deltas
+    after a base are as many as the batches in it, and ``compact_every`` at least, the
+    merged table is written as a new base.  So each row is rewritten a number of
+    times that grows with the logarithm of the batches, and a read merges at most as
+    many deltas as its base holds.  Replayed batches are skipped; nothing is overwritten or deleted.
     """
 
     BATCH = "_batch"
@@ -128,7 +130,9 @@ class KeyedTable:
         self.deltas.write(updates.select(*self.columns).withColumn(self.BATCH, F.lit(batch_id).cast("long")),
                           batch_id)
         base_id = max(self.bases.committed(), default=-1)
-        if sum(1 for b in self.deltas.committed() if b > base_id) >= self.compact_every:
+        committed = self.deltas.committed()
+        in_base = sum(1 for b in committed if b <= base_id)
+        if len(committed) - in_base >= max(self.compact_every, in_base):
             self.bases.write(self._merged(), batch_id)
         return True
 

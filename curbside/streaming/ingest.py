@@ -130,11 +130,12 @@ def ingest_reviews(spark: SparkSession, source_dir: str, target: str, file_glob:
     quarantine = BatchTable(spark, f"{job.target}/quarantine", _quarantine_schema("review"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = review_checks(batch)
+        checked = review_checks(batch).persist()
         quarantine.write(checked.where(F.col("reason").isNotNull()), batch_id)
         valid = checked.where(F.col("reason").isNull()).withColumn("date", F.col("ts"))
         latest = latest_per_key(valid.select(*REVIEW_COLUMNS), "review_id", ["date", "text"])
         table.merge(latest, batch_id)
+        checked.unpersist()
 
     job.run(job.source(source_dir, "review", file_glob, max_files_per_trigger), handle)
     return table.read()
@@ -149,11 +150,12 @@ def ingest_checkins(spark: SparkSession, source_dir: str, target: str, file_glob
     quarantine = BatchTable(spark, f"{job.target}/quarantine", _quarantine_schema("checkin"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checkin_checks(batch)
+        checked = checkin_checks(batch).persist()
         quarantine.write(checked.where(F.col("reason").isNotNull()), batch_id)
         valid = checked.where(F.col("reason").isNull()).select(
             "business_id", F.col("ts").alias("checkin_time"))
         table.merge(valid.distinct(), batch_id)
+        checked.unpersist()
 
     job.run(job.source(source_dir, "checkin", file_glob, max_files_per_trigger), handle)
     return table.read()
@@ -167,11 +169,12 @@ def ingest_tips(spark: SparkSession, source_dir: str, target: str, file_glob: st
     quarantine = BatchTable(spark, f"{job.target}/quarantine", _quarantine_schema("tip"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = tip_checks(batch)
+        checked = tip_checks(batch).persist()
         quarantine.write(checked.where(F.col("reason").isNotNull()), batch_id)
         valid = checked.where(F.col("reason").isNull()).select(
             "user_id", "business_id", "text", F.col("ts").alias("tip_time"), "compliment_count")
         table.merge(valid.distinct(), batch_id)
+        checked.unpersist()
 
     job.run(job.source(source_dir, "tip", file_glob, max_files_per_trigger), handle)
     return table.read()

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.session import run_folder
+from curbside.sources.tables import stream_path
 from curbside.streaming.ingest import ingest_checkins, ingest_reviews, ingest_tips
 from curbside.streaming.summaries import (
     checkin_counts, daily_checkin_counts, review_summaries, tip_summaries,
@@ -16,39 +17,38 @@ from curbside.streaming.summaries import (
 
 def review_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Reviews streamed into a table keyed by review_id, latest version kept."""
-    return ingest_reviews(spark, root, run_folder(spark, "review_stream"), "review.parquet")
+    return ingest_reviews(spark, stream_path(root, "review"), run_folder(spark, "review_stream"))
 
 
 def checkin_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Check-ins streamed into a table of distinct (business, time) rows."""
-    return ingest_checkins(spark, root, run_folder(spark, "checkin_stream"), "checkin.parquet")
+    return ingest_checkins(spark, stream_path(root, "checkin"), run_folder(spark, "checkin_stream"))
 
 
 def tip_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Tips streamed into a table of distinct valid rows."""
-    return ingest_tips(spark, root, run_folder(spark, "tip_stream"), "tip.parquet")
+    return ingest_tips(spark, stream_path(root, "tip"), run_folder(spark, "tip_stream"))
 
 
 def checkin_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running check-in count per business from the check-in stream."""
-    return checkin_counts(spark, root, run_folder(spark, "checkin_counts"), "checkin.parquet")
+    return checkin_counts(spark, stream_path(root, "checkin"), run_folder(spark, "checkin_counts"))
 
 
 def review_stream_business_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-business review summary maintained from the review stream."""
-    return review_summaries(spark, root, run_folder(spark, "review_summary_stream"), "review.parquet")
+    return review_summaries(spark, stream_path(root, "review"), run_folder(spark, "review_summary_stream"))
 
 
 def tip_stream_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-business tip summary maintained from the tip stream."""
-    return tip_summaries(spark, root, run_folder(spark, "tip_summary_stream"), "tip.parquet")
+    return tip_summaries(spark, stream_path(root, "tip"), run_folder(spark, "tip_summary_stream"))
 
 
 def checkin_daily_watermark_counts(spark: SparkSession, root: str) -> DataFrame:
     """Check-ins per business per day, each day closed 30 days after the
     latest check-in time seen."""
-    return daily_checkin_counts(spark, root, run_folder(spark, "checkin_daily"),
-                                file_glob="checkin.parquet")
+    return daily_checkin_counts(spark, stream_path(root, "checkin"), run_folder(spark, "checkin_daily"))
 
 
 _TS = "try_strptime(date, '%Y-%m-%d %H:%M:%S')"
