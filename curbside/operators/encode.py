@@ -13,7 +13,7 @@ categorical column.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,25 +74,48 @@ def level_column(column: str) -> str:
     return f"{column}__level"
 
 
-def featurizer(numeric, categorical, invalid: str = "skip") -> Pipeline:
+class Featurizer(Estimator):
     """Index, one-hot encode and assemble: numeric columns, then one block
     ``<column>_v`` per categorical column.
 
+    A column with m indexed values gives m - 1 slots, so one with a single value gives
+    none; rows with another value there are still dropped, as in any column.
+
     ``OneHotEncoder`` names each slot after its value and rejects an empty
     name, so a first stage maps the empty string to U+0000, which sorts
     exactly where the empty string does and so keeps the index order.
     """
+
+    def __init__(self, numeric, categorical, invalid: str = "skip"):
+        super().__init__()
+        self.numeric, self.categorical, self.invalid = list(numeric), list(categorical), invalid
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        to_levels, indexer = index_stages(self.categorical, self.invalid)
+        indexed = to_levels.transform(dataset)
+        index = indexer.fit(indexed)
+        varied = [c for c, values in zip(self.categorical, index.labelsArray) if len(values) > 1]
+        stages = [to_levels, index]
+        if varied:
+            stages.append(OneHotEncoder(
+                inputCols=[f"{c}_index" for c in varied], outputCols=[f"{c}_v" for c in varied],
+                dropLast=True).fit(index.transform(indexed)))
+        stages.append(VectorAssembler(inputCols=self.numeric + [f"{c}_v" for c in varied], outputCol="features"))
+        return PipelineModel(stages=stages)
+
+
+def index_stages(categorical, invalid: str):
     levels = ", ".join(
         f"CASE WHEN `{c}` = '' THEN char(0) ELSE `{c}` END AS `{level_column(c)}`" for c in categorical)
     to_levels = SQLTransformer(statement=f"SELECT *, {levels} FROM __THIS__")
     indexer = StringIndexer(inputCols=[level_column(c) for c in categorical],
                             outputCols=[f"{c}_index" for c in categorical],
                             handleInvalid=invalid, stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in categorical],
-                            outputCols=[f"{c}_v" for c in categorical], dropLast=True)
-    assembler = VectorAssembler(inputCols=list(numeric) + [f"{c}_v" for c in categorical],
-                                outputCol="features")
-    return Pipeline(stages=[to_levels, indexer, encoder, assembler])
+    return to_levels, indexer
+
+
+def featurizer(numeric, categorical, invalid: str = "skip") -> Featurizer:
+    return Featurizer(numeric, categorical, invalid)
 
 
 def indexing_stages(model: PipelineModel) -> PipelineModel:

@@ -50,9 +50,10 @@ class DeliveryStudy:
     """One run of the delivery-model flow over the tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, folder: str | None = None,
-                 parallelism: int | None = None):
+                 parallelism: int | None = None, write_base: bool = True):
         self.spark = spark
         self.root = root
+        self.write_base = write_base
         self.folder = folder or run_folder(spark, "delivery_model")
         # Concurrent model fits; each fit is itself a distributed job.
         self.parallelism = parallelism or max(1, min(8, spark.sparkContext.defaultParallelism))
@@ -67,10 +68,13 @@ class DeliveryStudy:
     # ----- data -------------------------------------------------------------
     @cached_property
     def base(self) -> DataFrame:
-        """The base table, written once and read back."""
+        """The base table, written once and read back.
+
+        With ``write_base`` off it stays a plan, from which Spark drops the tables that a
+        job does not use."""
         t = read_tables(self.spark, self.root, ("business", "tip", "checkin", "covid_flags", "review"))
         bt = build_base_table(t["business"], t["tip"], t["checkin"], t["covid_flags"], t["review"])
-        return write_table(bt, f"{self.folder}/base_table")
+        return write_table(bt, f"{self.folder}/base_table") if self.write_base else bt
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -23,19 +23,19 @@ KEY = "business_id"
 
 def keyed_train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Every base-table business with its hash bucket and its split."""
-    return DeliveryStudy(spark, root).rows.select(KEY, "bucket", "split")
+    return DeliveryStudy(spark, root, write_base=False).rows.select(KEY, "bucket", "split")
 
 
 def keyed_fold_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Every training business with its fold for 5- and 20-fold cross-validation."""
-    study = DeliveryStudy(spark, root)
+    study = DeliveryStudy(spark, root, write_base=False)
     return reduce(lambda a, b: a.unionByName(b), [
         study.folds(k).select(KEY, F.lit(k).alias("k"), F.col("fold")) for k in (5, 20)])
 
 
 def string_index_categoricals(spark: SparkSession, root: str) -> DataFrame:
     """The string index of the ten categorical columns, learned on training rows."""
-    return DeliveryStudy(spark, root).index_table()
+    return DeliveryStudy(spark, root, write_base=False).index_table()
 
 
 def encoded_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -51,19 +51,25 @@ def feature_slot_names(spark: SparkSession, root: str) -> DataFrame:
 def delivery_tree_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Depth-5 Gini tree fitted on training businesses, scored on test businesses."""
     study = DeliveryStudy(spark, root)
-    return study.scores(study.full_tree)
+    scores = study.scores(study.full_tree)
+    study.release()
+    return scores
 
 
 def delivery_logistic_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Unregularised logistic model fitted on training businesses, scored on test businesses."""
     study = DeliveryStudy(spark, root)
-    return study.scores(study.logistic)
+    scores = study.scores(study.logistic)
+    study.release()
+    return scores
 
 
 def tree_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importance and rank of every slot of the full delivery tree; written as a table."""
     study = DeliveryStudy(spark, root)
-    return write_table(study.ranking, f"{study.folder}/importance")
+    out = write_table(study.ranking, f"{study.folder}/importance")
+    study.release()
+    return out
 
 
 def _reduced_scores(spark: SparkSession, root: str, k: int) -> DataFrame:
@@ -100,6 +106,7 @@ def tree_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     0.1 to 0.9, so the 0.5 cut can be chosen rather than assumed."""
     study = DeliveryStudy(spark, root)
     scores = write_table(study.scores(study.full_tree), f"{study.folder}/tree_scores")
+    study.release()
     return threshold_sweep(scores, SWEEP_THRESHOLDS, "probability", "label")
 
 
@@ -124,6 +131,7 @@ def tuned_holdout_auc(spark: SparkSession, root: str) -> DataFrame:
     study = DeliveryStudy(spark, root)
     depth, bins, model = study.tuned(5)
     scores = write_table(study.scores(model), f"{study.folder}/tuned_scores")
+    study.release()
     prob, hard = _aucs(scores)
     return spark.createDataFrame(
         [(depth, bins, scores.count(), prob, hard)],
@@ -135,6 +143,7 @@ def score_all_businesses(spark: SparkSession, root: str) -> DataFrame:
     loaded back from storage; written as a table."""
     study = DeliveryStudy(spark, root)
     study.full_tree  # fits and saves the model
+    study.release()
     model = PipelineModel.load(study.model_path("tree_full"))
     scored = class1_probability(model.transform(study.rows))
     out = scored.select(KEY, "split", F.col("p1").alias("probability"),
