@@ -88,13 +88,13 @@ def hour_bounds(c: Column) -> tuple[Column, Column]:
     """Opening and closing hour of an ``H:M-H:M`` text, minutes ignored.
 
     The text is cut at '-'; each hour is the part before the first ':' read as an
-    integer after trimming.  A missing part or non-integer text gives null.
+    integer after trimming any white space.  A missing part or non-integer text gives null.
     """
     parts = F.split(c, "-")
 
     def hour(i: int) -> Column:
-        text = F.trim(F.split(F.get(parts, i), ":").getItem(0))
-        return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(T.IntegerType()))
+        text = F.regexp_replace(F.split(F.get(parts, i), ":").getItem(0), r"^\s+|\s+\z", "")
+        return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(T.IntegerType()))
 
     return hour(0), hour(1)
 
@@ -126,7 +126,7 @@ def elapsed_hours(c: Column) -> Column:
 
 
 # Strict opening hours: hours 0-23 and minutes 0-59, one or two ASCII digits, no spaces.
-WELL_FORMED_HOURS = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])-([01]?[0-9]|2[0-3]):([0-5]?[0-9])$"
+WELL_FORMED_HOURS = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])-([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
 
 
 def hours_well_formed(c: Column) -> Column:

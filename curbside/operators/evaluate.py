@@ -17,8 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.session import run_folder, write_table
+
 CONVENTIONS = ("standard", "legacy")
 
+#: Distinct scores that one task sums up, about, and cut points between tasks at most.
+SCORES_PER_RANGE = 200_000
+MAX_RANGES = 4096
+
 
 def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction",
               by=()) -> DataFrame:
@@ -110,9 +116,12 @@ def balanced_accuracy():
 
 def score_counts(df: DataFrame, score: str = "score", label: str = "label",
                  positive: float = 1.0, by=()) -> DataFrame:
-    """(*by, score, pos, neg): label counts per distinct score (a partial aggregate)."""
+    """(*by, score, pos, neg): label counts per distinct score (a partial aggregate).
+
+    A row whose score is null or NaN was not scored and is left out."""
     is_pos = F.col(label) == F.lit(positive)
-    return (df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    return (df.where(F.col(score).isNotNull() & ~F.isnan(F.col(score).cast(T.DoubleType()))
+                     & F.col(label).isNotNull())
             .groupBy(*by, F.col(score).cast(T.DoubleType()).alias("score"))
             .agg(F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg")))
 
@@ -128,13 +137,16 @@ def _cut_points(counts: DataFrame, ranges: int) -> list[float]:
 
 
 def roc_table(df: DataFrame, score: str = "score", label: str = "label", positive: float = 1.0,
-              ranges: int = 64, by=()) -> DataFrame:
+              ranges: int | None = None, by=()) -> DataFrame:
     """Per distinct score (and group): (*by, score, pos, neg, tp, fp, n_pos, n_neg).
 
-    ``tp``/``fp`` count rows of each class scoring at or above the score.
+    ``tp``/``fp`` count rows of each class scoring at or above the score.  Counts per
+    score are written once; unless given, the number of score ranges that are summed up
+    side by side follows from how many there are.
     """
     by = list(by)
-    counts = score_counts(df, score, label, positive, by)
+    counts = write_table(score_counts(df, score, label, positive, by), run_folder(df.sparkSession, "score_counts"))
+    ranges = ranges or max(1, min(MAX_RANGES, counts.count() // SCORES_PER_RANGE))
     # Bucketizer needs at least one inner cut point.
     splits = [float("-inf")] + (_cut_points(counts, ranges) or [0.0]) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="range",
@@ -167,7 +179,7 @@ def roc_table(df: DataFrame, score: str = "score", label: str = "label", positiv
 
 
 def roc_points(df: DataFrame, score: str = "score", label: str = "label", positive: float = 1.0,
-               ranges: int = 64) -> DataFrame:
+               ranges: int | None = None) -> DataFrame:
     """(threshold, fpr, tpr) at every distinct score, plus (+Infinity, 0, 0).
 
     Tied scores make one point; collinear points are kept.  ``positive=0``
@@ -190,7 +202,7 @@ def _area_terms(table: DataFrame):
 
 
 def probability_auc(df: DataFrame, score: str = "score", label: str = "label",
-                    ranges: int = 64, by=()) -> DataFrame:
+                    ranges: int | None = None, by=()) -> DataFrame:
     """One row (auc): chance a random class-1 row outscores a random class-0 row,
     ties counting one half; null when either class is absent.  One row per
     group when ``by`` names group columns."""
