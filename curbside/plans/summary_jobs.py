@@ -300,3 +300,52 @@ SELECT open_days_week, count(*) AS n_businesses, count(*) FILTER (WHERE label >
        (count(*) FILTER (WHERE label > 0))::DOUBLE / count(*) AS rate
 FROM bt GROUP BY open_days_week
 """
+
+
+def reviewer_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What each reviewer wrote, where, how they rated and when they were active.
+
+    Repeated rows count once, and of a review's versions the latest with a rating counts.
+    A reviewer without activity has counts of 0 and no dates.  All grouping is by partial
+    aggregates, so the busiest reviewer is no task of its own.
+    """
+    t = read_tables(spark, root, ("reviewer", "review", "tip"))
+    when = parse_time(F.col("date"))
+    rated = F.col("stars").isNotNull() & ~F.isnan("stars")
+    reviews = (t["review"].groupBy("user_id", "review_id")
+               .agg(F.max(F.when(rated, F.struct(when.alias("at"), "stars")))["stars"].alias("stars"))
+               .groupBy("user_id").agg(F.count("review_id").alias("reviews_written"),
+                                       F.avg(F.when(F.col("review_id").isNotNull(), F.col("stars"))).alias("mean_stars")))
+    tips = t["tip"].distinct().groupBy("user_id").agg(F.count("*").alias("tips_written"))
+    visits = (t["review"].select("user_id", "business_id", when.alias("at"))
+              .unionByName(t["tip"].select("user_id", "business_id", when.alias("at")))
+              .groupBy("user_id", "business_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+              .groupBy("user_id").agg(F.count("business_id").alias("businesses_reached"),
+                                      F.min("first").alias("first_activity"), F.max("last").alias("last_activity")))
+    joined = t["reviewer"].select("user_id")
+    for part in (reviews, tips, visits):
+        joined = joined.join(part, "user_id", "left")
+    return joined.select(
+        "user_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                     for c in ("reviews_written", "tips_written", "businesses_reached")),
+        "mean_stars", "first_activity", "last_activity")
+
+
+REVIEWER_ACTIVITY_SUMMARY_SQL = """
+WITH r AS (SELECT *, try_strptime(date, '%Y-%m-%d %H:%M:%S') AS ts FROM review),
+latest AS (
+  SELECT user_id, review_id, stars FROM r
+  WHERE review_id IS NOT NULL AND stars IS NOT NULL AND NOT isnan(stars)
+  QUALIFY row_number() OVER (PARTITION BY user_id, review_id ORDER BY ts DESC NULLS LAST, stars DESC) = 1),
+visits AS (
+  SELECT user_id, business_id, ts FROM r UNION ALL
+  SELECT user_id, business_id, try_strptime(date, '%Y-%m-%d %H:%M:%S') FROM tip)
+SELECT u.user_id,
+  (SELECT count(DISTINCT review_id) FROM r WHERE r.user_id = u.user_id) AS reviews_written,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM tip) t WHERE t.user_id = u.user_id) AS tips_written,
+  (SELECT count(DISTINCT business_id) FROM visits v WHERE v.user_id = u.user_id) AS businesses_reached,
+  (SELECT avg(stars) FROM latest l WHERE l.user_id = u.user_id) AS mean_stars,
+  (SELECT min(ts) FROM visits v WHERE v.user_id = u.user_id) AS first_activity,
+  (SELECT max(ts) FROM visits v WHERE v.user_id = u.user_id) AS last_activity
+FROM reviewer u
+"""

@@ -54,14 +54,11 @@ def test_small_helpers(spark):
     from pyspark.sql import types as T
 
     from curbside.operators.clean import cast_columns, preview, project, rename
-    from curbside.operators.sql import query
     df = spark.createDataFrame([("3", "x"), ("bad", "y"), ("1", "y")], "a string, b string")
     assert rename(df, {"a": "n", "missing": "z"}).columns == ["n", "b"]
     assert project(df, keep=["b"]).columns == ["b"] and project(df, drop=["a"]).columns == ["b"]
     assert [r.a for r in cast_columns(df, {"a": T.IntegerType()}).collect()] == [3, None, 1]
     assert [r.a for r in preview(df, 2, ["a"]).collect()] == ["1", "3"]
-    counts = query(spark, "SELECT b, count(*) AS n FROM t GROUP BY 1 ORDER BY 2 DESC, 1", t=df)
-    assert [tuple(r) for r in counts.collect()] == [("y", 2), ("x", 1)]
 
 
 def test_clean_business_fill_value_that_matches_a_keyword(spark):

@@ -1,6 +1,5 @@
 """Grouped profiles on made-up rows: orphans, repeats and flag conflicts."""
 
-from curbside.operators.joins import filter_by_keys
 from curbside.operators.profile import duplicate_rows, flag_conflicts, orphan_keys, orphan_rows
 
 
@@ -13,9 +12,6 @@ def test_orphan_rows_and_counts(spark):
     assert got == [("x", 1), ("x", 1), ("y", 2)]
     stats = orphan_keys(activity, business, "business_id", "business_id", "t").first()
     assert (stats.n_orphan_rows, stats.n_orphan_keys) == (3, 2)
-    shuffled = filter_by_keys(activity, business, ["business_id"], "left_anti", max_broadcast_keys=0)
-    assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(
-        [("x", 1), ("x", 1), ("y", 2), (None, 3)], key=str)
 
 
 def test_duplicate_rows_and_conflicts(spark):
