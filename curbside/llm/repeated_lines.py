@@ -104,7 +104,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines that repeat earlier ones, plus ``n_removed``.
+    """``docs`` without the lines that repeat earlier ones, plus ``n_removed``, which takes
+    the place of a column of that name.
 
     All documents are returned, those that lose every line with an empty text.  Null and
     empty texts stay as they are.
@@ -114,7 +115,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     joined = docs.join(found, docs[id_col].cast("long").eqNullSafe(F.col("_id"))
                        & (F.xxhash64(docs[text_col]) == F.col("_hash")), "left")
     return joined.select(
-        *(_without(docs[text_col], F.col("_removed")).alias(c) if c == text_col else docs[c] for c in docs.columns),
+        *(_without(docs[text_col], F.col("_removed")).alias(c) if c == text_col else docs[c]
+          for c in docs.columns if c != "n_removed"),
         F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
 
 

@@ -155,6 +155,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", source_
              .select("shard", "source_key", "blocks",
                      F.explode(F.when(F.col("slots") > 0, F.sequence(F.col("before"), F.col("before") + F.col("slots") - 1))).alias("slot"))
              .where(F.col("slot") < F.col("blocks") * int(MOST))
+             .repartition("source_key", "slot")  # the few rows above stand for all slots
              .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
              .withColumn("block", place(F.col("slot") % F.col("blocks"), F.col("blocks"),
                                         F.xxhash64(F.lit(seed), "source_key", "pass"))))
@@ -180,7 +181,7 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     _, pieces = mix_sources(docs, seed)
     taken = pieces.groupBy("row", "pass").agg(F.collect_list(F.struct("first_word", "n_words")).alias("pieces"))
     text = take_words(F.col("_text"), F.col("pieces"))
-    changed = {"doc_id": F.col("_doc_id"), "text": F.col("taken"), "n_chars": F.length("taken").cast("long")}
+    changed = {"doc_id": F.col("row.doc_id"), "text": F.col("taken"), "n_chars": F.length("taken").cast("long")}
     return join_texts(docs, taken).withColumn("taken", text).select(
         *(changed.get(c, F.col(f"_{c}")).alias(c) for c in docs.columns))
 

@@ -31,13 +31,14 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def join_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``pieces`` (with ``row``) beside the columns of their document, each as ``_<name>``.
+    """``pieces`` (with ``row``) beside the columns of their document, each as ``_<name>``
+    except the id, which ``row`` has.
 
     Texts are shuffled once, and repeated documents are held once.
     """
     columns = [docs[c].alias(f"_{c}") for c in docs.columns if c != id_col]
-    held = (docs.select(docs[id_col].alias("_doc_id"), F.xxhash64(docs[text_col]).alias("_text_hash"), *columns)
-            .groupBy("_doc_id", "_text_hash")
+    held = (docs.select(docs[id_col].alias("__id"), F.xxhash64(docs[text_col]).alias("__hash"), *columns)
+            .groupBy("__id", "__hash")
             .agg(*(F.first(f"_{c}").alias(f"_{c}") for c in docs.columns if c != id_col)))
-    return pieces.join(held, F.col("row.doc_id").eqNullSafe(F.col("_doc_id"))
-                       & (F.col("row.text_hash") == F.col("_text_hash"))).drop("_text_hash")
+    return pieces.join(held, F.col("row.doc_id").eqNullSafe(F.col("__id"))
+                       & (F.col("row.text_hash") == F.col("__hash"))).drop("__id", "__hash")
