@@ -152,10 +152,11 @@ def mix_sources(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", source_
     slots = (draws(mix, seed)
              .withColumn("before", F.coalesce(F.sum("slots").over(by_source), F.lit(0)))
              .join(F.broadcast(mix), "source_key")
+             # These few rows stand for all slots, so they are spread over all cores first.
+             .repartition(spark.sparkContext.defaultParallelism, "shard", "source_key")
              .select("shard", "source_key", "blocks",
                      F.explode(F.when(F.col("slots") > 0, F.sequence(F.col("before"), F.col("before") + F.col("slots") - 1))).alias("slot"))
              .where(F.col("slot") < F.col("blocks") * int(MOST))
-             .repartition("source_key", "slot")  # the few rows above stand for all slots
              .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
              .withColumn("block", place(F.col("slot") % F.col("blocks"), F.col("blocks"),
                                         F.xxhash64(F.lit(seed), "source_key", "pass"))))

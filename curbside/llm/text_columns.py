@@ -15,9 +15,14 @@ def take_words(text: Column, pieces: Column) -> Column:
     """The words of ``pieces``, an array of (first_word, n_words), with the white space
     that follows each in the text."""
     words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    return F.array_join(F.flatten(F.transform(
-        F.array_sort(pieces),
-        lambda piece: F.slice(words, (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int")))), "")
+
+    def join(words: Column) -> Column:
+        return F.array_join(F.flatten(F.transform(
+            F.array_sort(pieces),
+            lambda piece: F.slice(words, (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int")))), "")
+
+    # As the argument of a function the words are split once, not once for each piece.
+    return F.transform(F.array(words), join)[0]
 
 
 def with_row(docs: DataFrame) -> DataFrame:
