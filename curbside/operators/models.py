@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,17 +60,19 @@ def importances(tree_model, names: DataFrame) -> DataFrame:
     """(idx, name, importance, rank): tree importance of every slot, rank 1 the
     most important, ties to the smaller slot.
 
-    ``names`` is (slot, name).  The importance vector is model-sized, one value
-    per slot.
+    ``names`` is (slot, name), one row per slot.  Only slots that the tree splits
+    on have an importance, at most one per inner node; those are ranked here.  The
+    others follow in slot order, so their rank comes from the slot itself.
     """
-    values = tree_model.featureImportances.toArray().tolist()
-    spark = names.sparkSession
-    imp = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)],
-                                "idx int, importance double")
-    w = Window.orderBy(F.col("importance").desc(), F.col("idx").asc())
-    joined = imp.join(names.select(F.col("slot").alias("idx"), "name"), "idx", "left")
-    return joined.select("idx", "name", "importance",
-                         F.row_number().over(w).cast(T.IntegerType()).alias("rank"))
+    vector = tree_model.featureImportances
+    used = sorted(((int(i), float(v)) for i, v in zip(vector.indices, vector.values) if v > 0),
+                  key=lambda slot: (-slot[1], slot[0]))
+    ranked = names.sparkSession.createDataFrame(
+        [(i, v, rank) for rank, (i, v) in enumerate(used, 1)], "slot int, importance double, rank int")
+    used_before = F.size(F.filter(F.lit([i for i, _ in used]).cast("array<int>"), lambda i: i < F.col("slot")))
+    return names.join(F.broadcast(ranked), "slot", "left").select(
+        F.col("slot").alias("idx"), "name", F.coalesce("importance", F.lit(0.0)).alias("importance"),
+        F.coalesce("rank", F.col("slot") + 1 + len(used) - used_before).cast(T.IntegerType()).alias("rank"))
 
 
 def top_slots(ranking: DataFrame, k: int) -> list[int]:

@@ -12,7 +12,7 @@ the driver.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,6 +43,7 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("city", "categories", "hours_monday", "hours_saturday", "hours_friday",
                         "hours_sunday", "hours_thursday", "hours_tuesday", "hours_wednesday", "state")
 GRID = [(depth, bins) for depth in (2, 4, 6) for bins in (20, 60)]
+FOLDS_AT_ONCE = 5
 AUC_TOLERANCE = 0.01
 
 
@@ -188,43 +189,34 @@ class DeliveryStudy:
         point's tree is then fitted on those encoded rows and scores the
         held-out fold.  Fits run concurrently (each is a distributed job), and
         all held-out scores are evaluated together in one grouped AUC job.
+
+        ``FOLDS_AT_ONCE`` folds have their encoded rows cached at a time, whatever ``k``.
         """
         folded = self.folds(k).cache()
 
-        def encode_fold(f: int):
+        def score_fold(f: int) -> str:
             fit_rows = folded.where(F.col("fold") != f)
-            held = folded.where(F.col("fold") == f)
-            enc = self.featurizer().fit(fit_rows)
-            fit_enc = enc.transform(fit_rows).select("target", "features").cache()
-            return fit_enc, enc.transform(held).select("target", "features")
-
-        def fit_point(task) -> DataFrame:
-            f, depth, bins = task
-            fit_enc, held_enc = encoded[f]
-            model = tree(depth, bins).fit(fit_enc)
-            return class1_probability(model.transform(held_enc)).select(
-                F.lit(f).alias("fold"), F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"),
-                F.col("target").alias("label"), F.col("p1").alias("score"))
-
-        def write_fold(f: int) -> str:
+            encoder = self.featurizer().fit(fit_rows)
+            encoded = encoder.transform(fit_rows).select("target", "features").cache()
+            held = encoder.transform(folded.where(F.col("fold") == f)).select("target", "features")
+
+            def fit_point(point: tuple[int, int]) -> DataFrame:
+                depth, bins = point
+                model = tree(depth, bins).fit(encoded)
+                return class1_probability(model.transform(held)).select(
+                    F.lit(f).alias("fold"), F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"),
+                    F.col("target").alias("label"), F.col("p1").alias("score"))
+
             # Held-out scores are written once per fold: the grouped AUC job
             # then reads small files instead of re-planning every fitted model.
-            scored = parts[f][0]
-            for part in parts[f][1:]:
-                scored = scored.unionByName(part)
             path = f"{self.folder}/cv{k}/fold_{f}"
-            scored.write.parquet(path)
+            reduce(DataFrame.unionByName, fits.map(fit_point, grid)).write.parquet(path)
+            encoded.unpersist()
             return path
 
-        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            encoded = dict(zip(range(k), pool.map(encode_fold, range(k))))
-            tasks = [(f, d, b) for f in range(k) for d, b in grid]
-            parts = {f: [] for f in range(k)}
-            for (f, _, _), part in zip(tasks, pool.map(fit_point, tasks)):
-                parts[f].append(part)
-            paths = list(pool.map(write_fold, range(k)))
-        for fit_enc, _ in encoded.values():
-            fit_enc.unpersist()
+        with (ThreadPoolExecutor(max_workers=self.parallelism) as fits,
+              ThreadPoolExecutor(max_workers=FOLDS_AT_ONCE) as folds):
+            paths = list(folds.map(score_fold, range(k)))
         folded.unpersist()
         scored = self.spark.read.parquet(*paths)
         per_fold = probability_auc(scored, "score", "label", by=("fold", "max_depth", "max_bins"))
