@@ -21,7 +21,7 @@ from curbside.operators.clean import rename_all, sparse_columns
 from curbside.operators.profile import (
     distinct_keys, duplicate_rows, flag_conflicts, malformed_hours, missing_report,
     missing_row_ratio, most_frequent, null_profile, orphan_key_counts, orphan_rows, orphan_stats,
-    sentinel_profile,
+    outlier_profile, sentinel_profile,
 )
 from curbside.plans.base_table import base_table_unfilled
 from curbside.session import run_folder, write_table
@@ -178,6 +178,12 @@ HOURS_FORMAT_AUDIT_SQL = " UNION ALL ".join(
     for c in HOURS_COLUMNS)
 
 
+def numeric_outlier_report(spark: SparkSession, root: str) -> DataFrame:
+    """Extreme values per numeric column, to decide which columns need treatment before
+    they are summed into business features."""
+    return _union([outlier_profile(read_table(spark, root, t), t) for t in ("business", "review", "reviewer", "tip")])
+
+
 def covid_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Businesses with several service-flag rows: exact repeats or conflicts."""
     return flag_conflicts(read_table(spark, root, "covid_flags"))
