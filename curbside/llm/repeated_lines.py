@@ -1,12 +1,17 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or but for one word.
 
 Every line gives the hash of its words as a key; a short line also gives one key for each
-way to leave out a word.  Two lines with a key in common are the same but for one word
-that was added, left out, changed or moved.  So no pairs are compared: of all lines with
-a key, the earliest stays and the others go.
+way to leave out a word, with the place of that word.  Lines that share a key have the same
+words left, and the places tell how far apart they are:
 
-Keys are 96 bits wide, sums over every word and its place, and those of a line with one
-word left out and of a whole line with the same words are equal by design.
+- both whole: the lines are equal;
+- one whole: the other has one word more;
+- both without the word at the same place: that word was changed;
+- without words at different places: two edits, so the key alone links them not.
+
+So the edit distance is verified without comparing pairs of lines: per key and place, a line
+goes if an earlier one is within one edit, and the earliest stays.  Keys are 95 bits wide,
+sums over every word and its place.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from curbside.llm.words import Words, mix, slices
+from curbside.session import run_folder, write_table
 from curbside.sources.tables import read_table
 
 #: Shorter lines (headings, list marks, replies) repeat by chance and always stay.
@@ -33,12 +39,16 @@ _PLACE = np.random.default_rng(11).integers(1, 1 << 63, 1 << 12, dtype=np.uint64
 
 
 def _placed(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """A word's share in the key of its line, by its place."""
-    return mix(hashes * _PLACE[place & 0xFFF] + place.astype(np.uint64))
+    """A word's share in the two sums that make the key of its line, by its place."""
+    share = mix(hashes * _PLACE[place & 0xFFF] + place.astype(np.uint64))
+    return np.stack([share, mix(share)])
+
 
+def line_keys(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, line number, key, left out) of all lines of a slice, and of their variants.
 
-def line_keys(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, line number, key) of all lines of a slice, and of their variants."""
+    A key is a column of two sums.
+    ``left out`` is the place of the missing word, from 1 on, and 0 in a whole line."""
     words = Words(encoded)
     breaks = np.flatnonzero(words.data == 10)
     of = words.text_of()
@@ -47,32 +57,35 @@ def line_keys(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     lengths = np.diff(np.append(new, len(of)))
     number = line[new] - np.searchsorted(breaks, words.bounds)[of[new]]
     place = np.arange(len(of)) - np.repeat(new, lengths)
-    ahead, behind = np.zeros((2, len(of) + 1), np.uint64)
-    np.cumsum(_placed(words.hashes, place), out=ahead[1:])
-    np.cumsum(_placed(words.hashes, place - 1), out=behind[1:])
-    whole = ahead[new + lengths] - ahead[new] + lengths.astype(np.uint64)
+    ahead, behind = np.zeros((2, 2, len(of) + 1), np.uint64)
+    np.cumsum(_placed(words.hashes, place), axis=1, out=ahead[:, 1:])
+    np.cumsum(_placed(words.hashes, place - 1), axis=1, out=behind[:, 1:])
+    whole = ahead[:, new + lengths] - ahead[:, new] + lengths.astype(np.uint64)
     long = lengths >= LEAST_WORDS
-    texts, lines, keys = [of[new][long]], [number[long]], [whole[long]]
+    texts, lines, keys = [of[new][long]], [number[long]], [whole[:, long]]
     fuzzy = (lengths >= FUZZY_WORDS[0]) & (lengths <= FUZZY_WORDS[1])
     left_out = np.flatnonzero(np.repeat(fuzzy, lengths))
     at = np.repeat(np.arange(len(new)), lengths)[left_out]
     begin, end = new[at], new[at] + lengths[at]
-    keys.append(ahead[left_out] - ahead[begin] + behind[end] - behind[left_out + 1] + (lengths[at] - 1).astype(np.uint64))
+    keys.append(ahead[:, left_out] - ahead[:, begin] + behind[:, end] - behind[:, left_out + 1]
+                + (lengths[at] - 1).astype(np.uint64))
     texts.append(of[begin])
     lines.append(number[at])
-    return np.concatenate(texts), np.concatenate(lines), np.concatenate(keys)
+    gaps = np.concatenate([np.zeros(long.sum(), np.int64), left_out - begin + 1])
+    return np.concatenate(texts), np.concatenate(lines), np.concatenate(keys, axis=1), gaps
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, encoded in slices(batch.column(2).to_pylist()):
-            text, line, key = line_keys(encoded)
+            text, line, key, gap = line_keys(encoded)
             rows = pa.array(text + first)
-            key = mix(key)
+            key, check = mix(key)
             yield pa.RecordBatch.from_arrays([
-                pa.array(key.view(np.int64)), pa.array((mix(key + np.uint64(1)) >> np.uint64(33)).astype(np.int32)),
+                pa.array(key.view(np.int64)), pa.array((check >> np.uint64(33)).astype(np.int32)),
                 batch.column(0).take(rows), batch.column(1).take(rows), pa.array(line.astype(np.int32)),
-            ], names=["key", "check", "doc_id", "text_hash", "line"])
+                pa.array(gap.astype(np.int32)),
+            ], names=["key", "check", "doc_id", "text_hash", "line", "left_out"])
 
 
 @F.pandas_udf(StringType())
@@ -89,17 +102,26 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines to remove: (doc_id, text_hash, removed), ``removed`` an array of line numbers.
 
-    Lines are ordered by document id, then by number.  A line goes if an earlier one shares
-    a key with it, judged on the input: the earlier one may itself go.  Rows that repeat a
-    document in id and text are treated as one.
+    Lines are ordered by document id, then by number.  A line goes if an earlier one is equal
+    or one word edit away, judged on the input: the earlier one may itself go.  Rows that
+    repeat a document in id and text are treated as one.
     """
+    spark = docs.sparkSession
     keys = (docs.select(docs[id_col].cast("long").alias("doc_id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                         docs[text_col])
-            .mapInArrow(_keys, "key long, check int, doc_id long, text_hash long, line int"))
+            .mapInArrow(_keys, "key long, check int, doc_id long, text_hash long, line int, left_out int"))
+    # Most keys occur once: counting them first keeps those rows out of all later steps.
+    shared = keys.groupBy("key", "check").count().where("count > 1").select("key", "check")
+    met = write_table(keys.join(shared, ["key", "check"], "left_semi"), run_folder(spark, "shared-line-keys"))
     place = F.struct("doc_id", "text_hash", "line")
-    shared = (keys.groupBy("key", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last").select("key", "check", "first"))
-    return (keys.join(shared, ["key", "check"]).where(place > F.col("first"))
+    by_gap = met.groupBy("key", "check", "left_out").agg(F.min(place).alias("first"))
+    by_key = by_gap.groupBy("key", "check").agg(
+        F.min("first").alias("first_of_all"), F.min(F.when(F.col("left_out") == 0, F.col("first"))).alias("first_whole"))
+    earliest = by_gap.join(by_key, ["key", "check"]).select(
+        "key", "check", "left_out",
+        F.when(F.col("left_out") == 0, F.col("first_of_all"))
+        .otherwise(F.least("first", "first_whole")).alias("earliest"))
+    return (met.join(earliest, ["key", "check", "left_out"]).where(place > F.col("earliest"))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("removed")))
 
 

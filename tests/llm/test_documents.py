@@ -137,17 +137,47 @@ def test_repeated_passages_match_brute_force(docs):
         assert r.kept.encode() == b" ".join(x for k, x in enumerate(w) if k not in gone)
 
 
-def test_repeated_lines_match_brute_force(docs):
-    seen, gone = set(), collections.Counter()
-    for i, text, *_ in odd_rows()[:-3]:
+def one_edit_apart(a, b):
+    """Whether two lines are equal or one changed, added or missing word apart."""
+    short, long = sorted((a, b), key=len)
+    if a == b or not 8 <= len(long) <= 24 or len(long) - len(short) > 1:
+        return a == b
+    if len(long) > len(short):
+        return any(long[:k] + long[k + 1:] == short for k in range(len(long)))
+    return sum(x != y for x, y in zip(a, b)) == 1
+
+
+def lines_gone(rows):
+    """Per document, the number of lines within one edit of an earlier line."""
+    seen, gone = set(), {}
+    for i, text in rows:
+        gone[i] = 0
         for line in (text or "").split("\n"):
             w = tuple(split(line))
             if len(w) >= 4:
-                keys = {w} | ({w[:k] + w[k + 1:] for k in range(len(w))} if 8 <= len(w) <= 24 else set())
-                gone[i] += bool(keys & seen)
-                seen |= keys
+                gone[i] += any(one_edit_apart(w, other) for other in seen)
+                seen.add(w)
+    return gone
+
+
+def test_repeated_lines_match_brute_force(docs):
     got = repeated_lines.without_repeated_lines(docs).where("doc_id IS NOT NULL").collect()
-    assert {r.doc_id: r.n_removed for r in got} == {i: gone[i] for i, *_ in odd_rows()[:-1]}
+    expected = lines_gone([row[:2] for row in odd_rows()[:-3]])
+    assert {r.doc_id: r.n_removed for r in got} == expected
+
+
+def test_lines_two_edits_apart_stay_though_they_share_a_variant(spark):
+    rng = random.Random(8)
+    line = "a a b c d e f g h i".split()
+    rows = [(0, " ".join(line)), (1, " ".join(line[1:5] + line[:1] + line[5:])), (2, "a b a c d e f g h i")]
+    for i in range(3, 150):
+        changed = list(line)
+        for _ in range(rng.randrange(4)):
+            k = rng.randrange(len(changed))
+            changed[k:k + 1] = rng.choice([[], ["x"], ["y"], [changed[k], "a"], [changed[k], changed[k]]])
+        rows.append((i, " ".join(changed)))
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == lines_gone(rows)
 
 
 def test_mix_comes_near_its_targets_and_repeats_itself(docs, spark):
