@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from curbside.operators.evaluate import hard_label_auc, probability_auc, threshold_sweep
 from curbside.operators.models import class1_probability
 from curbside.plans.delivery_model import DeliveryStudy, compare, select_model
+from curbside.plans.summary_jobs import BASE_TABLE_BUILD_SQL
 from curbside.session import write_table
 
 KEY = "business_id"
+#: Activity counts that a few very busy businesses dominate.
+CAPPED = ("review_count", "compliment_count", "tips_count", "checkin_count", "number_of_cool_votes",
+          "number_of_funny_votes", "number_of_useful_votes", "number_user_id", "number_reviews")
 
 
 def keyed_train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +37,26 @@ def keyed_fold_assignment(spark: SparkSession, root: str) -> DataFrame:
         study.folds(k).select(KEY, F.lit(k).alias("k"), F.col("fold")) for k in (5, 20)])
 
 
+def outlier_treatment(spark: SparkSession, root: str) -> DataFrame:
+    """Activity counts capped at the training businesses' 99th percentile, so that a few very
+    busy businesses don't dominate a model.
+
+    Writes the whole base table with the capped columns in place and returns those columns
+    with the number of values changed per business.  Test businesses never influence a cap,
+    and a second treatment changes nothing.
+    """
+    study = DeliveryStudy(spark, root)
+    # One row, whatever the size of the table.
+    caps = study.train.agg(*(F.expr(f"percentile_disc(0.99) WITHIN GROUP (ORDER BY {c})").cast("long").alias(c)
+                             for c in CAPPED)).first()
+    over = {c: F.col(c) > caps[c] if caps[c] is not None else F.lit(False) for c in CAPPED}
+    columns = [F.when(over[c], F.lit(caps[c])).otherwise(F.col(c)).cast("long").alias(c) if c in over else c
+               for c in study.base.columns]
+    changed = reduce(lambda a, b: a + b, (F.when(test, 1).otherwise(0) for test in over.values()))
+    treated = write_table(study.base.select(*columns, changed.alias("n_capped")), f"{study.folder}/capped_base_table")
+    return treated.select(KEY, *CAPPED, "n_capped")
+
+
 def string_index_categoricals(spark: SparkSession, root: str) -> DataFrame:
     """The string index of the ten categorical columns, learned on training rows."""
     return DeliveryStudy(spark, root, write_base=False).index_table()
@@ -170,7 +194,6 @@ def _bucket_sql(salt: str, modulus: int) -> str:
 
 def _model_sql():
     from curbside.plans.delivery_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-    from curbside.plans.summary_jobs import BASE_TABLE_BUILD_SQL
 
     split = f"""WITH bt AS ({BASE_TABLE_BUILD_SQL})
 SELECT business_id, {_bucket_sql('42:', 100)}::INTEGER AS bucket,
@@ -220,3 +243,12 @@ WHERE idx < m - 1 AND business_id IN (SELECT business_id FROM scorable)"""
 
 (KEYED_TRAIN_TEST_SPLIT_SQL, KEYED_FOLD_ASSIGNMENT_SQL, STRING_INDEX_CATEGORICALS_SQL,
  FEATURE_SLOT_NAMES_SQL, ENCODED_FEATURE_VECTORS_SQL) = _model_sql()
+
+OUTLIER_TREATMENT_SQL = f"""
+WITH bt AS ({BASE_TABLE_BUILD_SQL}), sp AS ({KEYED_TRAIN_TEST_SPLIT_SQL}),
+cap AS (SELECT {", ".join(f"quantile_disc({c}, 0.99) AS {c}" for c in CAPPED)}
+        FROM bt JOIN sp USING (business_id) WHERE split = 'train')
+SELECT business_id, {", ".join(f"least(bt.{c}, cap.{c}) AS {c}" for c in CAPPED)},
+       {" + ".join(f"coalesce(bt.{c} > cap.{c}, false)::INT" for c in CAPPED)} AS n_capped
+FROM bt, cap
+"""
