@@ -111,8 +111,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         docs[text_col])
             .mapInArrow(_keys, "key long, check int, doc_id long, text_hash long, line int, left_out int"))
     # Most keys occur once: counting them first keeps those rows out of all later steps.
-    shared = keys.groupBy("key", "check").count().where("count > 1").select("key", "check")
-    met = write_table(keys.join(shared, ["key", "check"], "left_semi"), run_folder(spark, "shared-line-keys"))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    met = write_table(keys.join(shared, "key", "left_semi"), run_folder(spark, "shared-line-keys"))
     place = F.struct("doc_id", "text_hash", "line")
     by_gap = met.groupBy("key", "check", "left_out").agg(F.min(place).alias("first"))
     by_key = by_gap.groupBy("key", "check").agg(
