@@ -1,7 +1,7 @@
 """Documents whose word shingles overlap, found with parity sketches.
 
-A document is the set of its distinct four-word shingles.  Two sets that overlap enough
-differ in few elements, at most D for their size.
+A document is the set of its distinct shingles of a given number of words.  Two sets that
+overlap enough differ in few elements, at most D for their size.
 
 1. Hashes of a set are cut into more than D ranges, and each range is reduced to the XOR of
    its hashes.  Two sets within D differences agree on at least one range, so equal ranges
@@ -18,6 +18,8 @@ document once linked to a group is not compared with its members again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,9 +33,8 @@ from curbside.llm.words import Words, mix, slices, windows
 from curbside.session import run_folder, write_table
 from curbside.sources.tables import read_table
 
-SHINGLE = 4
-#: Two documents link when 100 * intersection >= PERCENT * union.
-PERCENT = 85
+#: Words of a shingle and least overlap in percent, unless others are given.
+SHINGLE, PERCENT = 4, 85
 #: Shingles that one comparison task holds of either of its two blocks, about.
 BLOCK_SHINGLES = 1_000_000
 #: Copies of so many frequent sets are skipped where they are read.
@@ -43,14 +44,14 @@ FILTER_BITS = 1 << 23
 _SHORT, _SKETCH_BITS, _LONG_SKETCH_BITS = 1000, 512, 4096
 
 
-def shingle_sets(encoded: list[bytes]) -> list[np.ndarray]:
+def shingle_sets(encoded: list[bytes], shingle: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
     words = Words(encoded, lower=True)
-    runs = windows(words.hashes, SHINGLE)
+    runs = windows(words.hashes, shingle)
     out = []
     for begin, end in zip(words.first[:-1], words.first[1:]):
-        if end - begin >= SHINGLE:
-            out.append(np.unique(runs[begin:end - SHINGLE + 1]))
+        if end - begin >= shingle:
+            out.append(np.unique(runs[begin:end - shingle + 1]))
         elif end > begin:
             out.append(mix(windows(words.hashes[begin:end], int(end - begin)) + np.uint64(end - begin)))
         else:
@@ -58,24 +59,30 @@ def shingle_sets(encoded: list[bytes]) -> list[np.ndarray]:
     return out
 
 
-def most_differences(a, b):
-    """Elements in which two sets of these sizes may differ and still link."""
-    return (100 - PERCENT) * (a + b) // (100 + PERCENT)
+@dataclass(frozen=True)
+class Overlap:
+    """Two sets link when 100 * intersection >= percent * union."""
 
+    percent: int
 
-def _bands(percent: int = PERCENT) -> list[tuple[int, int, int, int]]:
-    """(least size, greatest size of the smaller set, of the larger set, differences)."""
-    out, low = [], 1
-    while low < 1 << 40:
-        high = max(low, int(low * 1.3))
-        larger = 100 * high // percent
-        out.append((low, high, larger, most_differences(high, larger)))
-        low = high + 1
-    return out
+    def most_differences(self, a, b):
+        """Elements in which two sets of these sizes may differ and still link."""
+        return (100 - self.percent) * (a + b) // (100 + self.percent)
 
+    @cached_property
+    def bands(self) -> list[tuple[int, int, int]]:
+        """(least size, greatest size of the larger set, differences), by size of the smaller set."""
+        out, low = [], 1
+        while low < 1 << 40:
+            high = max(low, int(low * 1.3))
+            larger = 100 * high // self.percent
+            out.append((low, larger, self.most_differences(high, larger)))
+            low = high + 1
+        return out
 
-BANDS = _bands()
-_FROM = np.array([band[0] for band in BANDS])
+    @cached_property
+    def band_starts(self) -> np.ndarray:
+        return np.array([band[0] for band in self.bands])
 
 
 def set_id(hashes: np.ndarray) -> int:
@@ -88,17 +95,17 @@ def sketch(hashes: np.ndarray) -> bytes:
     return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
-def range_keys(hashes: np.ndarray) -> np.ndarray:
+def range_keys(hashes: np.ndarray, overlap: Overlap) -> np.ndarray:
     """The join keys of a set, in each size band that it may find a partner in.
 
     A band has more ranges than needed.  A set leaves out those with the fewest elements,
     which would agree by chance, but keeps more than the allowed differences.
     """
     size, out = len(hashes), []
-    own = int(np.searchsorted(_FROM, size, "right")) - 1
+    own = int(np.searchsorted(overlap.band_starts, size, "right")) - 1
     running = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(hashes)])
     for band in range(own, -1, -1):
-        _, _, larger, differences = BANDS[band]
+        _, larger, differences = overlap.bands[band]
         if size > larger or not differences:
             break
         ranges = differences + 2 + differences // 6
@@ -112,27 +119,29 @@ def range_keys(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0)
-        for first, encoded in slices(batch.column(1).to_pylist()):
-            sets = shingle_sets(encoded)
-            yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "sketch"])
+def _describe(shingle: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            for first, encoded in slices(batch.column(1).to_pylist()):
+                sets = shingle_sets(encoded, shingle)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([set_id(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary())],
+                    names=["doc_id", "n_shingles", "set_id", "sketch"])
+    return run
 
 
-def _emit_keys(frequent) -> Callable:
+def _emit_keys(frequent, shingle: int, overlap: Overlap) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for first, encoded in slices(batch.column(1).to_pylist()):
                 found, of = [], []
-                for i, hashes in enumerate(shingle_sets(encoded), first):
+                for i, hashes in enumerate(shingle_sets(encoded, shingle), first):
                     number = set_id(hashes)
                     if len(hashes) and frequent.value.get(number, ids[i]) == ids[i]:
-                        found.append(range_keys(hashes))
+                        found.append(range_keys(hashes, overlap))
                         of.append(np.full(len(found[-1]), number, np.int64))
                 if found:
                     yield pa.RecordBatch.from_arrays(
@@ -180,7 +189,8 @@ def forest(n: int, linked_to: Callable[[int, np.ndarray], np.ndarray]) -> list[t
 class Sketches:
     """Sketches and sizes of a group, to tell which may link."""
 
-    def __init__(self, sizes: np.ndarray, sketches: list[bytes]):
+    def __init__(self, sizes: np.ndarray, sketches: list[bytes], overlap: Overlap):
+        self.overlap = overlap
         self.sizes = sizes
         self.long = sizes > _SHORT
         self.short_bits = np.frombuffer(b"".join(_folded(s) for s in sketches), np.uint64).reshape(len(sizes), -1)
@@ -188,9 +198,9 @@ class Sketches:
 
     def near(self, i: int, others: np.ndarray) -> np.ndarray:
         a, b = self.sizes[i], self.sizes[others]
-        most = most_differences(a, b)
+        most = self.overlap.most_differences(a, b)
         apart = np.bitwise_count(self.short_bits[others] ^ self.short_bits[i]).sum(axis=1, dtype=np.int64)
-        near = (apart <= most) & (100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b))
+        near = (apart <= most) & (100 * np.minimum(a, b) >= self.overlap.percent * np.maximum(a, b))
         if self.long[i]:
             for k in np.flatnonzero(near & self.long[others]):
                 near[k] = np.bitwise_count(self.long_bits[others[k]] ^ self.long_bits[i]).sum() <= most[k]
@@ -204,58 +214,67 @@ def _folded(sketch: bytes) -> bytes:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, _SKETCH_BITS // 8)).tobytes()
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(overlap: Overlap) -> Callable:
     """Links by sketch within each key; rows come sorted by key."""
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        keys, sets = rows["key"].to_numpy(), rows["set_id"].to_numpy()
-        sizes, sketches = rows["n_shingles"].to_numpy(), rows["sketch"]
-        edges = np.append(np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])), len(keys))
-        found: set[tuple[int, int]] = set()
-        for begin, end in zip(edges[:-1], edges[1:]):
-            pair = (int(sets[begin]), int(sets[begin + 1])) if end - begin == 2 else None
-            if pair in found or end - begin < 2:
-                continue
-            group = Sketches(sizes[begin:end], sketches.slice(begin, end - begin).to_pylist())
-            found.update((int(sets[begin + i]), int(sets[begin + k])) for i, k in forest(end - begin, group.near))
-        return pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()),
-                                           pa.array([b for _, b in found], pa.int64())], names=["a", "b"])
-
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(0).to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
-        if cut or held and held[-1].column(0)[-1].as_py() != keys[0]:
-            yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield links(pa.Table.from_batches(held))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: pa.Table) -> pa.RecordBatch:
+            keys, sets = rows["key"].to_numpy(), rows["set_id"].to_numpy()
+            sizes, sketches = rows["n_shingles"].to_numpy(), rows["sketch"]
+            edges = np.append(np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])), len(keys))
+            found: set[tuple[int, int]] = set()
+            for begin, end in zip(edges[:-1], edges[1:]):
+                pair = (int(sets[begin]), int(sets[begin + 1])) if end - begin == 2 else None
+                if pair in found or end - begin < 2:
+                    continue
+                group = Sketches(sizes[begin:end], sketches.slice(begin, end - begin).to_pylist(), overlap)
+                found.update((int(sets[begin + i]), int(sets[begin + k])) for i, k in forest(end - begin, group.near))
+            return pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()),
+                                               pa.array([b for _, b in found], pa.int64())], names=["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+            if cut or held and held[-1].column(0)[-1].as_py() != keys[0]:
+                yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield links(pa.Table.from_batches(held))
+
+    return run
 
 
-def _compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def _compare(overlap: Overlap) -> Callable:
     """Links between the sets of a cluster, or of two blocks of a large one."""
-    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-    sizes = np.array([len(s) for s in sets])
-    group = Sketches(sizes, [sketch(s) for s in sets])
-
-    def linked(i: int, others: np.ndarray) -> np.ndarray:
-        near = group.near(i, others)
-        at = np.flatnonzero(near)
-        if len(at):
-            lengths = sizes[others[at]]
-            everything = np.concatenate([sets[k] for k in others[at]])
-            place = np.minimum(np.searchsorted(sets[i], everything), sizes[i] - 1)
-            common = np.add.reduceat(sets[i][place] == everything, np.cumsum(lengths) - lengths, dtype=np.int64)
-            near[at] = 100 * common >= PERCENT * (lengths + sizes[i] - common)
-        return near
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        group = Sketches(sizes, [sketch(s) for s in sets], overlap)
+
+        def linked(i: int, others: np.ndarray) -> np.ndarray:
+            near = group.near(i, others)
+            at = np.flatnonzero(near)
+            if len(at):
+                lengths = sizes[others[at]]
+                everything = np.concatenate([sets[k] for k in others[at]])
+                place = np.minimum(np.searchsorted(sets[i], everything), sizes[i] - 1)
+                common = np.add.reduceat(sets[i][place] == everything, np.cumsum(lengths) - lengths, dtype=np.int64)
+                near[at] = 100 * common >= overlap.percent * (lengths + sizes[i] - common)
+            return near
+
+        ids = rows["set_id"].to_numpy()
+        return pd.DataFrame([(ids[i], ids[k]) for i, k in forest(len(ids), linked)], columns=["a", "b"], dtype="int64")
+
+    return run
 
-    ids = rows["set_id"].to_numpy()
-    return pd.DataFrame([(ids[i], ids[k]) for i, k in forest(len(ids), linked)], columns=["a", "b"], dtype="int64")
 
+def _shingles(shingle: int) -> Callable:
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for _, encoded in slices(texts.tolist()) for s in shingle_sets(encoded, shingle)],
+                         dtype=object)
 
-@F.pandas_udf(BinaryType())
-def _shingles(texts: pd.Series) -> pd.Series:
-    return pd.Series([s.tobytes() for _, encoded in slices(texts.tolist()) for s in shingle_sets(encoded)], dtype=object)
+    return F.pandas_udf(run, BinaryType())
 
 
 def _likely(rows: DataFrame, id_col: str, wanted: DataFrame, wanted_col: str) -> DataFrame:
@@ -276,16 +295,19 @@ def _likely(rows: DataFrame, id_col: str, wanted: DataFrame, wanted_col: str) ->
             .where(F.expr(f"_bits & {flag(id_col)} != 0")).drop("_word", "_bits"))
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
+                percent: int = PERCENT) -> DataFrame:
     """Per document the size of its shingle set and its component: (doc_id, n_shingles,
     component_id).
 
-    The component is the smallest id reachable by links, the document's own included.
+    Documents link when their sets of shingles of ``shingle`` words have ``percent`` of their
+    union in common.  The component is the smallest id reachable by links, the document's own
+    included.
     A document without words links with nothing.  Rows that repeat an id are listed each.
     """
-    spark = docs.sparkSession
+    spark, overlap = docs.sparkSession, Overlap(percent)
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    described = write_table(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, sketch binary"),
+    described = write_table(texts.mapInArrow(_describe(shingle), "doc_id long, n_shingles long, set_id long, sketch binary"),
                             run_folder(spark, "shingle-sets"))
     sets = write_table(
         described.where("n_shingles > 0").groupBy("set_id").agg(
@@ -295,11 +317,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     frequent = spark.sparkContext.broadcast({
         row["set_id"]: row["first_id"]
         for row in sets.where("copies > 1").orderBy(F.desc("copies"), "set_id").limit(FREQUENT).collect()})
-    keys = texts.mapInArrow(_emit_keys(frequent), "key long, set_id long")
+    keys = texts.mapInArrow(_emit_keys(frequent, shingle, overlap), "key long, set_id long")
     shared = write_table(keys.repartition("key").sortWithinPartitions("key", "set_id")
                          .mapInArrow(_shared, "key long, set_id long"), run_folder(spark, "shared-keys"))
     met = (shared.join(sets, "set_id").select("key", "set_id", "n_shingles", "sketch")
-           .repartition("key").sortWithinPartitions("key").mapInArrow(_meet, "a long, b long").distinct())
+           .repartition("key").sortWithinPartitions("key").mapInArrow(_meet(overlap), "a long, b long").distinct())
     clusters = components(met).withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster")
     members = write_table(clusters.join(sets.select("set_id", "first_id", "n_shingles"), "set_id"),
                           run_folder(spark, "clusters"))
@@ -307,9 +329,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     held = (_likely(texts, "doc_id", members, "first_id").join(members.join(blocks, "cluster"), F.col("doc_id") == F.col("first_id"))
             .select("cluster", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-                    _shingles("text").alias("shingles"))
+                    _shingles(shingle)("text").alias("shingles"))
             .select("cluster", "set_id", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    links = held.groupBy("cluster", "low", "high").applyInPandas(_compare, "a long, b long")
+    links = held.groupBy("cluster", "low", "high").applyInPandas(_compare(overlap), "a long, b long")
     linked = components(links)
     labels = (linked.join(sets.select("set_id", "first_id"), F.col("node") == F.col("set_id"))
               .groupBy("component").agg(F.min("first_id").alias("component_id")))
@@ -319,9 +341,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def first_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def first_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
+                  percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id."""
-    gone = near_copies(docs, id_col, text_col).where("component_id < doc_id").select(F.col("doc_id").alias("_gone"))
+    gone = near_copies(docs, id_col, text_col, shingle, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_gone"))
     return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
 
 

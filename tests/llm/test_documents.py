@@ -125,6 +125,18 @@ def test_near_copies_match_all_pairs(docs):
     assert len(set(group.values())) < len(sets) - 10
 
 
+def test_pipeline_drops_near_copies_that_share_four_fifths_of_five_word_shingles(spark):
+    text = [f"w{i}" for i in range(100)]
+    both = text[:20] + ["new"] + text[21:50] + ["new"] + text[51:]
+    far = [f"new{i}" if i in (10, 30, 50) else w for i, w in enumerate(text)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([text, both, far])]
+    # 86 of 106 five-word shingles are in common with the second text, 81 of 111 with the third;
+    # of four-word shingles 89 of 105 with the second.
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [0, 2]
+    assert near_copies.first_of_each(docs).count() == 3
+
+
 def test_repeated_passages_match_brute_force(docs):
     found, first = {i: split(t) for i, t, *_ in odd_rows()[:-1]}, {}
     for i in sorted(found):
