@@ -152,7 +152,7 @@ def test_repeated_passages_match_brute_force(docs):
 def one_edit_apart(a, b):
     """Whether two lines are equal or one changed, added or missing word apart."""
     short, long = sorted((a, b), key=len)
-    if a == b or not 8 <= len(long) <= 24 or len(long) - len(short) > 1:
+    if a == b or len(long) < 4 or len(long) - len(short) > 1:
         return a == b
     if len(long) > len(short):
         return any(long[:k] + long[k + 1:] == short for k in range(len(long)))
@@ -178,6 +178,16 @@ def test_repeated_lines_match_brute_force(docs):
     assert {r.doc_id: r.n_removed for r in got} == expected
 
 
+@pytest.mark.parametrize("size", [4, 5, 7, 8, 24, 25, 26, 120])
+def test_lines_of_any_length_go_when_one_word_differs(spark, size):
+    line = [f"w{i}" for i in range(size)]
+    changed = [line[:k] + new + line[k + 1:] for k in (0, size // 2 - 1, size // 2, size - 1) for new in (["x"], ["x", line[k]])]
+    far = ["y", *line[1:-1], "y"]
+    rows = [(i, " ".join(t)) for i, t in enumerate([line, *changed, far])]
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: int(0 < i < len(rows) - 1) for i in range(len(rows))}
+
+
 def test_lines_two_edits_apart_stay_though_they_share_a_variant(spark):
     rng = random.Random(8)
     line = "a a b c d e f g h i".split()
