@@ -35,8 +35,8 @@ from curbside.llm.words import Words, mix, slices
 from curbside.session import run_folder, write_table
 from curbside.sources.tables import read_table
 
-#: Shorter lines (headings, list marks, replies) repeat by chance and always stay.
-LEAST_WORDS = 4
+#: Shorter lines go only when equal: with one of three words changed, a line says something else.
+VARIED_WORDS = 4
 #: Bits of the filter that holds the keys which lines have in common: 32 MB.  A fuller filter
 #: lets more lines through that have nothing in common, which costs time but changes no result.
 FILTER_BITS = 1 << 28
@@ -51,7 +51,7 @@ def _placed(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
 
 
 class Lines:
-    """The lines of a slice of texts that have enough words.
+    """The lines of a slice of texts that have a word.
 
     ``text`` and ``number`` tell where each line is, ``whole`` is the key of all its words.  A
     key is a column of two sums.
@@ -68,8 +68,7 @@ class Lines:
         self.ahead, self.behind = np.zeros((2, 2, len(of) + 1), np.uint64)
         np.cumsum(_placed(words.hashes, place), axis=1, out=self.ahead[:, 1:])
         np.cumsum(_placed(words.hashes, place - 1), axis=1, out=self.behind[:, 1:])
-        long = lengths >= LEAST_WORDS
-        self.begin, self.lengths = new[long], lengths[long]
+        self.begin, self.lengths = new, lengths
         self.end = self.begin + self.lengths
         self.text = of[self.begin]
         self.number = line[self.begin] - np.searchsorted(breaks, words.bounds)[self.text]
@@ -80,7 +79,7 @@ class Lines:
         and again to meet those one word shorter."""
         lines, keys = [], []
         for less, sums in enumerate((self.ahead[0], self.behind[0])):
-            at = np.flatnonzero(self.lengths - less >= LEAST_WORDS - 1)
+            at = np.flatnonzero(self.lengths - less >= VARIED_WORDS - 1)
             begin, end, size = self.begin[at], self.end[at], self.lengths[at] - less
             first = self.ahead[0][begin + size // 2] - self.ahead[0][begin]
             last = sums[end] - sums[end - (size - size // 2)]
@@ -155,7 +154,7 @@ def _chosen(lines: Lines, met: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     near = np.zeros(len(lines.text), bool)
     near[of[_held(met, halves)]] = True
     whole = np.flatnonzero(near | _held(met, lines.whole[0]))
-    varied, variants, places = lines.variants(np.flatnonzero(near & (lines.lengths >= LEAST_WORDS)))
+    varied, variants, places = lines.variants(np.flatnonzero(near & (lines.lengths >= VARIED_WORDS)))
     return (np.concatenate([whole, varied]), np.concatenate([lines.whole[:, whole], variants], axis=1),
             np.concatenate([np.zeros(len(whole), np.int64), places]))
 

@@ -166,7 +166,7 @@ def lines_gone(rows):
         gone[i] = 0
         for line in (text or "").split("\n"):
             w = tuple(split(line))
-            if len(w) >= 4:
+            if w:
                 gone[i] += any(one_edit_apart(w, other) for other in seen)
                 seen.add(w)
     return gone
@@ -188,6 +188,13 @@ def test_lines_of_any_length_go_when_one_word_differs(spark, size):
     assert {r.doc_id: r.n_removed for r in got} == {i: int(0 < i < len(rows) - 1) for i in range(len(rows))}
 
 
+def test_short_lines_go_when_equal_and_stay_when_a_word_differs(spark):
+    texts = ["All rights reserved.\nYes\n\n", "Yes\n\nAll rights  reserved.", "No\nAll rights waived.\nAll rights", " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "", 2: texts[2], 3: texts[3]}
+
+
 def test_lines_two_edits_apart_stay_though_they_share_a_variant(spark):
     rng = random.Random(8)
     line = "a a b c d e f g h i".split()
