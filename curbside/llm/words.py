@@ -21,8 +21,9 @@ KEEP = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 256
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Bytes with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -42,14 +43,14 @@ def encode(text: str | None) -> bytes:
     return text.encode("utf-8", "replace") if text else b""
 
 
-def slices(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """(index of the first text, encoded texts), about a megabyte at a time."""
+def slices(texts: list[str | None], most: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """(index of the first text, encoded texts), about ``most`` bytes at a time."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
         data = encode(text)
         held.append(data)
         size += len(data)
-        if size >= SLICE_BYTES:
+        if size >= most:
             yield first, held
             first, held, size = i + 1, [], 0
     if held:
@@ -61,14 +62,15 @@ class Words:
 
     ``hashes``, ``starts`` and ``ends`` have one entry per word; the words of text i
     are those from ``first[i]`` to ``first[i + 1]``.  ``data`` is all text bytes and
-    ``bounds`` where each text begins in them.
+    ``bounds`` where each text begins in them.  ``gaps`` tells for each byte whether it
+    stands between words.
     """
 
-    def __init__(self, encoded: list[bytes], lower: bool = False):
+    def __init__(self, encoded: list[bytes], lower: bool = False, gaps: np.ndarray = _IS_SPACE):
         self.data = np.frombuffer(b"".join(encoded), np.uint8)
         self.bounds = np.zeros(len(encoded) + 1, np.int64)
         np.cumsum([len(e) for e in encoded], out=self.bounds[1:])
-        inside = ~_IS_SPACE[self.data]
+        inside = ~gaps[self.data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
@@ -79,7 +81,7 @@ class Words:
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, self.bounds)
-        self.hashes = self._hash(_LOWER[self.data] if lower else self.data)
+        self.hashes = self._hash(LOWER[self.data] if lower else self.data)
 
     def _hash(self, data: np.ndarray) -> np.ndarray:
         """Eight bytes of every word at a time; the few very long words one by one."""
