@@ -9,7 +9,7 @@ import pytest
 
 from curbside.session import build_session
 
-TABLES = ("business", "checkin", "covid_flags", "review", "tip", "reviewer")
+TABLES = ("business", "checkin", "covid_flags", "review", "tip", "reviewer", "documents")
 
 
 def data_dir(name: str) -> str:
