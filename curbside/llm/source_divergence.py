@@ -37,7 +37,7 @@ BLOCK_GROUPS = 32
 BLOCK_COUNTS = 65_536
 #: Shares are in units of one to so many.
 UNITS = 1_000_000_000
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 3 << 20
 _TERMS_AT_ONCE = 8192
 _GAPS = np.zeros(256, bool)
 _GAPS[:128] = True
