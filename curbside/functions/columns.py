@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ DRINK_KEYWORDS = ("Coffe", "Tea", "Juice", "Cocktails")
 SENTINEL_TOKENS = ("None", "NULL")
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Names of the zone that the tables' times are in.
+UTC_NAMES = ("UTC", "UCT", "GMT", "GMT0", "Greenwich", "Universal", "Zulu", "Z", "+00:00")
 
 
 def quoted(name: str) -> Column:
@@ -134,7 +136,13 @@ def hours_well_formed(c: Column) -> Column:
 
 
 def parse_time(c: Column) -> Column:
-    """Timestamp of a ``yyyy-MM-dd HH:mm:ss`` text; null when it is not a real time."""
+    """Timestamp of a ``yyyy-MM-dd HH:mm:ss`` text in UTC; null when it is not a real time.
+
+    Spark reads and cuts times in the session's zone, so the session must be on UTC.
+    """
+    zone = SparkSession.active().conf.get("spark.sql.session.timeZone")
+    if zone.removeprefix("Etc/") not in UTC_NAMES:
+        raise ValueError(f"set spark.sql.session.timeZone to UTC; it is {zone}")
     return F.try_to_timestamp(c, F.lit(TIME_FORMAT))
 
 

@@ -35,24 +35,6 @@ def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
 
 
-def project(df: DataFrame, keep=None, drop=()) -> DataFrame:
-    """Keep the named columns (in that order) and/or drop the named ones."""
-    out = df.select(*[quoted(c) for c in keep]) if keep is not None else df
-    return out.drop(*[c for c in drop if c in out.columns])
-
-
-def cast_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    """Cast columns with ``try_cast``: a value that does not fit becomes null
-    instead of failing the job."""
-    return df.withColumns({c: quoted(c).try_cast(t) for c, t in types.items()})
-
-
-def preview(df: DataFrame, n: int, order_by) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order (a top-n, planned as one
-    bounded sort per task and a merge)."""
-    return df.orderBy(*order_by).limit(n)
-
-
 def sparse_columns(df: DataFrame, max_ratio: float = 0.3) -> DataFrame:
     """Rows (column_name, null_ratio, dropped): ``dropped`` when the share of
     null (or NaN) values exceeds ``max_ratio``; exactly ``max_ratio`` is kept."""
@@ -63,16 +45,6 @@ def sparse_columns(df: DataFrame, max_ratio: float = 0.3) -> DataFrame:
         F.coalesce(ratio > F.lit(max_ratio), F.lit(False)).alias("dropped"))
 
 
-def drop_sparse(df: DataFrame, max_ratio: float = 0.3, protect=()) -> DataFrame:
-    """Drop the columns ``sparse_columns`` marks, except those in ``protect``.
-
-    The decision needs one aggregate; only the dropped names reach the driver.
-    """
-    dropped = [r["column_name"] for r in
-               sparse_columns(df, max_ratio).where("dropped").select("column_name").collect()]
-    return df.drop(*[c for c in dropped if c not in set(protect)])
-
-
 def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
     """Fill nulls of the named columns with the given literals."""
     return df.withColumns({c: F.coalesce(quoted(c), F.lit(v)) for c, v in values.items()})

@@ -37,11 +37,6 @@ def logistic(features: str = "features", target: str = "target") -> LogisticRegr
                               elasticNetParam=0.0, maxIter=100, fitIntercept=True, threshold=0.5)
 
 
-def fit(train: DataFrame, featurizer: Pipeline, estimator) -> PipelineModel:
-    """Fit encoders and classifier together, as one saveable model."""
-    return Pipeline(stages=[featurizer, estimator]).fit(train)
-
-
 def class1_probability(df: DataFrame, probability: str = "probability") -> DataFrame:
     """Add ``p1``, the class-1 probability, and a 0/1 prediction (p1 above 0.5)."""
     p1 = vector_to_array(F.col(probability)).getItem(1)
@@ -49,13 +44,6 @@ def class1_probability(df: DataFrame, probability: str = "probability") -> DataF
             .withColumn("p1_prediction", F.when(F.col("p1") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))))
 
 
-def score(model, df: DataFrame, key: str = "business_id", target: str = "target") -> DataFrame:
-    """(key, label, probability, prediction) for every row the model can score."""
-    scored = class1_probability(model.transform(df))
-    return scored.select(key, F.col(target).alias("label"), F.col("p1").alias("probability"),
-                         F.col("p1_prediction").alias("prediction"))
-
-
 def importances(tree_model, names: DataFrame) -> DataFrame:
     """(idx, name, importance, rank): tree importance of every slot, rank 1 the
     most important, ties to the smaller slot.

@@ -155,12 +155,6 @@ def orphan_stats(key_counts: DataFrame, key: str, table_name: str) -> DataFrame:
              "n_orphan_rows", "n_orphan_keys")
 
 
-def orphan_keys(rows: DataFrame, reference: DataFrame, key: str, reference_key: str,
-                table_name: str) -> DataFrame:
-    """One row (table_name, key_column, n_orphan_rows, n_orphan_keys)."""
-    return orphan_stats(orphan_key_counts(rows, reference, key, reference_key), key, table_name)
-
-
 def orphan_rows(rows: DataFrame, reference: DataFrame, key: str, reference_key: str,
                 key_counts: DataFrame | None = None) -> DataFrame:
     """The rows whose non-null ``key`` matches no ``reference_key``.
@@ -204,30 +198,6 @@ def most_frequent(df: DataFrame, columns) -> DataFrame:
                     F.coalesce(-F.col("top.neg_n"), F.lit(0)).cast(T.LongType()).alias("n")))
 
 
-def outlier_profile(df: DataFrame, table_name: str, reach: float = 1.5) -> DataFrame:
-    """Rows (table_name, column_name, n_values, low_fence, high_fence, n_below, n_above):
-    values of each numeric column beyond its quartiles by more than ``reach`` times the
-    distance between them.
-
-    Null and NaN are no values; a column without any gives no row.  Quartiles are merged
-    from per-task summaries and lie within a ten-thousandth of the rows of the exact ones.
-    """
-    entries = [F.struct(F.lit(f.name).alias("column_name"), quoted(f.name).cast(T.DoubleType()).alias("value"))
-               for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    values = df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    quartiles = values.groupBy("column_name").agg(F.percentile_approx("value", [0.25, 0.75], 10_000).alias("q"))
-    margin = reach * (F.col("q")[1] - F.col("q")[0])
-    fences = quartiles.select("column_name", (F.col("q")[0] - margin).alias("low_fence"),
-                              (F.col("q")[1] + margin).alias("high_fence"))
-    # One row per column of the table: a bounded broadcast.
-    return (values.join(F.broadcast(fences), "column_name")
-            .groupBy(F.lit(table_name).alias("table_name"), "column_name")
-            .agg(F.count(F.lit(1)).alias("n_values"), F.first("low_fence").alias("low_fence"),
-                 F.first("high_fence").alias("high_fence"),
-                 F.count_if(F.col("value") < F.col("low_fence")).alias("n_below"),
-                 F.count_if(F.col("value") > F.col("high_fence")).alias("n_above")))
-
-
 def malformed_hours(df: DataFrame, columns) -> DataFrame:
     """Rows (column_name, value, n) for non-null opening hours that are not
     strictly ``H:M-H:M`` with hours 0-23 and minutes 0-59."""

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.columns import hours_well_formed, quoted
@@ -21,8 +22,9 @@ from curbside.operators.clean import rename_all, sparse_columns
 from curbside.operators.profile import (
     distinct_keys, duplicate_rows, flag_conflicts, malformed_hours, missing_report,
     missing_row_ratio, most_frequent, null_profile, orphan_key_counts, orphan_rows, orphan_stats,
-    outlier_profile, sentinel_profile,
+    sentinel_profile,
 )
+from curbside.operators.quantiles import extreme_values, long_values
 from curbside.plans.base_table import base_table_unfilled
 from curbside.session import run_folder, write_table
 from curbside.sources.tables import FLAG_COLUMNS, HOURS_COLUMNS, SCHEMAS, read_table, read_tables
@@ -178,10 +180,33 @@ HOURS_FORMAT_AUDIT_SQL = " UNION ALL ".join(
     for c in HOURS_COLUMNS)
 
 
-def numeric_outlier_report(spark: SparkSession, root: str) -> DataFrame:
-    """Extreme values per numeric column, to decide which columns need treatment before
-    they are summed into business features."""
-    return _union([outlier_profile(read_table(spark, root, t), t) for t in ("business", "review", "reviewer", "tip")])
+#: Numbers whose extreme values matter; ``is_open`` is a 0/1 flag.
+MEASURED_COLUMNS = {
+    "business": ("latitude", "longitude", "stars", "review_count"),
+    "review": ("stars", "useful", "funny", "cool"),
+    "tip": ("compliment_count",),
+    "reviewer": ("review_count", "useful", "funny", "cool", "fans", "average_stars"),
+}
+
+
+def outlier_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many extreme values each numeric column of the raw tables holds, and the limits
+    beyond which a value counts as extreme: 1.5 times the distance between the quartiles
+    away from them.  All 15 columns are listed, also those without values."""
+    values = _union(long_values(read_table(spark, root, t), columns, f"{t}.") for t, columns in MEASURED_COLUMNS.items())
+    report = extreme_values(values, [f"{t}.{c}" for t, columns in MEASURED_COLUMNS.items() for c in columns])
+    name = F.split("column_name", r"\.")
+    return report.select(name[0].alias("table_name"), name[1].alias("column_name"), *report.columns[1:])
+
+
+OUTLIER_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, n AS n_values, q1, q3, low AS lower_limit, high AS upper_limit,
+        (SELECT count(*) FILTER ({c} < low - 1e-9) FROM {t} WHERE NOT coalesce(isnan({c}::DOUBLE), true)) AS n_low,
+        (SELECT count(*) FILTER ({c} > high + 1e-9) FROM {t} WHERE NOT coalesce(isnan({c}::DOUBLE), true)) AS n_high
+    FROM (SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM (
+        SELECT count(*) AS n, quantile_disc({c}::DOUBLE, 0.25) AS q1, quantile_disc({c}::DOUBLE, 0.75) AS q3
+        FROM {t} WHERE NOT coalesce(isnan({c}::DOUBLE), true)))"""
+    for t, columns in MEASURED_COLUMNS.items() for c in columns)
 
 
 def covid_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:

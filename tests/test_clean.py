@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from curbside.operators.clean import (
-    drop_sparse, fill_modes, fill_numeric, fit_modes, rename_all, sparse_columns,
+    fill_modes, fill_numeric, fit_modes, rename, rename_all, sparse_columns,
 )
 from curbside.operators.profile import most_frequent
 
@@ -40,7 +40,6 @@ def test_sparse_columns_keep_exactly_thirty_percent(spark):
     got = {r.column_name: (r.null_ratio, r.dropped) for r in sparse_columns(df, 0.3).collect()}
     assert got["s"] == (0.3, False)
     assert got["d"][1] and got["e"][1] and math.isclose(got["e"][0], 0.4)
-    assert drop_sparse(df, 0.3, protect=["d"]).columns == ["id", "s", "d"]
 
 
 def test_rename_turns_dots_into_underscores(spark):
@@ -50,15 +49,9 @@ def test_rename_turns_dots_into_underscores(spark):
     assert rename_all(renamed).columns == renamed.columns
 
 
-def test_small_helpers(spark):
-    from pyspark.sql import types as T
-
-    from curbside.operators.clean import cast_columns, preview, project, rename
-    df = spark.createDataFrame([("3", "x"), ("bad", "y"), ("1", "y")], "a string, b string")
+def test_rename_ignores_names_that_are_not_there(spark):
+    df = spark.createDataFrame([("3", "x")], "a string, b string")
     assert rename(df, {"a": "n", "missing": "z"}).columns == ["n", "b"]
-    assert project(df, keep=["b"]).columns == ["b"] and project(df, drop=["a"]).columns == ["b"]
-    assert [r.a for r in cast_columns(df, {"a": T.IntegerType()}).collect()] == [3, None, 1]
-    assert [r.a for r in preview(df, 2, ["a"]).collect()] == ["1", "3"]
 
 
 def test_clean_business_fill_value_that_matches_a_keyword(spark):

@@ -1,6 +1,8 @@
-"""Profiles on made-up rows: orphans, repeats, flag conflicts and outliers."""
+"""Profiles on made-up rows: orphans, repeats and flag conflicts."""
 
-from curbside.operators.profile import duplicate_rows, flag_conflicts, orphan_keys, orphan_rows, outlier_profile
+from curbside.operators.profile import (
+    duplicate_rows, flag_conflicts, orphan_key_counts, orphan_rows, orphan_stats,
+)
 
 
 def test_orphan_rows_and_counts(spark):
@@ -10,23 +12,10 @@ def test_orphan_rows_and_counts(spark):
     activity = spark.createDataFrame(rows, "business_id string, v int")
     got = sorted(map(tuple, orphan_rows(activity, business, "business_id", "business_id").collect()))
     assert got == [("x", 1), ("x", 1), ("y", 2)]
-    stats = orphan_keys(activity, business, "business_id", "business_id", "t").first()
+    stats = orphan_stats(orphan_key_counts(activity, business, "business_id", "business_id"), "business_id", "t").first()
     assert (stats.n_orphan_rows, stats.n_orphan_keys) == (3, 2)
 
 
-def test_outliers_lie_beyond_the_quartile_fences(spark):
-    # Quartiles 2 and 6 put the fences at -4 and 12, which are no outliers themselves.
-    values = [1, 2, 2, 4, 4, 6, 6, 12]
-    rows = [(v, float(v), "x", None) for v in values] + [(None, float("nan"), None, None)]
-    df = spark.createDataFrame(rows, "a int, b double, c string, d long")
-    got = {r.column_name: tuple(r)[2:] for r in outlier_profile(df, "t").collect()}
-    assert got == {"a": (8, -4.0, 12.0, 0, 0), "b": (8, -4.0, 12.0, 0, 0)}
-    more = df.unionByName(spark.createDataFrame([(13, -5.0, None, None)], df.schema))
-    got = {r.column_name: (r.n_below, r.n_above) for r in outlier_profile(more, "t", 1.4).collect()}
-    assert got == {"a": (0, 2), "b": (1, 1)}
-    assert outlier_profile(df.where("false"), "t").collect() == []
-
-
 def test_duplicate_rows_and_conflicts(spark):
     rows = [("b1", "FALSE", float("nan")), ("b1", "FALSE", float("nan")), ("b1", "TRUE", 1.0),
             ("b2", None, None), ("b2", None, None), ("b3", "FALSE", 2.0), (None, "x", 0.0)]
