@@ -27,7 +27,7 @@ BANDS = (
     (float("inf"), 0.15, 0.72),
 )
 CHUNK_BYTES = 4096
-#: A text goes when more than this share of its whole chunks is out of the band.
+#: A text goes when more than this share of its chunks is out of the band.
 BAD_CHUNKS = 0.5
 
 _SYMBOLS = np.zeros(256, bool)
@@ -43,14 +43,19 @@ def in_band(n_bytes: int, ratio: float) -> bool:
 
 
 def compression(data: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """Compressed size per byte, and the share of whole chunks outside their band."""
+    """Compressed size per byte, and the share of chunks outside their band.
+
+    The last chunk ends with the text and reaches back to full length, so that every byte
+    is in a chunk.  A text shorter than a chunk is one.
+    """
     if not data:
         return 1.0, 0.0
     ratio = len(packer.compress(data)) / len(data)
-    chunks = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = sum(not in_band(CHUNK_BYTES, len(packer.compress(data[i:i + CHUNK_BYTES])) / CHUNK_BYTES)
-              for i in chunks)
-    return ratio, bad / max(1, len(chunks))
+    if len(data) <= CHUNK_BYTES:
+        return ratio, float(not in_band(len(data), ratio))
+    starts = [*range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES), len(data) - CHUNK_BYTES]
+    bad = sum(not in_band(CHUNK_BYTES, len(packer.compress(data[i:i + CHUNK_BYTES])) / CHUNK_BYTES) for i in starts)
+    return ratio, bad / len(starts)
 
 
 def repeated_lines(data: bytes) -> int:

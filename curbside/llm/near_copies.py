@@ -37,6 +37,8 @@ from curbside.sources.tables import read_table
 SHINGLE, PERCENT = 4, 85
 #: Shingles that one comparison task holds of either of its two blocks, about.
 BLOCK_SHINGLES = 1_000_000
+#: Sets with a key in common that are told apart by sketch; more of them are one cluster.
+LARGE_KEY = 50_000
 #: Copies of so many frequent sets are skipped where they are read.
 FREQUENT = 1024
 #: Size of the bitmap that keeps texts outside of clusters from being shuffled: 1 MB.
@@ -214,8 +216,12 @@ def _folded(sketch: bytes) -> bytes:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, _SKETCH_BITS // 8)).tobytes()
 
 
-def _meet(overlap: Overlap) -> Callable:
-    """Links by sketch within each key; rows come sorted by key."""
+def _meet(overlap: Overlap, large: int) -> Callable:
+    """Links by sketch within each key; rows come sorted by key.
+
+    Of a key with more than ``large`` sets only one is held: all others are linked with it.
+    Clusters may be too large, as their sets are compared later on, but not too small.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(rows: pa.Table) -> pa.RecordBatch:
             keys, sets = rows["key"].to_numpy(), rows["set_id"].to_numpy()
@@ -239,6 +245,10 @@ def _meet(overlap: Overlap) -> Callable:
                 yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
                 held = []
             held.append(batch.slice(cut))
+            if sum(map(len, held)) > large:
+                sets = pa.Table.from_batches(held)["set_id"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sets) - 1, sets[0])), pa.array(sets[1:])], names=["a", "b"])
+                held = [held[0].slice(0, 1)]
         if held:
             yield links(pa.Table.from_batches(held))
 
@@ -303,7 +313,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Documents link when their sets of shingles of ``shingle`` words have ``percent`` of their
     union in common.  The component is the smallest id reachable by links, the document's own
     included.
-    A document without words links with nothing.  Rows that repeat an id are listed each.
+    A document without words links with nothing.  Rows that repeat an id are listed each.  A
+    row without an id is listed without a component unless others link with it.
     """
     spark, overlap = docs.sparkSession, Overlap(percent)
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
@@ -321,7 +332,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = write_table(keys.repartition("key").sortWithinPartitions("key", "set_id")
                          .mapInArrow(_shared, "key long, set_id long"), run_folder(spark, "shared-keys"))
     met = (shared.join(sets, "set_id").select("key", "set_id", "n_shingles", "sketch")
-           .repartition("key").sortWithinPartitions("key").mapInArrow(_meet(overlap), "a long, b long").distinct())
+           .repartition("key").sortWithinPartitions("key").mapInArrow(_meet(overlap, LARGE_KEY), "a long, b long").distinct())
     clusters = components(met).withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster")
     members = write_table(clusters.join(sets.select("set_id", "first_id", "n_shingles"), "set_id"),
                           run_folder(spark, "clusters"))
@@ -343,9 +354,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def first_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                   percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    gone = near_copies(docs, id_col, text_col, shingle, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    """``docs`` with one document of each component: the one with the smallest id.
+
+    Rows that repeat an id are one document: they stay or go together.  Rows without an id
+    stay, as do texts without words.
+    """
+    gone = near_copies(docs, id_col, text_col, shingle, percent).where("component_id < doc_id")
+    return docs.join(gone, docs[id_col] == gone["doc_id"], "left_anti")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

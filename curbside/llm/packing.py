@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.text_columns import join_texts, take_words, with_row, word_count
+from curbside.llm.text_columns import join_texts, with_row, word_count, word_runs
 from curbside.session import run_folder, write_table
 from curbside.sources.tables import read_table
 
@@ -116,11 +116,13 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
 def packed_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The sequences themselves: (bin, doc_ids, n_words, text), one row per bin.
 
-    Documents follow each other in order of falling size, a blank line between them.
+    Documents follow each other in order of falling size, a blank line between them.  Rows
+    with the same id never share a sequence.  Null and empty texts are left out, and an
+    empty table gives no sequences.
     """
     pieces = pack_documents(docs, capacity, cluster_col="doc_id")
     texts = join_texts(docs.select("doc_id", "text"), pieces).withColumn(
-        "piece", take_words(F.col("_text"), F.array(F.struct("first_word", "n_words"))))
+        "piece", word_runs(F.col("document.text"), F.array(F.struct("first_word", "n_words")))[0])
     held = F.array_sort(F.collect_list(F.struct("position", F.col("row.doc_id").alias("doc_id"), "piece")))
     return texts.groupBy("bin").agg(held.alias("held"), F.sum("n_words").alias("n_words")).select(
         "bin", F.col("held.doc_id").alias("doc_ids"), "n_words", F.array_join("held.piece", "\n\n").alias("text"))

@@ -223,14 +223,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     All documents are returned, those that lose every line with an empty text.  Null and
     empty texts stay as they are.
     """
-    found = repeated_lines(docs, id_col, text_col).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
-    joined = docs.join(found, docs[id_col].cast("long").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(docs[text_col]) == F.col("_hash")), "left")
+    found = repeated_lines(docs, id_col, text_col)
+    joined = docs.join(found, docs[id_col].cast("long").eqNullSafe(found["doc_id"])
+                       & (F.xxhash64(docs[text_col]) == found["text_hash"]), "left")
     return joined.select(
-        *(_without(docs[text_col], F.col("_removed")).alias(c) if c == text_col else docs[c]
+        *(_without(docs[text_col], found["removed"]).alias(c) if c == text_col else docs[c]
           for c in docs.columns if c != "n_removed"),
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
+        F.coalesce(F.size(found["removed"]), F.lit(0)).alias("n_removed"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.text_columns import join_texts, take_words, with_row, word_count
+from curbside.llm.text_columns import join_texts, with_row, word_count, word_runs
 from curbside.session import run_folder, write_table
 from curbside.sources.tables import read_table
 
@@ -175,16 +175,21 @@ def mix_sources(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", source_
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The mix as documents: the words each pass takes of a text, as one row per pass.
+    """The mix as documents: one row for each unbroken run of words that a pass takes of a text.
 
-    Columns are those of ``docs``; ``n_chars``, where there is one, is counted anew.
+    No row skips words of its text, so a text of which the mix leaves out the middle comes as
+    two.  Columns are those of ``docs``; ``n_chars``, where there is one, is counted anew.
+    Null and empty texts give no rows, and repeated rows are documents of their own.
     """
     _, pieces = mix_sources(docs, seed)
-    taken = pieces.groupBy("row", "pass").agg(F.collect_list(F.struct("first_word", "n_words")).alias("pieces"))
-    text = take_words(F.col("_text"), F.col("pieces"))
-    changed = {"doc_id": F.col("row.doc_id"), "text": F.col("taken"), "n_chars": F.length("taken").cast("long")}
-    return join_texts(docs, taken).withColumn("taken", text).select(
-        *(changed.get(c, F.col(f"_{c}")).alias(c) for c in docs.columns))
+    in_text = Window.partitionBy("row", "pass").orderBy("first_word")
+    goes_on = F.coalesce(F.lag(F.col("first_word") + F.col("n_words")).over(in_text) == F.col("first_word"), F.lit(False))
+    runs = (pieces.withColumn("new", (~goes_on).cast("int")).withColumn("run", F.sum("new").over(in_text))
+            .groupBy("row", "pass", "run").agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words")))
+    taken = runs.groupBy("row").agg(F.collect_list(F.struct("first_word", "n_words")).alias("runs"))
+    cut = join_texts(docs, taken).select("document", F.explode(word_runs(F.col("document.text"), F.col("runs"))).alias("taken"))
+    changed = {"text": F.col("taken"), "n_chars": F.length("taken").cast("long")}
+    return cut.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -11,15 +11,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def take_words(text: Column, pieces: Column) -> Column:
-    """The words of ``pieces``, an array of (first_word, n_words), with the white space
-    that follows each in the text."""
+def word_runs(text: Column, pieces: Column) -> Column:
+    """The words of each of ``pieces``, an array of (first_word, n_words), with the white
+    space that follows each in the text."""
     words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
 
     def join(words: Column) -> Column:
-        return F.array_join(F.flatten(F.transform(
-            F.array_sort(pieces),
-            lambda piece: F.slice(words, (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int")))), "")
+        return F.transform(pieces, lambda piece: F.array_join(
+            F.slice(words, (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int")), ""))
 
     # As the argument of a function the words are split once, not once for each piece.
     return F.transform(F.array(words), join)[0]
@@ -36,14 +35,12 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def join_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``pieces`` (with ``row``) beside the columns of their document, each as ``_<name>``
-    except the id, which ``row`` has.
+    """``pieces`` (with ``row``) beside their document, whose columns are fields of ``document``.
 
     Texts are shuffled once, and repeated documents are held once.
     """
-    columns = [docs[c].alias(f"_{c}") for c in docs.columns if c != id_col]
-    held = (docs.select(docs[id_col].alias("__id"), F.xxhash64(docs[text_col]).alias("__hash"), *columns)
-            .groupBy("__id", "__hash")
-            .agg(*(F.first(f"_{c}").alias(f"_{c}") for c in docs.columns if c != id_col)))
-    return pieces.join(held, F.col("row.doc_id").eqNullSafe(F.col("__id"))
-                       & (F.col("row.text_hash") == F.col("__hash"))).drop("__id", "__hash")
+    held = (docs.select(docs[id_col].alias("_id"), F.xxhash64(docs[text_col]).alias("_hash"),
+                        F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+            .groupBy("_id", "_hash").agg(F.first("document").alias("document")))
+    return pieces.join(held, F.col("row.doc_id").eqNullSafe(F.col("_id"))
+                       & (F.col("row.text_hash") == F.col("_hash"))).drop("_id", "_hash")

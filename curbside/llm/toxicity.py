@@ -42,17 +42,20 @@ for _letter in range(26):
 
 _DISGUISED = re.compile(
     r"(?<![^\s(\"'])(?:"
-    r"(?:[A-Za-z][ .*_-]){3,}[A-Za-z](?![A-Za-z0-9])"  # set apart
-    r"|(?=[a-zA-Z]*[0-9@$!|+]+[a-zA-Z])[A-Za-z0-9@$!|+]*[A-Za-z0-9$]"  # look-alikes among letters
+    r"(?=(?:[0-9@$!|+][ .*_-])*[A-Za-z])(?:[A-Za-z0-9@$!|+][ .*_-]){3,}[A-Za-z0-9@$](?![A-Za-z0-9])"  # set apart
+    r"|(?=[a-zA-Z]*[0-9@$!|+]+[a-zA-Z]|[a-zA-Z]+[0-9@$+])[A-Za-z0-9@$!|+]*[A-Za-z0-9@$]"  # look-alikes among letters
     r"|(?=[a-zA-Z]*([a-zA-Z])\1\1)[A-Za-z]+"  # repeated
+    r"|(?:([A-Za-z])\2){3,}(?![A-Za-z])"  # doubled throughout
     r")")
 
-_LETTER, _LOOKALIKE, _GAP = (np.isin(np.arange(256), list(chars)) for chars in (
-    b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "".join(LOOKALIKES).encode(), b" .*_-"))
+_LETTER, _LOOKALIKE, _ENDING, _GAP = (np.isin(np.arange(256), list(chars)) for chars in (
+    b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "".join(LOOKALIKES).encode(), b"0123456789@$+", b" .*_-"))
 
 FEATURE_BITS = 20
-#: Texts of either label to fit on, and features to weigh, at most.
+#: Labelled texts of either label to fit on, at most.
 TRAINING_TEXTS = 1500
+#: Words and word beginnings that get a weight, at most: those which set toxic texts apart most
+#: clearly.  More would find rarer insults, and take chance differences of the sample for some.
 FEATURES = 512
 #: From this probability on, a text counts as toxic.
 TOXIC = 0.3
@@ -86,9 +89,10 @@ def decode(word: str, model: list) -> str:
     """The likeliest plain reading of a disguised word, in lower case.
 
     States are the last two letters read.  A repeated symbol may add nothing, at no
-    cost from its third occurrence on; a separator always adds nothing.
+    cost from its third occurrence on; a separator always adds nothing.  A reading is held
+    as its last letter and the reading before, so time grows with the length alone.
     """
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     before, run = "", 0
     for symbol in word.lower():
         if symbol in " .*_-":
@@ -96,28 +100,35 @@ def decode(word: str, model: list) -> str:
         run = run + 1 if symbol == before else 1
         before = symbol
         letters = LOOKALIKES.get(symbol, symbol)
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         skip = 0.0 if run > 2 else DOUBLED if run == 2 else FILLER if symbol in LOOKALIKES else None
         for (a, b), (score, read) in best.items():
             steps = [] if skip is None else [((a, b), score + skip, read)]
             if run < 3:
                 for letter in letters:
                     c = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    steps.append(((b, c), score + model[a][b][c], read + letter))
+                    steps.append(((b, c), score + model[a][b][c], (read, letter)))
             for state, value, text in steps:
                 if state not in following or value > following[state][0]:
                     following[state] = (value, text)
         best = following
-    return max((score + model[a][b][0], read) for (a, b), (score, read) in best.items())[1]
+    (a, b), (_, read) = max(best.items(), key=lambda found: found[1][0] + model[found[0][0]][found[0][1]][0])
+    letters = []
+    while read:
+        read, letter = read
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def may_be_disguised(encoded: list[bytes]) -> np.ndarray:
     """Whether each text has anything that the pattern of disguised words could match."""
     data = np.frombuffer(b"".join(encoded) + b"\n" * 5, np.uint8)
     letter, gap = _LETTER[data], _GAP[data]
-    found = _LOOKALIKE[data[:-5]] & (letter[1:-4])
-    found |= letter[:-5] & (data[:-5] | 32 == data[1:-4] | 32) & (data[:-5] | 32 == data[2:-3] | 32)
-    found |= letter[:-5] & gap[1:-4] & letter[2:-3] & gap[3:-2] & letter[4:-1]
+    symbol = letter | _LOOKALIKE[data]
+    twice = letter[:-1] & (data[:-1] | 32 == data[1:] | 32)
+    found = _LOOKALIKE[data[:-5]] & letter[1:-4] | letter[:-5] & _ENDING[data[1:-4]]
+    found |= twice[:-4] & twice[1:-3] | twice[:-4] & twice[2:-2] & twice[4:]
+    found |= symbol[:-5] & gap[1:-4] & symbol[2:-3] & gap[3:-2] & symbol[4:-1]
     return np.diff(np.concatenate([[0], np.cumsum(found)])[
         np.cumsum([0, *map(len, encoded)])]) > 0
 
@@ -130,6 +141,8 @@ class Restorer:
 
     def _read(self, match: re.Match) -> str:
         word = match.group()
+        if len(word) > 100:
+            return decode(word, self.model)
         if word not in self.known:
             if len(self.known) >= self.remembered:
                 self.known.clear()
@@ -206,7 +219,11 @@ def train(data: Sample, restore: Restorer) -> tuple[np.ndarray, float]:
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, trained_on: Column):
     """Fit the character model on all documents and the word weights on a sample of the
-    labelled ``trained_on`` rows; return a column function from text to a probability."""
+    labelled ``trained_on`` rows; return a column function from text to a probability.
+
+    At most ``TRAINING_TEXTS`` texts of either label are read, and at most ``FEATURES``
+    features weighed.  Without labels every text scores a half.
+    """
     channel = character_model(docs)
     model = train(sample(docs, labels, "toxic", trained_on, TRAINING_TEXTS), Restorer(channel))
     shared = docs.sparkSession.sparkContext.broadcast((channel, *model))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,9 +31,14 @@ SEQUENCE_TOKENS = 512
 SHARD_SEQUENCES = 8192
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space are encoded in parts; the splitting pattern fails on very long ones.
+BLANK_RUN = 4096
 _ROUNDS = 6
 
 
+_BLANKS = re.compile(rf"(\s{{{BLANK_RUN}}})")
+
+
 class Encoder:
     """Texts to token ids of two bytes; the id after the vocabulary's last ends a document."""
 
@@ -43,7 +49,8 @@ class Encoder:
         self.end = len(ranks)
 
     def encode(self, text: str | None) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text or ""), "<u2").tobytes()
+        parts = _BLANKS.split(text or "")
+        return np.array([i for part in parts if part for i in self.encoding.encode_ordinary(part)], "<u2").tobytes()
 
 
 def slot_of(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -131,8 +138,8 @@ def training_order(docs: DataFrame, vocabulary_path: str, key: int = 1, length:
 
 
 def write_shards(records: DataFrame, folder: str) -> DataFrame:
-    """Write each shard as ``shard-<number>.bin`` below ``folder`` and list them:
-    (shard, n_sequences).
+    """Write each shard as ``shard-<number>.bin`` below ``folder`` and return the index of all
+    records: the columns of ``records`` but the tokens, which the files hold.
 
     ``folder`` is a path or address that all executors share.  A shard is written under a
     name of its own and then renamed, so a task that runs again leaves whole files only.
@@ -141,23 +148,25 @@ def write_shards(records: DataFrame, folder: str) -> DataFrame:
         files, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
         files.create_dir(base, recursive=True)
         own = f"{base}/.{uuid.uuid4().hex}"
-        shard, n, out = None, 0, None
+        shard, out = None, None
         for batch in batches:
-            for number, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if out is None:
-                    shard, out = number, files.open_output_stream(own)
-                out.write(tokens.as_py())
-                n += 1
+            tokens = batch.schema.get_field_index("tokens")
+            if batch.num_rows and out is None:
+                shard, out = batch.column("shard")[0].as_py(), files.open_output_stream(own)
+            for record in batch.column(tokens):
+                out.write(record.as_buffer())
+            yield batch.drop_columns("tokens")
         if out is not None:
             out.close()
             files.move(own, f"{base}/shard-{shard:06d}.bin")
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([n])], names=["shard", "n_sequences"])
 
-    listed = records.select("shard", "tokens").mapInArrow(write, "shard long, n_sequences long")
-    return write_table(listed, run_folder(records.sparkSession, "shard-list"))
+    index = records.drop("tokens").schema
+    return write_table(records.mapInArrow(write, index), run_folder(records.sparkSession, "shard-index"))
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The documents table in training order, with the vocabulary in TOKENIZER_DIR."""
-    return training_order(read_table(spark, root, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Write the documents table as shards in training order, with the vocabulary in
+    TOKENIZER_DIR, below the run's folder; return the index of their records."""
+    records = training_order(read_table(spark, root, "documents"),
+                             os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return write_shards(records, run_folder(spark, "shards"))

@@ -5,6 +5,8 @@ import collections
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -46,7 +48,9 @@ def odd_rows():
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame(odd_rows(), SCHEMA).repartition(3).cache()
+    """The rows above, with more columns whose names operators could trip over."""
+    more = {name: F.lit(i) for i, name in enumerate(("_id", "_hash", "_removed", "_gone", "document", "taken", "pass", "kept"))}
+    return spark.createDataFrame(odd_rows(), SCHEMA).withColumns(more).repartition(3).cache()
 
 
 def split(text):
@@ -90,6 +94,11 @@ def test_compression_counts_and_verdicts(docs, spark):
         again = {j for k in range(len(found) - 2) if grams[tuple(found[k:k + 3])] > 1 for j in (k, k + 1, k + 2)}
         assert (got[i].n_words, got[i].n_repeat_words) == (len(found), len(again))
         assert got[i].word_chars == sum(len(w.decode()) for w in found)
+        lines = [line for line in (text or "").split("\n") if split(line)]
+        assert got[i].n_dup_lines == len(lines) - len(set(lines))
+        assert got[i].n_symbols == sum((text or "").count(c) for c in "#*$%&|<>")
+        assert got[i].base_failed == (len(found) < 50 or 100 * len(again) > 50 * len(found))
+        assert got[i].kept <= (not got[i].base_failed)
     prose = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").where("doc_id < 3").first().text
     noise = " ".join(hashlib.sha512(str(i).encode()).hexdigest() + chr(0x4e00 + 37 * i) * 9 for i in range(60))
     loop = " ".join(f"a{i} b{i % 7}" for i in range(40)) + "\n"
@@ -99,6 +108,26 @@ def test_compression_counts_and_verdicts(docs, spark):
     assert not compression_bands.in_band(len(noise), 0.95)
 
 
+def test_the_end_of_a_text_is_judged_like_the_rest():
+    packer = compression_bands.zstandard.ZstdCompressor(level=3)
+    rng = random.Random(3)
+    prose = words(rng, 900).encode()[:4096]
+    noise = rng.randbytes(4000)
+    assert compression_bands.compression(prose + noise, packer)[1] == 0.5
+    assert compression_bands.compression(noise, packer)[1] == 1 and compression_bands.compression(prose, packer)[1] == 0
+
+
+def test_exact_copies_match_a_plain_grouping(docs):
+    groups = collections.defaultdict(list)
+    rows = [(r[0], re.sub(r"[\x20\x09-\x0D]+", " ", r[1] or "")) for r in odd_rows() if r[0] is not None]
+    for i, text in rows:
+        groups[text].append(i)
+    want = sorted((i, min(groups[text]), len(groups[text]), hashlib.sha256(text.encode()).hexdigest()) for i, text in rows)
+    got = exact_copies.exact_copies(docs.where("doc_id IS NOT NULL")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in got) == want
+    assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
+
+
 def test_exact_copies_match_sql(docs, spark):
     import duckdb
     con = duckdb.connect()
@@ -108,7 +137,10 @@ def test_exact_copies_match_sql(docs, spark):
                      duck_rows(con, exact_copies.DOCUMENT_COPIES_SQL))
 
 
-def test_near_copies_match_all_pairs(docs):
+@pytest.mark.parametrize("large, block", [(50_000, 1_000_000), (2, 400)])
+def test_near_copies_match_all_pairs(docs, monkeypatch, large, block):
+    monkeypatch.setattr(near_copies, "LARGE_KEY", large)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
     sets = {}
     for i, text, *_ in odd_rows()[:-1]:
         w = [x.lower() for x in split(text)]
@@ -218,6 +250,13 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, spark):
         assert abs(r.t - r.target) < 0.02 * r.target
     again = source_mix.mixed_documents(docs)
     assert again.columns == docs.columns
+    whole = collections.defaultdict(set)
+    for i, text, *_ in odd_rows():
+        whole[i].add(" " + " ".join((text or "").split()) + " ")
+    mixed = again.collect()
+    # Every row is an unbroken run of its text's words, and the rows hold all that the mix takes.
+    assert all(any(" " + " ".join(r.text.split()) + " " in text for text in whole[r.doc_id]) for r in mixed)
+    assert sum(len(split(r.text)) for r in mixed) == source_mix.mix_sources(docs)[1].agg(F.sum("n_words")).first()[0]
     assert sorted(map(str, again.collect())) == sorted(map(str, source_mix.mixed_documents(docs).collect()))
 
 
@@ -247,8 +286,8 @@ def test_training_order_round_trip(docs, spark, tmp_path):
     records = training_order.training_order(docs, vocabulary(), length=64, shard_sequences=100)
     rows = records.collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
-    listed = training_order.write_shards(records, str(tmp_path / "shards"))
-    assert listed.agg(F.sum("n_sequences")).first()[0] == len(rows)
+    index = training_order.write_shards(records, str(tmp_path / "shards"))
+    assert index.orderBy("slot").collect() == [r[:-1] for r in rows]
     with open(vocabulary(), "rb") as file:
         encoder = training_order.Encoder(file.read())
     parts = collections.defaultdict(dict)
@@ -282,6 +321,32 @@ def test_disguised_words_are_restored(spark):
     assert restore([b"plain words stay, 12:30"]) == [b"plain words stay, 12:30"]
 
 
+def test_disguises_of_every_kind_reach_the_decoder(spark):
+    text = "you are an idiot and a stupid moron, what an ass " * 20
+    restore = toxicity.Restorer(toxicity.character_model(spark.createDataFrame([(text,)], "text string")))
+    for disguised, plain in ((b"an a$$ here", b"an ass here"), (b"an idi07.", b"an idiot."), (b"so 1 d 1 0 t", b"so idiot"),
+                             (b"an iiddiioott!", b"an idiot!")):
+        assert restore([disguised]) == [plain]
+
+
+def test_very_long_runs_are_encoded_and_decoded_in_time(spark):
+    with open(vocabulary(), "rb") as file:
+        encoder = training_order.Encoder(file.read())
+    for text in (" " * 1_000_000 + "end", "a" + "\n" * 1_000_000, "b" * 300_000):
+        assert encoder.encoding.decode(np.frombuffer(encoder.encode(text), "<u2").tolist()) == text
+    assert encoder.encode("a  b\n\n c") == np.array(encoder.encoding.encode_ordinary("a  b\n\n c"), "<u2").tobytes()
+    restore = toxicity.Restorer(toxicity.character_model(spark.createDataFrame([("some words",)], "text string")))
+    began = time.monotonic()
+    assert restore([random.Random(1).randbytes(500_000).hex().encode()])
+    assert time.monotonic() - began < 60
+
+
+def test_classifiers_score_no_rows_of_an_empty_table(spark):
+    docs, labels = (spark.createDataFrame([], s) for s in (SCHEMA, "doc_id long, quality int, toxic int"))
+    for scorer in (subword_classifier.quality_scorer, toxicity.toxicity_scorer):
+        assert docs.select(scorer(docs, labels, F.lit(True))("text")).collect() == []
+
+
 def test_classifiers_score_odd_texts_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for scorer in (subword_classifier.quality_scorer, toxicity.toxicity_scorer):
