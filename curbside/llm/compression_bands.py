@@ -87,7 +87,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
         ids = batch.column(0)
-        for first, encoded in slices(batch.column(1).to_pylist()):
+        for first, encoded in slices(batch.column(1)):
             words = Words(encoded)
             n_words = np.diff(words.first)
             starts_char = (words.data & 0xC0) != 0x80

@@ -125,7 +125,7 @@ def _describe(shingle: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for first, encoded in slices(batch.column(1).to_pylist()):
+            for first, encoded in slices(batch.column(1)):
                 sets = shingle_sets(encoded, shingle)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
@@ -138,7 +138,7 @@ def _emit_keys(frequent, shingle: int, overlap: Overlap) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for first, encoded in slices(batch.column(1).to_pylist()):
+            for first, encoded in slices(batch.column(1)):
                 found, of = [], []
                 for i, hashes in enumerate(shingle_sets(encoded, shingle), first):
                     number = set_id(hashes)

@@ -102,7 +102,7 @@ class Lines:
 def _half_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keys of lines and of their halves, each with the key of the whole line."""
     for batch in batches:
-        for _, encoded in slices(batch.column(0).to_pylist()):
+        for _, encoded in slices(batch.column(0)):
             lines = Lines(encoded)
             of, halves = lines.halves()
             whole = lines.whole[0]
@@ -113,7 +113,7 @@ def _variant_marks(met) -> Callable:
     """Keys of the lines that may repeat another one and of their variants, each with the key of the whole line."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, encoded in slices(batch.column(0).to_pylist()):
+            for _, encoded in slices(batch.column(0)):
                 lines = Lines(encoded)
                 at, keys, _ = _chosen(lines, met.value)
                 yield _mark_rows(keys[0], lines.whole[0][at])
@@ -163,7 +163,7 @@ def _keys(met, shared) -> Callable:
     """The keys that lines have in common, with the place of each line."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, encoded in slices(batch.column(2).to_pylist()):
+            for first, encoded in slices(batch.column(2)):
                 lines = Lines(encoded)
                 at, keys, left_out = _chosen(lines, met.value)
                 found = _held(shared.value, keys[0])

@@ -52,7 +52,7 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, encoded in slices(batch.column(2).to_pylist()):
+        for first, encoded in slices(batch.column(2)):
             words = Words(encoded)
             at, found = anchors(words)
             text = words.text_of()[at]
@@ -86,7 +86,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = batch.column(2).to_pylist()
-        for first, encoded in slices(batch.column(1).to_pylist()):
+        for first, encoded in slices(batch.column(1)):
             total, removed, kept = [], [], []
             for text, places in zip(encoded, starts[first:first + len(encoded)]):
                 words = text.split()  # on the same white space as everywhere

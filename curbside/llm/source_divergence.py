@@ -48,7 +48,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The terms of slices of documents: (lang, source, term, n, docs)."""
     for batch in batches:
         group = pc.binary_join_element_wise(batch.column(0), batch.column(1), "\0").dictionary_encode().indices.to_numpy()
-        for first, encoded in slices(batch.column(2).to_pylist(), _TEXT_BYTES):
+        for first, encoded in slices(batch.column(2), _TEXT_BYTES):
             words = Words(encoded, lower=True, gaps=_GAPS)
             if not len(words.starts):
                 continue

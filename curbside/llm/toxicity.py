@@ -65,7 +65,7 @@ _SHIFT = np.uint64(64 - FEATURE_BITS)
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(CODES ** 3, np.int64)
     for batch in batches:
-        for _, encoded in slices(batch.column(0).to_pylist()):
+        for _, encoded in slices(batch.column(0)):
             code = _CODE[np.frombuffer(b"  " + b"  ".join(encoded) + b" ", np.uint8)].astype(np.int32)
             total += np.bincount((code[:-2] * CODES + code[1:-1]) * CODES + code[2:], minlength=len(total))
     found = np.flatnonzero(total)

@@ -137,15 +137,21 @@ def training_order(docs: DataFrame, vocabulary_path: str, key: int = 1, length:
                     "doc_id", "part", "n_tokens", "tokens"))
 
 
+def address(folder: str) -> str:
+    """A plain path, or one in the form file:/path that Spark gives, as an address."""
+    scheme, _, path = folder.rpartition(":") if "://" not in folder else ("", "", folder)
+    return path if "://" in path else f"{scheme or 'file'}://{path}"
+
+
 def write_shards(records: DataFrame, folder: str) -> DataFrame:
     """Write each shard as ``shard-<number>.bin`` below ``folder`` and return the index of all
     records: the columns of ``records`` but the tokens, which the files hold.
 
-    ``folder`` is a path or address that all executors share.  A shard is written under a
+    ``folder`` is a path or address that all executors share and Arrow can write to.  A shard is written under a
     name of its own and then renamed, so a task that runs again leaves whole files only.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+        files, base = pafs.FileSystem.from_uri(address(folder))
         files.create_dir(base, recursive=True)
         own = f"{base}/.{uuid.uuid4().hex}"
         shard, out = None, None

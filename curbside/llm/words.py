@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 SLICE_BYTES = 1 << 20
@@ -43,10 +44,19 @@ def encode(text: str | None) -> bytes:
     return text.encode("utf-8", "replace") if text else b""
 
 
-def slices(texts: list[str | None], most: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def _one_by_one(texts: list[str | None] | pa.Array) -> Iterator[str | None]:
+    """The texts; those of an Arrow array are turned into strings a few at a time."""
+    if isinstance(texts, list):
+        yield from texts
+    else:
+        for at in range(0, len(texts), 128):
+            yield from texts.slice(at, 128).to_pylist()
+
+
+def slices(texts: list[str | None] | pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """(index of the first text, encoded texts), about ``most`` bytes at a time."""
     first, held, size = 0, [], 0
-    for i, text in enumerate(texts):
+    for i, text in enumerate(_one_by_one(texts)):
         data = encode(text)
         held.append(data)
         size += len(data)

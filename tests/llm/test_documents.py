@@ -286,7 +286,8 @@ def test_training_order_round_trip(docs, spark, tmp_path):
     records = training_order.training_order(docs, vocabulary(), length=64, shard_sequences=100)
     rows = records.collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
-    index = training_order.write_shards(records, str(tmp_path / "shards"))
+    index = training_order.write_shards(records, f"file:{tmp_path}/shards")
+    assert training_order.address("/a/b") == "file:///a/b" and training_order.address("hdfs://x:9/a") == "hdfs://x:9/a"
     assert index.orderBy("slot").collect() == [r[:-1] for r in rows]
     with open(vocabulary(), "rb") as file:
         encoder = training_order.Encoder(file.read())
