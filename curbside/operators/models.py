@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEED = 42
+#: Slots that tokens are hashed into.
+TOKEN_SLOTS = 1 << 12
+#: Weight of small coefficients, which keeps rare tokens from being learned by heart.
+SHRINKAGE = 0.1
 
 
 def binary_target(df: DataFrame, label: str = "label", out: str = "target") -> DataFrame:
@@ -37,6 +41,18 @@ def logistic(features: str = "features", target: str = "target") -> LogisticRegr
                               elasticNetParam=0.0, maxIter=100, fitIntercept=True, threshold=0.5)
 
 
+def hashed_logistic(tokens: str, numbers: list[str], target: str = "target") -> Pipeline:
+    """Logistic regression on the numbers and on a column of token lists.
+
+    Tokens are hashed into a fixed number of slots, so no vocabulary is kept and values that
+    training never saw are scored like any other.
+    """
+    return Pipeline(stages=[
+        HashingTF(inputCol=tokens, outputCol="hashed", numFeatures=TOKEN_SLOTS, binary=True),
+        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
+        logistic("features", target).setRegParam(SHRINKAGE)])
+
+
 def class1_probability(df: DataFrame, probability: str = "probability") -> DataFrame:
     """Add ``p1``, the class-1 probability, and a 0/1 prediction (p1 above 0.5)."""
     p1 = vector_to_array(F.col(probability)).getItem(1)

@@ -7,14 +7,12 @@ category that training never saw can still be scored, and no vocabulary is kept.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import parse_time
 from curbside.operators.encode import keyed_split
-from curbside.operators.models import binary_target, class1_probability, logistic
+from curbside.operators.models import binary_target, class1_probability, hashed_logistic
 from curbside.operators.nearby import on_earth
 from curbside.operators.summarize import attach, flag_summary
 from curbside.plans.base_table import clean_business, hours_features
@@ -22,10 +20,6 @@ from curbside.session import run_folder, write_table
 from curbside.sources.tables import WEEKDAYS, read_table
 
 PANDEMIC_START = "2020-03-01"
-#: Slots that tokens are hashed into.
-SLOTS = 1 << 12
-#: Weight of small coefficients, which keeps rare tokens from being learned by heart.
-SHRINKAGE = 0.1
 _ACTIVITY = ("review", "tip", "checkin")
 
 
@@ -40,13 +34,17 @@ def activity_before(rows: DataFrame, name: str, day: str = PANDEMIC_START) -> Da
     return rows.where(when < end).groupBy("business_id").agg(*measures)
 
 
+def category_tokens() -> Column:
+    """One token per entry of a business's category list."""
+    return F.transform(F.split(F.coalesce("categories", F.lit("")), ","),
+                       lambda c: F.concat(F.lit("category "), F.lower(F.regexp_replace(F.trim(c), " +", " "))))
+
+
 def tokens() -> Column:
     """What a business's text fields say, one token per category, place and opening time."""
-    categories = F.transform(F.split(F.coalesce("categories", F.lit("")), ","),
-                             lambda c: F.concat(F.lit("category "), F.lower(F.regexp_replace(F.trim(c), " +", " "))))
     square = F.when(on_earth(F.col("latitude"), F.col("longitude")), F.format_string("square %d %d", F.floor(F.col("latitude") * 5), F.floor(F.col("longitude") * 5)))
     fields = [F.concat(F.lit(f"{c} "), F.lower(F.trim(c))) for c in ("city", "state")]
-    return F.array_compact(F.concat(categories, F.array(square, *fields, *(
+    return F.array_compact(F.concat(category_tokens(), F.array(square, *fields, *(
         F.concat(F.lit(f"{d} "), f"hours_{d}") for d in WEEKDAYS))))
 
 
@@ -81,9 +79,7 @@ def pre_pandemic_delivery_forecast(spark: SparkSession, root: str) -> DataFrame:
     if train.isEmpty():
         chance = test.withColumn("p1", F.lit(0.5))
     else:
-        steps = [HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=SLOTS, binary=True),
-                 VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"), logistic().setRegParam(SHRINKAGE)]
-        chance = class1_probability(Pipeline(stages=steps).fit(train).transform(test))
+        chance = class1_probability(hashed_logistic("tokens", numbers).fit(train).transform(test))
     probability = F.round("p1", 6)
     return chance.select("business_id", F.col("target").alias("label"), probability.alias("probability"),
                          (probability > 0.5).cast("double").alias("prediction"))
