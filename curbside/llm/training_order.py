@@ -1,7 +1,7 @@
 """Tokenised documents in training order, in shards of fixed-length records.
 
-Every document is encoded with a byte-pair vocabulary and cut into sequences of the same
-length.  Sequences are numbered, and a keyed Feistel permutation gives each number a slot
+Every document is encoded with a byte-pair vocabulary.  Documents are laid end to end, each
+closed by an end id, and cut into sequences of the same length.  Sequences are numbered, and a keyed Feistel permutation gives each number a slot
 in the training order: a shuffle of the whole corpus that needs no sort and no table of
 random numbers.  Slots are dealt to shards by range.  As each record takes the same number
 of bytes, a reader finds any slot at once and can resume a run where it stopped.
@@ -74,41 +74,54 @@ def slot_of(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+_HELD = pa.list_(pa.struct([("doc_id", pa.int64()), ("part", pa.int64()), ("n_tokens", pa.int64())]))
+
+
 def _sequences(vocabulary, length: int):
+    """Documents laid end to end and cut into sequences; only a task's last one is padded."""
     stride = 2 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
         end = np.array([encoder.end], "<u2").tobytes()
         task, number = TaskContext.get().partitionId(), 0
+        open_, pieces, rows = bytearray(), [], []
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), _HELD, pa.binary()))],
+                names=["task", "number", "documents", "tokens"])
+
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            rows: list[tuple] = []
-            held = 0
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                data = encoder.encode(text) + end
-                for at in range(0, len(data), stride):
-                    part = data[at:at + stride]
-                    rows.append((ids[i], at // stride, len(part) // 2, task, number, part + end * (length - len(part) // 2)))
-                    number += 1
-                held += len(data)
-                if held > 1 << 22 or i == len(ids) - 1:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, kind) for column, kind in zip(
-                            zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                        names=["doc_id", "part", "n_tokens", "task", "number", "tokens"])
-                    rows, held = [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                data, at, part = encoder.encode(text.as_py()) + end, 0, 0
+                while at < len(data):
+                    piece = data[at:at + stride - len(open_)]
+                    open_ += piece
+                    pieces.append((doc_id, part, len(piece) // 2))
+                    at, part = at + len(piece), part + 1
+                    if len(open_) == stride:
+                        rows.append((task, number, pieces, bytes(open_)))
+                        open_, pieces, number = bytearray(), [], number + 1
+                    if len(rows) * stride > 1 << 22:
+                        yield batch_of(rows)
+                        rows = []
+        if pieces:
+            rows.append((task, number, pieces, bytes(open_) + end * (length - len(open_) // 2)))
+        yield batch_of(rows)
     return run
 
 
 def training_order(docs: DataFrame, vocabulary_path: str, key: int = 1, length: int = SEQUENCE_TOKENS,
                    shard_sequences: int = SHARD_SEQUENCES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One record per sequence, in training order: (slot, shard, byte_offset, doc_id, part,
-    n_tokens, tokens).
-
-    ``tokens`` holds ``length`` ids of two bytes, padded with the end id.  Each partition
-    is one shard, sorted by slot.  A null or empty text gives a sequence with just the end
-    id; repeated rows give sequences of their own; an empty table gives no records.
+    """One record per sequence, in training order: (slot, shard, byte_offset, documents,
+    tokens).
+
+    ``documents`` lists what the sequence holds, in order: (doc_id, part, n_tokens), parts of
+    a document counting from 0.  ``tokens`` holds ``length`` ids of two bytes; the last
+    sequence of a task is padded with the end id.  Each partition is one shard, sorted by
+    slot.  A null or empty text is just an end id; repeated rows are documents of their own;
+    an empty table gives no records.
     """
     spark = docs.sparkSession
     with open(vocabulary_path, "rb") as file:
@@ -116,7 +129,7 @@ def training_order(docs: DataFrame, vocabulary_path: str, key: int = 1, length:
     folder = run_folder(spark, "sequences")
     docs.select(docs[id_col].cast("long"), docs[text_col]).mapInArrow(
         _sequences(vocabulary, length),
-        "doc_id long, part long, n_tokens long, task long, number long, tokens binary",
+        "task long, number long, documents array<struct<doc_id:long,part:long,n_tokens:long>>, tokens binary",
     ).write.option("compression", "zstd").parquet(folder)
     cut = spark.read.parquet(folder)
     counted = cut.groupBy("task").agg(F.count("*").alias("n"))
@@ -134,7 +147,7 @@ def training_order(docs: DataFrame, vocabulary_path: str, key: int = 1, length:
             .repartitionById(shards, F.col("shard").cast("int"))
             .sortWithinPartitions("slot")
             .select("slot", "shard", (F.col("slot") % shard_sequences * 2 * length).alias("byte_offset"),
-                    "doc_id", "part", "n_tokens", "tokens"))
+                    "documents", "tokens"))
 
 
 def address(folder: str) -> str:

@@ -291,15 +291,27 @@ def test_training_order_round_trip(docs, spark, tmp_path):
     assert index.orderBy("slot").collect() == [r[:-1] for r in rows]
     with open(vocabulary(), "rb") as file:
         encoder = training_order.Encoder(file.read())
-    parts = collections.defaultdict(dict)
-    for r in rows[:]:
+    parts = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in rows:
         with open(tmp_path / "shards" / f"shard-{r.shard:06d}.bin", "rb") as file:
             file.seek(r.byte_offset)
             assert file.read(128) == r.tokens
-        parts[r.doc_id][r.part] = np.frombuffer(r.tokens, "<u2")[:r.n_tokens]
-    for i, text, *_ in odd_rows()[:-1]:
-        ids = np.concatenate([parts[i][k] for k in sorted(parts[i])]).tolist()
-        assert ids[-1] == encoder.end and encoder.encoding.decode(ids[:-1]) == (text or "")
+        ids, at = np.frombuffer(r.tokens, "<u2").tolist(), 0
+        for piece in r.documents:
+            parts[piece.doc_id][piece.part].append(ids[at:at + piece.n_tokens])
+            at += piece.n_tokens
+        assert at == 64 or set(ids[at:]) == {encoder.end}
+    assert sum(p.n_tokens for r in rows for p in r.documents) > 64 * (len(rows) - 3)
+    copies = collections.Counter(i for i, *_ in odd_rows())
+    for i, text, *_ in odd_rows():
+        if copies[i] == 1:
+            (ids,) = zip(*(parts[i][k] for k in sorted(parts[i])))
+            ids = [token for piece in ids for token in piece]
+            assert ids[-1] == encoder.end and encoder.encoding.decode(ids[:-1]) == (text or "")
+        else:
+            # Copies may be cut at different places; none of their tokens is missing.
+            length = len(encoder.encode(text)) // 2 + 1
+            assert sum(len(piece) for k in parts[i] for piece in parts[i][k]) == copies[i] * length
 
 
 @pytest.mark.parametrize("job, label, folds, fold, least", [
