@@ -172,13 +172,13 @@ def orphan_rows(rows: DataFrame, reference: DataFrame, key: str, reference_key:
     return rows.join(key_counts.select(key), key, "left_semi")
 
 
-def value_counts(df: DataFrame, columns) -> DataFrame:
-    """Rows (column_name, value, n) over the non-null values of ``columns``."""
-    long = df.select(F.inline(F.array(*[
+def value_counts(df: DataFrame, columns, by=()) -> DataFrame:
+    """Rows (*by, column_name, value, n) over the non-null values of ``columns``."""
+    long = df.select(*by, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), quoted(c).cast(T.StringType()).alias("value"))
         for c in columns])))
     return (long.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
 def most_frequent(df: DataFrame, columns) -> DataFrame:

@@ -5,8 +5,7 @@ A ``DeliveryStudy`` runs one flow for one set of input tables.  It writes the
 base table once (so every later step re-reads files instead of recomputing the
 joins), fits each model at most once, and saves every fitted model together
 with its encoders below its run folder.  All fitting is MLlib's distributed
-training; only model-sized results (vocabularies, importances, metrics) reach
-the driver.
+training; only model-sized results (importances, metrics) reach the driver.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.operators.encode import (
-    featurizer, flatten_features, fold_of, index_table, indexing_stages, keyed_split, slot_names,
-    vocabulary_sizes,
+    OWN_SLOTS, TableIndexer, featurizer, flatten_features, fold_index_tables, fold_of, index_table, keyed_split,
+    slot_names,
 )
 from curbside.operators.evaluate import balanced_accuracy, confusion, probability_auc
 from curbside.operators.models import (
@@ -51,10 +50,11 @@ class DeliveryStudy:
     """One run of the delivery-model flow over the tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, folder: str | None = None,
-                 parallelism: int | None = None, write_base: bool = True):
+                 parallelism: int | None = None, write_base: bool = True, own_slots: int = OWN_SLOTS):
         self.spark = spark
         self.root = root
         self.write_base = write_base
+        self.own_slots = own_slots
         self.folder = folder or run_folder(spark, "delivery_model")
         # Concurrent model fits; each fit is itself a distributed job.
         self.parallelism = parallelism or max(1, min(8, spark.sparkContext.defaultParallelism))
@@ -96,27 +96,30 @@ class DeliveryStudy:
 
     # ----- encoding ---------------------------------------------------------
     def featurizer(self):
-        return featurizer(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+        return featurizer(NUMERIC_FEATURES, CATEGORICAL_FEATURES, self.own_slots)
+
+    @cached_property
+    def indexer(self) -> TableIndexer:
+        """The index of the categorical columns, learned from training rows only."""
+        return self.featurizer().fit_index(self.train)
 
     @cached_property
     def encoder(self) -> PipelineModel:
-        """Encoders fitted on training rows only."""
-        return self.featurizer().fit(self.train)
+        return self.featurizer().with_index(self.spark, self.indexer)
 
     @cached_property
     def sizes(self) -> dict[str, int]:
-        return vocabulary_sizes(self.encoder, CATEGORICAL_FEATURES)
+        return self.indexer.sizes()
 
     def index_table(self) -> DataFrame:
         return index_table(self.train, CATEGORICAL_FEATURES)
 
     def slot_names(self) -> DataFrame:
-        return slot_names(self.index_table(), NUMERIC_FEATURES, CATEGORICAL_FEATURES, self.sizes)
+        return slot_names(self.indexer.slots(self.spark), NUMERIC_FEATURES, CATEGORICAL_FEATURES, self.sizes)
 
     def encoded_vectors(self) -> DataFrame:
         """(business_id, slot, value) for every scorable business, train and test."""
-        indexed = indexing_stages(self.encoder).transform(self.rows)
-        return flatten_features(indexed, KEY, NUMERIC_FEATURES, CATEGORICAL_FEATURES, self.sizes)
+        return flatten_features(self.indexer.transform(self.rows), KEY, NUMERIC_FEATURES, CATEGORICAL_FEATURES, self.sizes)
 
     @cached_property
     def train_encoded(self) -> DataFrame:
@@ -185,7 +188,7 @@ class DeliveryStudy:
     def grid_search(self, k: int, grid=GRID) -> DataFrame:
         """(max_depth, max_bins, mean_auc, is_best) by ``k``-fold cross-validation.
 
-        For each fold the encoders are fitted on the other folds; every grid
+        For each fold the vocabulary comes from the other folds; every grid
         point's tree is then fitted on those encoded rows and scores the
         held-out fold.  Fits run concurrently (each is a distributed job), and
         all held-out scores are evaluated together in one grouped AUC job.
@@ -193,12 +196,14 @@ class DeliveryStudy:
         ``FOLDS_AT_ONCE`` folds have their encoded rows cached at a time, whatever ``k``.
         """
         folded = self.folds(k).cache()
+        vocabularies = f"{self.folder}/cv{k}/vocabularies"
+        fold_index_tables(folded, CATEGORICAL_FEATURES, k).write.partitionBy("fold").parquet(vocabularies)
 
         def score_fold(f: int) -> str:
-            fit_rows = folded.where(F.col("fold") != f)
-            encoder = self.featurizer().fit(fit_rows)
-            encoded = encoder.transform(fit_rows).select("target", "features").cache()
-            held = encoder.transform(folded.where(F.col("fold") == f)).select("target", "features")
+            indexer = self.featurizer().over(self.spark, f"{vocabularies}/fold={f}")
+            encoder = self.featurizer().with_index(self.spark, indexer)
+            rows = encoder.transform(folded).select("fold", "target", "features").cache()
+            encoded, held = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f).drop("fold")
 
             def fit_point(point: tuple[int, int]) -> DataFrame:
                 depth, bins = point
@@ -211,7 +216,7 @@ class DeliveryStudy:
             # then reads small files instead of re-planning every fitted model.
             path = f"{self.folder}/cv{k}/fold_{f}"
             reduce(DataFrame.unionByName, fits.map(fit_point, grid)).write.parquet(path)
-            encoded.unpersist()
+            rows.unpersist()
             return path
 
         with (ThreadPoolExecutor(max_workers=self.parallelism) as fits,

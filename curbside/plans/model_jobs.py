@@ -20,6 +20,8 @@ from curbside.plans.summary_jobs import BASE_TABLE_BUILD_SQL
 from curbside.session import write_table
 
 KEY = "business_id"
+#: More slots than a column can have values.
+EVERY_VALUE = 1 << 30
 #: Activity counts that a few very busy businesses dominate.
 CAPPED = ("review_count", "compliment_count", "tips_count", "checkin_count", "number_of_cool_votes",
           "number_of_funny_votes", "number_of_useful_votes", "number_user_id", "number_reviews")
@@ -63,13 +65,14 @@ def string_index_categoricals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Non-zero feature-vector slots of every scorable base-table business."""
-    return DeliveryStudy(spark, root).encoded_vectors()
+    """Non-zero feature-vector slots of every scorable base-table business; each value has a
+    slot of its own, however many there are."""
+    return DeliveryStudy(spark, root, own_slots=EVERY_VALUE).encoded_vectors()
 
 
 def feature_slot_names(spark: SparkSession, root: str) -> DataFrame:
-    """Name and source column of every feature-vector slot."""
-    return DeliveryStudy(spark, root).slot_names()
+    """Name and source column of every feature-vector slot, one for each value."""
+    return DeliveryStudy(spark, root, own_slots=EVERY_VALUE).slot_names()
 
 
 def delivery_tree_holdout(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from curbside.operators.encode import (
-    featurizer, flatten_features, index_table, indexing_stages, keyed_split, slot_names,
+    featurizer, flatten_features, fold_index_tables, index_table, indexing_stages, keyed_split, slot_names,
     vocabulary_sizes,
 )
 from curbside.operators.models import class1_probability, logistic, tree
@@ -47,9 +47,36 @@ def test_flattened_vectors_and_slot_names_match_assembled_vectors(spark):
     assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, flat.collect()))
     assert flat.where("key = 'odd'").count() == 0
     names = {r.slot: r.name for r in slot_names(index_table(train, ["c", "s"]), ["n"], ["c", "s"], sizes).collect()}
-    attrs = model.transform(train).schema["features"].metadata["ml_attr"]["attrs"]
-    meta = {a["idx"]: a["name"].replace("\x00", "") for group in attrs.values() for a in group}
-    assert names == meta
+    assert sorted(names) == list(range(model.transform(train).first().features.size))
+    # Each row sets the slots that bear its values' names; the least frequent value of a column has none.
+    set_slots = {}
+    for r in flat.where("slot > 0").collect():
+        set_slots.setdefault(r.key, set()).add(names[r.slot])
+    for r in train.collect():
+        assert set_slots.get(r.key, set()) == {f"c_v_{r.c}", f"s_v_{r.s}"} & set(names.values())
+    assert {f"c_v_{v}" for v in ("c0", "c1", "c2", "c3", "")} - set(names.values()) == {"c_v_"}
+
+
+def test_rare_values_share_slots_in_a_vector_of_bounded_width(spark):
+    # Value v<i> comes 41 - i times, so v0 and v1 are the most frequent ones.
+    rows = [(f"v{i}", 1.0) for i in range(40) for _ in range(41 - i)]
+    df = spark.createDataFrame(rows, "c string, n double")
+    model = featurizer(["n"], ["c"], own_slots=2, shared_slots=5).fit(df)
+    slots = {r.c: r.features.indices.tolist()[1:] for r in model.transform(df).distinct().collect()}
+    assert len(slots) == 40 and all(len(s) == 1 for s in slots.values())
+    assert slots["v0"] == [1] and slots["v1"] == [2]
+    assert {s[0] for v, s in slots.items() if v not in ("v0", "v1")} == {3, 4, 5, 6, 7}
+    names = slot_names(model.stages[0].slots(spark), ["n"], ["c"], vocabulary_sizes(model, ["c"]))
+    assert {r.slot: r.name for r in names.collect()} == {
+        0: "n", 1: "c_v_v0", 2: "c_v_v1", **{3 + i: f"c_v_other {i}" for i in range(5)}}
+
+
+def test_fold_indices_leave_out_the_fold(spark):
+    rows = [(i % 3, "v%d" % (i * i % 11), "only in fold 1" if i == 1 else "x") for i in range(60)]
+    df = spark.createDataFrame(rows, "fold int, a string, b string")
+    got = sorted(map(tuple, fold_index_tables(df, ["a", "b"], 3).select("fold", "column_name", "value", "n", "idx").collect()))
+    want = sorted((f, *r) for f in range(3) for r in index_table(df.where(F.col("fold") != f), ["a", "b"]).collect())
+    assert got == want
 
 
 def test_index_table_ranks_across_many_tasks_like_a_full_sort(spark):
