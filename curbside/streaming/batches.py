@@ -12,6 +12,9 @@ Two layouts are used:
 * append tables: every committed folder holds new rows; the table is their union;
 * snapshot tables: every committed folder holds the whole table after that batch;
   the table is the folder of the highest committed batch.
+
+Either can be laid out in buckets by a hash of its key.  A reader that knows its keys then
+opens the files of their buckets alone.
 """
 
 from __future__ import annotations
@@ -19,21 +22,34 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = "batch_id bigint, folder string"
+BUCKETS = 32
+BUCKET = "key_bucket"
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_with(keys: DataFrame, key: str) -> list[int]:
+    """The buckets that hold ``keys``; at most ``BUCKETS`` numbers."""
+    return sorted(r[0] for r in keys.select(bucket_of(key)).distinct().collect())
 
 
 class BatchTable:
-    """A table at ``path`` built from committed micro-batches."""
+    """A table at ``path`` built from committed micro-batches, in buckets of column
+    ``bucket_by`` if given."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, bucket_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema if isinstance(schema, T.StructType) \
             else spark.createDataFrame([], schema).schema
+        self.bucket_by = bucket_by
         self.log_path = f"{self.path}/_batches"
         self._known: dict[int, str] | None = None
 
@@ -60,8 +76,15 @@ class BatchTable:
         """
         if batch_id in self.committed():
             return False
-        folder = f"{self.path}/data/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.select([f.name for f in self.schema.fields]).write.parquet(folder)
+        # Spark reads bucketed folders together when their names too have the form of a partition.
+        folder = f"{self.path}/data/{'written=' if self.bucket_by else ''}b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows = df.select([f.name for f in self.schema.fields])
+        if self.bucket_by:
+            # Rebalancing gives a bucket few files, and a large one several tasks.
+            rows.withColumn(BUCKET, bucket_of(self.bucket_by)).hint("rebalance", BUCKET) \
+                .write.partitionBy(BUCKET).parquet(folder)
+        else:
+            rows.write.parquet(folder)
         self.spark.createDataFrame([(int(batch_id), folder)], _LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.log_path)
         self._known[int(batch_id)] = folder
@@ -70,24 +93,27 @@ class BatchTable:
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def read_appended(self) -> DataFrame:
-        """Union of all committed batches."""
-        folders = [f for _, f in self._log()]
+    def read_folders(self, folders: list[str], buckets: list[int] | None = None) -> DataFrame:
+        """The rows in ``folders``, all of them or those of some buckets."""
         if not folders:
             return self.empty()
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if not self.bucket_by:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        stored = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        rows = self.spark.read.schema(stored).option("basePath", f"{self.path}/data").parquet(*folders)
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET, "written")
+
+    def read_appended(self, buckets: list[int] | None = None) -> DataFrame:
+        """Union of all committed batches."""
+        return self.read_folders([f for _, f in self._log()], buckets)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows written as batch ``batch_id``, which must be committed."""
-        folder = dict(self._log())[batch_id]
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self.read_folders([dict(self._log())[batch_id]])
 
-    def read_snapshot(self) -> DataFrame:
+    def read_snapshot(self, buckets: list[int] | None = None) -> DataFrame:
         """The table as written by the highest committed batch."""
-        log = self._log()
-        if not log:
-            return self.empty()
-        return self.spark.read.schema(self.schema).parquet(log[-1][1])
+        return self.read_folders([f for _, f in self._log()[-1:]], buckets)
 
 
 class KeyedTable:
@@ -102,12 +128,15 @@ class KeyedTable:
     merged table is written as a new base.  So each row is rewritten a number of
     times that grows with the logarithm of the batches, and a read merges at most as
     many deltas as its base holds.  Replayed batches are skipped; nothing is overwritten or deleted.
+
+    A ``bucketed`` table lies in buckets of its first key column.
     """
 
     BATCH = "_batch"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, key: list[str],
-                 combine: dict | None = None, order: list[str] | None = None, compact_every: int = 8):
+                 combine: dict | None = None, order: list[str] | None = None, compact_every: int = 8,
+                 bucketed: bool = False):
         self.spark = spark
         self.key = list(key)
         self.combine = combine
@@ -117,8 +146,8 @@ class KeyedTable:
             else spark.createDataFrame([], schema).schema
         self.columns = [f.name for f in base_schema.fields]
         stored = T.StructType(base_schema.fields + [T.StructField(self.BATCH, T.LongType(), True)])
-        self.deltas = BatchTable(spark, f"{path.rstrip('/')}/deltas", stored)
-        self.bases = BatchTable(spark, f"{path.rstrip('/')}/bases", stored)
+        self.deltas = BatchTable(spark, f"{path.rstrip('/')}/deltas", stored, self.key[0] if bucketed else None)
+        self.bases = BatchTable(spark, f"{path.rstrip('/')}/bases", stored, self.key[0] if bucketed else None)
 
     def committed(self) -> set[int]:
         return self.deltas.committed()
@@ -140,12 +169,12 @@ class KeyedTable:
         """The update rows merged as batch ``batch_id``."""
         return self.deltas.read_batch(batch_id).select(*self.columns)
 
-    def _merged(self) -> DataFrame:
+    def _merged(self, buckets: list[int] | None = None) -> DataFrame:
         base_id = max(self.bases.committed(), default=-1)
         folders = [f for b, f in self.deltas._log() if b > base_id]
-        parts = self.bases.read_snapshot()
+        parts = self.bases.read_snapshot(buckets)
         if folders:
-            parts = parts.unionByName(self.spark.read.schema(self.deltas.schema).parquet(*folders))
+            parts = parts.unionByName(self.deltas.read_folders(folders, buckets))
         rest = [c for c in self.columns if c not in self.key]
         if self.combine is None:
             # The greatest row by ``order`` (by default the latest batch) wins;
@@ -157,6 +186,6 @@ class KeyedTable:
         aggs = [self.combine[c](F.col(c)).cast(self.deltas.schema[c].dataType).alias(c) for c in rest]
         return parts.groupBy(*self.key).agg(*aggs, F.max(self.BATCH).alias(self.BATCH))
 
-    def read(self) -> DataFrame:
-        """The table as of the last merged batch."""
-        return self._merged().select(*self.columns)
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The table as of the last merged batch; with ``buckets``, only the keys in those."""
+        return self._merged(buckets).select(*self.columns)

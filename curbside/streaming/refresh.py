@@ -7,8 +7,8 @@ Arriving activity is merged into keyed tables instead of rebuilding them:
 * the base table keeps a summed table of per-business partials (sums, counts,
   flags, and one increment per first-seen tip date, reviewer and review); a
   batch adds its own increments and rebuilds only the businesses it touches
-  from their partials, so its cost follows its own rows, not the activity
-  merged before it.
+  from their partials.  Partials and the history of first-seen values lie in
+  buckets by business, and a batch reads only the buckets it touches.
 
 Batches carry ids.  A batch already merged is skipped, so rerunning a merge
 changes nothing; merges never delete files.
@@ -28,7 +28,7 @@ from curbside.operators.summarize import flag_summary
 from curbside.plans.base_table import build_base_table, clean_business, rows_from_summaries
 from curbside.session import write_table
 from curbside.sources.tables import FLAG_COLUMNS, HOURS_COLUMNS, SCHEMAS
-from curbside.streaming.batches import BatchTable, KeyedTable
+from curbside.streaming.batches import BatchTable, KeyedTable, buckets_with
 from curbside.streaming.ingest import StreamJob
 
 KEY = "business_id"
@@ -120,8 +120,8 @@ class BaseTableRefresh:
                                       "column_name string, value string")
         self.table = KeyedTable(spark, f"{self.target}/base_table", self._schema(), key=[KEY])
         self.partials = KeyedTable(spark, f"{self.target}/partials", PARTIALS_SCHEMA,
-                                   key=[KEY], combine={c: F.sum for c in PARTIALS})
-        self.seen = BatchTable(spark, f"{self.target}/seen_pairs", PAIRS_SCHEMA)
+                                   key=[KEY], combine={c: F.sum for c in PARTIALS}, bucketed=True)
+        self.seen = BatchTable(spark, f"{self.target}/seen_pairs", PAIRS_SCHEMA, bucket_by=KEY)
         self._modes: dict | None = None
 
     def _schema(self):
@@ -153,13 +153,13 @@ class BaseTableRefresh:
         """The batch's (business, kind, value) pairs not seen in earlier batches.
 
         The batch's pairs are written first, so the semi join below knows their
-        size: a small batch is broadcast against the pair history, which is
-        then scanned but never shuffled.  Earlier batches are those with a
-        smaller id, so a replayed batch finds the same new pairs.
+        size: a small batch is broadcast against the pair history, of which only
+        the buckets of its businesses are scanned, and none shuffled.  Earlier batches
+        are those with a smaller id, so a replayed batch finds the same new pairs.
         """
         pairs = distinct_pairs(self.spark, rows)
         pairs = write_table(pairs, f"{self.target}/batch_pairs/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        history = self.seen.read_appended().where(F.col("batch") < batch_id)
+        history = self.seen.read_appended(buckets_with(pairs, KEY)).where(F.col("batch") < batch_id)
         known = history.join(pairs, PAIR_KEY, "left_semi")
         return pairs.join(known, PAIR_KEY, "left_anti")
 
@@ -186,7 +186,7 @@ class BaseTableRefresh:
         # semi join below broadcasts them only under
         # spark.sql.autoBroadcastJoinThreshold and otherwise shuffles.
         touched = self.partials.delta(batch_id).select(KEY)
-        scoped = self.partials.read().join(touched, KEY, "left_semi")
+        scoped = self.partials.read(buckets_with(touched, KEY)).join(touched, KEY, "left_semi")
         kept = clean_business(self.business, modes=self.modes()).join(touched, KEY, "left_semi")
         fresh = rows_from_summaries(kept, summaries_from_partials(scoped))
         return self.table.merge(fill_numeric(fresh, 0), batch_id)
@@ -259,7 +259,7 @@ def refresh_base_table_stream(spark: SparkSession, business: DataFrame, sources:
         partials.merge(batch.groupBy(KEY).agg(*[F.sum(c).alias(c) for c in PARTIALS]), step)
         # The written delta holds one row per touched business.
         touched = partials.delta(step).select(KEY)
-        scoped = partials.read().join(touched, KEY, "left_semi")
+        scoped = partials.read(buckets_with(touched, KEY)).join(touched, KEY, "left_semi")
         fresh = rows_from_summaries(kept.join(touched, KEY, "left_semi"), summaries_from_partials(scoped))
         refresh.table.merge(fill_numeric(fresh, 0), step)
 

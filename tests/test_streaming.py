@@ -2,12 +2,14 @@
 between files: the final tables must equal the one-shot result."""
 
 import datetime
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from curbside.operators.summarize import review_summary
 from curbside.sources.tables import SCHEMAS
+from curbside.streaming.batches import KeyedTable, buckets_with
 from curbside.streaming.ingest import ingest_checkins, ingest_reviews
 from curbside.streaming.refresh import upsert_flags
 from curbside.streaming.summaries import checkin_counts, review_summaries
@@ -95,7 +97,6 @@ def test_flag_upsert_rerun_is_a_no_op(spark):
 
 
 def test_keyed_table_compaction_and_replays(spark):
-    from curbside.streaming.batches import KeyedTable
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sums = KeyedTable(spark, f"{folder}/sums", "k string, n bigint", key=["k"],
                       combine={"n": F.sum}, compact_every=2)
@@ -122,3 +123,22 @@ def test_review_summary_stream_survives_restart(spark):
     streamed = review_summaries(spark, glob, target, max_files_per_trigger=1)
     batch = review_summary(spark.createDataFrame(REVIEWS + REVIEWS[:2], SCHEMAS["review"]))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_bucketed_table_opens_only_the_buckets_asked_for(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = KeyedTable(spark, folder, "k string, n bigint", ["k"], {"n": F.sum}, compact_every=2, bucketed=True)
+    for batch in range(5):
+        table.merge(spark.range(200).select(F.concat(F.lit("k"), "id").alias("k"), F.lit(1).alias("n")), batch)
+    assert {r.n for r in table.read().collect()} == {5} and table.read().count() == 200
+    wanted = spark.createDataFrame([("k7",), ("k8",), ("k7",)], "k string")
+    buckets = buckets_with(wanted, "k")
+    part = table.read(buckets)
+    assert {r.k: r.n for r in part.join(wanted, "k", "left_semi").collect()} == {"k7": 5, "k8": 5}
+    part.explain("formatted")
+    # Filters on partitions choose files before any is opened.
+    chosen = re.findall(r"PartitionFilters: \[key_bucket#[0-9]+ IN \(([0-9,]+)\)\]", capsys.readouterr().out)
+    assert chosen and all(sorted(map(int, c.split(","))) == buckets for c in chosen)
+    assert table.read(buckets_with(wanted.limit(0), "k")).count() == 0
+    table.merge(wanted.limit(0).withColumn("n", F.lit(1)), 5)
+    assert table.read().count() == 200
