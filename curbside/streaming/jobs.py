@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.session import run_folder
 from curbside.sources.tables import stream_path
 from curbside.streaming.ingest import ingest_checkins, ingest_reviews, ingest_tips
+from curbside.streaming.silence import FEWEST_DAYS, SILENT_DAYS, SILENT_GAPS, watch_silence
 from curbside.streaming.summaries import (
     checkin_counts, daily_checkin_counts, review_summaries, tip_summaries,
 )
@@ -51,6 +52,11 @@ def checkin_daily_watermark_counts(spark: SparkSession, root: str) -> DataFrame:
     return daily_checkin_counts(spark, stream_path(root, "checkin"), run_folder(spark, "checkin_daily"))
 
 
+def silent_business_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses whose check-ins have stopped for unusually long, a sign that they closed."""
+    return watch_silence(spark, stream_path(root, "checkin"), run_folder(spark, "silence_watch"))
+
+
 _TS = "try_strptime(date, '%Y-%m-%d %H:%M:%S')"
 
 REVIEW_STREAM_INGEST_SQL = f"""
@@ -92,3 +98,12 @@ SELECT business_id, sum(compliment_count)::BIGINT AS compliment_count,
        count(DISTINCT date) AS tips_count
 FROM tip WHERE business_id IS NOT NULL GROUP BY business_id
 """
+
+SILENT_BUSINESS_ALERTS_SQL = f"""
+WITH days AS (SELECT DISTINCT business_id, {_TS}::DATE AS day FROM checkin WHERE business_id IS NOT NULL AND {_TS} IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY business_id ORDER BY day) AS gap FROM days),
+rhythms AS (SELECT business_id, max(day) AS last_day, median(gap)::DOUBLE AS usual_gap,
+                   ((SELECT max(day) FROM days) - max(day))::INT AS days_silent
+            FROM gaps GROUP BY business_id HAVING count(*) >= {FEWEST_DAYS})
+SELECT * FROM rhythms WHERE days_silent >= {SILENT_DAYS} AND days_silent > {SILENT_GAPS} * usual_gap
+"""
