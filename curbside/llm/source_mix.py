@@ -166,7 +166,9 @@ def mix_sources(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", source_
                              F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS))).alias("block"))
     begin = F.greatest(F.col("block") * BLOCK_WORDS, F.col("start"))
     end = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size"))
-    pieces = covered.join(slots, ["source_key", "block"]).select(
+    # Slots grow with the words of the mix, though Spark guesses their size from the few rows
+    # that they are made of and would send them all to every executor.
+    pieces = covered.join(slots.hint("merge"), ["source_key", "block"]).select(
         "row", "pass", "shard", (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
     listed = documents.join(F.broadcast(mix.withColumnRenamed("source", "_source")),
                             F.col("source").eqNullSafe(F.col("_source"))).select(

@@ -260,6 +260,14 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, spark):
     assert sorted(map(str, again.collect())) == sorted(map(str, source_mix.mixed_documents(docs).collect()))
 
 
+def test_slots_of_the_mix_are_never_broadcast(docs):
+    _, pieces = source_mix.mix_sources(docs)
+    assert pieces.collect()
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    assert re.search(r"SortMergeJoin(\(.*?\))? \[source_key#\d+, block#", plan.split("== Initial Plan ==")[0])
+
+
 def test_permutations_hit_every_slot_once(spark):
     for n in (1, 2, 7, 100, 1025):
         assert sorted(training_order.slot_of(np.arange(n), n, 3)) == list(range(n))
