@@ -11,9 +11,23 @@ from curbside.sources.tables import read_tables
 
 
 def friendships(reviewer: DataFrame) -> DataFrame:
-    """(user_id, friend) in both directions, whoever of the two lists the other."""
+    """(one, other), one row for each two friends, whoever of them lists the other."""
     listed = reviewer.select("user_id", F.explode("friends").alias("friend")).where("user_id != friend")
-    return listed.unionByName(listed.select(F.col("friend").alias("user_id"), F.col("user_id").alias("friend"))).distinct()
+    return listed.select(F.least("user_id", "friend").alias("one"), F.greatest("user_id", "friend").alias("other")).distinct()
+
+
+def met_friends(visits: DataFrame, friends: DataFrame) -> DataFrame:
+    """(business_id, user_id, at, friend, friend_at), one row for each business that two friends visited.
+
+    Of two friends, the visits of the one with fewer are looked up among the other's.  So the
+    many visits of a very busy customer are never repeated for each of their many friends.
+    """
+    busy = visits.groupBy("user_id").agg(F.count("*").alias("n"))
+    sized = (friends.join(busy.select(F.col("user_id").alias("one"), F.struct("n", "user_id").alias("a")), "one")
+             .join(busy.select(F.col("user_id").alias("other"), F.struct("n", "user_id").alias("b")), "other"))
+    ordered = sized.select(F.least("a", "b")["user_id"].alias("user_id"), F.greatest("a", "b")["user_id"].alias("friend"))
+    theirs = visits.select("business_id", F.col("user_id").alias("friend"), F.col("at").alias("friend_at"))
+    return visits.join(ordered, "user_id").join(theirs, ["business_id", "friend"])
 
 
 def word_of_mouth(spark: SparkSession, root: str) -> DataFrame:
@@ -31,9 +45,8 @@ def word_of_mouth(spark: SparkSession, root: str) -> DataFrame:
     # Written once, as the visits are met with themselves.
     visits = write_table(times.where("at IS NOT NULL AND user_id IS NOT NULL").groupBy("business_id", "user_id")
                          .agg(F.min("at").alias("at")), run_folder(spark, "first-visits"))
-    earlier = visits.select("business_id", F.col("user_id").alias("friend"), F.col("at").alias("friend_at"))
-    led = (visits.join(friendships(t["reviewer"]), "user_id").join(earlier, ["business_id", "friend"])
-           .where("friend_at < at").select("business_id", "user_id").distinct())
+    led = (met_friends(visits, friendships(t["reviewer"])).where("friend_at != at")
+           .select("business_id", F.expr("IF(friend_at < at, user_id, friend)").alias("user_id")).distinct())
     counts = (visits.groupBy("business_id").agg(F.count("*").alias("n"))
               .join(led.groupBy("business_id").agg(F.count("*").alias("after")), "business_id", "left"))
     return (t["business"].select("business_id").join(counts, "business_id", "left")
