@@ -4,6 +4,7 @@ columns the tree relies on."""
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.encode import slot_offsets
 from curbside.operators.evaluate import probability_auc
-from curbside.operators.models import class1_probability
+from curbside.operators.models import class1_probability, split_importances
 from curbside.operators.resample import difference_ranges, shuffled_columns
 from curbside.plans.delivery_model import CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES, DeliveryStudy
 from curbside.session import write_table
@@ -35,13 +36,12 @@ def model_difference_range(spark: SparkSession, root: str) -> DataFrame:
     return write_table(difference_ranges(scores, KEY), f"{study.folder}/difference_ranges")
 
 
-def split_columns(tree, sizes: dict[str, int]) -> list[str]:
-    """The source columns that a fitted tree splits on."""
+def split_columns(slots: Iterable[int], sizes: dict[str, int]) -> list[str]:
+    """The source columns of the slots that a fitted tree splits on."""
     offsets = slot_offsets(NUMERIC_FEATURES, CATEGORICAL_FEATURES, sizes)
     # A column with one value has no slot, and the next block starts in the same place.
     blocks = [c for c in CATEGORICAL_FEATURES if sizes[c] > 1]
     starts = [offsets[c] for c in blocks]
-    slots = map(int, tree.featureImportances.indices)
     return sorted({NUMERIC_FEATURES[i] if i < len(NUMERIC_FEATURES) else blocks[bisect_right(starts, i) - 1]
                    for i in slots})
 
@@ -54,11 +54,11 @@ def source_column_importance(spark: SparkSession, root: str) -> DataFrame:
     that the tree never splits on lose nothing and are not shuffled.
     """
     study = DeliveryStudy(spark, root)
-    head = PipelineModel(stages=[*study.encoder.stages[1:], study.full_tree.stages[-1]])
+    head = PipelineModel(stages=[*study.encoder.stages[1:], *study.full_tree.stages[1:]])
     indexed = {c: f"{c}_index" for c in CATEGORICAL_FEATURES}
     rows = write_table(study.indexer.transform(study.test).select(KEY, "target", *NUMERIC_FEATURES, *indexed.values()),
                        f"{study.folder}/indexed_test")
-    used = split_columns(study.full_tree.stages[-1], study.sizes)
+    used = split_columns(split_importances(study.full_tree), study.sizes)
     study.release()
     auc = F.lit(probability_auc(class1_probability(head.transform(rows)), "p1", "target").first()["auc"]).cast("double")
     names = spark.createDataFrame([(c, indexed.get(c, c)) for c in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)],

@@ -4,7 +4,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from curbside.plans.delivery_model import DeliveryStudy, compare
+from curbside.operators.models import class1_probability, split_importances, tree
+from curbside.plans.delivery_model import NUMERIC_FEATURES, DeliveryStudy, compare
 from curbside.plans.summary_jobs import base_table
 
 from .conftest import data_dir
@@ -34,6 +35,17 @@ def test_tree_scores_and_importances(study):
     assert grubhub.importance > 0
 
 
+def test_tree_equals_the_one_on_whole_vectors_but_holds_few_slots(study):
+    whole = tree().fit(study.train_encoded)
+    few = study.full_tree.stages[-1]
+    # Each of the 31 inner nodes can ask for a slot of its own, however many values there are.
+    assert few.numFeatures <= len(NUMERIC_FEATURES) + 31 < whole.numFeatures == study.width
+    vector = whole.featureImportances
+    assert split_importances(study.full_tree) == pytest.approx(dict(zip(map(int, vector.indices), vector.values)))
+    scored = class1_probability(whole.transform(study.encoder.transform(study.test))).select("business_id", "p1")
+    assert {r.business_id: r.probability for r in study.scores(study.full_tree).collect()} == dict(map(tuple, scored.collect()))
+
+
 def test_reduced_trees_read_k_inputs_and_score_same_rows(study):
     full = {r.business_id for r in study.scores(study.full_tree).collect()}
     for k in (10, 20):
