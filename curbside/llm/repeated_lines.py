@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +36,10 @@ from curbside.sources.tables import read_table
 
 #: Shorter lines go only when equal: with one of three words changed, a line says something else.
 VARIED_WORDS = 4
-#: Bits of the filter that holds the keys which lines have in common: 32 MB.  A fuller filter
-#: lets more lines through that have nothing in common, which costs time but changes no result.
+#: Bits per key of the filters that hold the keys which lines have in common, and the most bits
+#: of one: 32 MB.  A fuller filter lets more lines through that have nothing in common, which
+#: costs time but changes no result.
+KEY_BITS = 16
 FILTER_BITS = 1 << 28
 
 _PLACE = np.random.default_rng(11).integers(1, 1 << 63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,24 +126,32 @@ def _mark_rows(keys: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(whole.view(np.int64))], names=["key", "whole"])
 
 
+def filter_bits(keys: int) -> int:
+    """Bits of a filter of so many keys: a power of two, as every Python worker holds its own copy."""
+    return min(FILTER_BITS, max(64, 1 << (keys * KEY_BITS - 1).bit_length()))
+
+
 def _common_keys(texts: DataFrame, marks: Callable) -> Broadcast:
     """A filter of the keys of repeated lines and of those that different lines share."""
-    common = (texts.mapInArrow(marks, "key long, whole long").groupBy("key")
-              .agg(F.min("whole").alias("low"), F.max("whole").alias("high"), F.count("*").alias("lines"))
-              .where("low < high OR key = low AND lines > 1"))
+    spark = texts.sparkSession
+    common = write_table(
+        texts.mapInArrow(marks, "key long, whole long").groupBy("key")
+        .agg(F.min("whole").alias("low"), F.max("whole").alias("high"), F.count("*").alias("lines"))
+        .where("low < high OR key = low AND lines > 1").select("key"), run_folder(spark, "common-line-keys"))
+    size = filter_bits(common.count())
     bits = common.select(F.explode(F.expr(
-        f"array(key & {FILTER_BITS - 1}, shiftrightunsigned(key, 32) & {FILTER_BITS - 1})")).alias("bit"))
+        f"array(key & {size - 1}, shiftrightunsigned(key, 32) & {size - 1})")).alias("bit"))
     held = (bits.groupBy(F.expr("shiftright(bit, 6)").alias("at"))
             .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toArrow())
-    out = np.zeros(FILTER_BITS // 64, np.uint64)
+    out = np.zeros(size // 64, np.uint64)
     out[held["at"].to_numpy()] = held["bits"].to_numpy().view(np.uint64)
-    return texts.sparkSession.sparkContext.broadcast(out)
+    return spark.sparkContext.broadcast(out)
 
 
 def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     found = np.ones(len(keys), bool)
     for shift in (0, 32):
-        bit = keys >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)
+        bit = keys >> np.uint64(shift) & np.uint64(64 * len(bits) - 1)
         found &= (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
 
@@ -178,15 +187,20 @@ def _keys(met, shared) -> Callable:
     return run
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """The texts without their removed lines; only a few at a time are held as strings."""
     out = []
-    for text, lines in zip(texts, removed):
-        if lines is not None and len(lines):
-            gone = set(lines)
-            text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-        out.append(text)
-    return pd.Series(out, dtype=object)
+    for at in range(0, len(texts), 128):
+        part, lines = texts.slice(at, 128), removed.slice(at, 128).to_pylist()
+        if any(lines):
+            part = pa.array([_left(text, set(gone)) if gone else text for text, gone in zip(part.to_pylist(), lines)], texts.type)
+        out.append(part)
+    return pa.concat_arrays(out) if out else texts
+
+
+def _left(text: str, gone: set[int]) -> str:
+    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

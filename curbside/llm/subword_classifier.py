@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,16 +102,16 @@ def scorer(spark: SparkSession, model: tuple[np.ndarray, float]):
     """A column function: text to the probability of label 1."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         table, added = shared.value
         odds = np.full(len(texts), added)
-        for first, encoded in slices(texts.tolist()):
+        for first, encoded in slices(texts):
             for bucket, text in features(encoded):
                 total = np.bincount(text, table[bucket], len(encoded))
                 odds[first:first + len(encoded)] += total / np.maximum(
                     4 * np.bincount(text, minlength=len(encoded)), 1)
-        return pd.Series(1 / (1 + np.exp(-odds)))
+        return pa.array(1 / (1 + np.exp(-odds)))
 
     return score
 

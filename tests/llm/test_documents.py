@@ -241,6 +241,13 @@ def test_lines_two_edits_apart_stay_though_they_share_a_variant(spark):
     assert {r.doc_id: r.n_removed for r in got} == lines_gone(rows)
 
 
+def test_filter_of_common_lines_is_as_large_as_its_keys_need(spark):
+    texts = spark.createDataFrame([("the same line here\nanother",), ("the same line here\nother",)], "text string")
+    assert repeated_lines._common_keys(texts, repeated_lines._half_marks).value.nbytes < 100
+    assert repeated_lines.filter_bits(0) == 64
+    assert repeated_lines.filter_bits(1 << 40) == repeated_lines.FILTER_BITS
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(docs, spark):
     real = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     listed, pieces = source_mix.mix_sources(real)
