@@ -6,10 +6,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from curbside.operators.encode import (
-    featurizer, flatten_features, fold_index_tables, index_table, indexing_stages, keyed_split, slot_names,
+    featurizer, flatten_features, fold_index_tables, hot_slots, index_table, indexing_stages, keyed_split, slot_names,
     vocabulary_sizes,
 )
-from curbside.operators.models import class1_probability, logistic, tree
+from curbside.operators.models import (
+    class1_probability, fit_reduced, logistic, split_importances, split_slots, tree,
+)
 
 
 def test_keyed_split_ignores_partitioning(spark):
@@ -32,6 +34,24 @@ def test_single_binary_feature_reproduces_group_means(spark):
         assert got[0.0] == pytest.approx(0.25, abs=1e-6) and got[1.0] == pytest.approx(0.75, abs=1e-6)
 
 
+def test_a_tree_on_the_slots_it_splits_on_equals_the_tree_on_all(spark):
+    rows = [(i, float(i % 7), f"v{i * i % 61}", f"w{i % 5}", float(i * i % 61 in (4, 9, 16) or (i % 5 == 2 and i % 7 > 3)))
+            for i in range(900)]
+    df = spark.createDataFrame(rows, "id int, n double, c string, s string, target double")
+    model = featurizer(["n"], ["c", "s"]).fit(df)
+    hot = hot_slots(["n"], ["c", "s"], vocabulary_sizes(model, ["c", "s"]))
+    encoded = model.transform(df).select("id", "target", "features", hot.alias("hot")).cache()
+    width = encoded.first().features.size
+    slots = split_slots(encoded, 1, max_depth=4)
+    assert len(slots) < width / 2
+    few, every = (fit_reduced(encoded, of, max_depth=4) for of in (slots, list(range(width))))
+    assert split_importances(few) == pytest.approx(split_importances(every))
+    assert len(split_importances(few)) > 2
+    a, b = ({r.id: r.p1 for r in class1_probability(m.transform(encoded)).select("id", "p1").collect()} for m in (few, every))
+    assert a == b
+    encoded.unpersist()
+
+
 def test_flattened_vectors_and_slot_names_match_assembled_vectors(spark):
     rows = [("k%d" % i, float(i % 3), "c%d" % (i % 4), "s%d" % (i % 2), float(i % 2)) for i in range(40)]
     rows.append(("odd", 1.0, "unseen", "s0", 1.0))
